@@ -228,13 +228,13 @@ def _host(link: str | None) -> str | None:
         return None
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def resolve_link(base: pd.Series, href: pd.Series) -> pd.Series:
     """RFC 3986 resolution of ``href`` against ``base`` (Arrow-batched)."""
     return pd.Series([_resolve(b, h) for b, h in zip(base, href)], dtype=object)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def link_host(link: pd.Series) -> pd.Series:
     """Lower-cased host of a URL; null when it has none."""
     return pd.Series([_host(x) for x in link], dtype=object)

@@ -23,7 +23,9 @@ KITCHEN_CODES = [None, 1, 1, 1, 0]
 HANDICAP_CODES = [None, 1, 0]
 HEATING_CODES = [None, "central_heating", "gas_heating", "self_contained_central_heating", "district_heating"]
 
-_NULL_S = F.lit(None).cast("string")
+
+def _null_s():
+    return F.lit(None).cast("string")
 
 
 def decoded_codes(doc: Column) -> dict[str, tuple[Column, Column]]:
@@ -57,12 +59,12 @@ def flat_projection(details: DataFrame) -> DataFrame:
         "site": F.lit(schemas.FLAT_SITE),
         "title": doc["offer_title"],
         "url": F.col("url"),
-        "image": _NULL_S,
+        "image": _null_s(),
         "property_type": codes["property_type"][0].cast("string"),
         "warmmiete": doc["total_costs"],
         "kaltmiete": doc["rent_costs"],
         "nebenkosten": doc["utility_costs"],
-        "heizungskosten": _NULL_S,
+        "heizungskosten": _null_s(),
         "kaution": doc["bond_costs"],
         "area": doc["property_size"],
         "num_rooms": doc["number_of_rooms"],
@@ -75,7 +77,7 @@ def flat_projection(details: DataFrame) -> DataFrame:
         "energy_building_year": doc["energy_building_year"],
         "kitchen_availability": codes["kitchen_availability"][0].cast("int"),
         "cellar": doc["cellar"],
-        "pets_allowed": _NULL_S,
+        "pets_allowed": _null_s(),
         "energy_efficiency_class": doc["energy_efficiency_class"],
         "energy_consumption": doc["energy_consumption"],
         "elevator": doc["elevator"],
@@ -146,7 +148,7 @@ def sectioned_projection(details: DataFrame) -> DataFrame:
         "site": F.lit(schemas.SECTIONED_SITE),
         "title": sec.section_title(s),
         "url": F.col("url"),
-        "image": _NULL_S,
+        "image": _null_s(),
         "property_type": recode_property_type(par["obj_immotype"]),
     }
     for name in ("warmmiete", "kaltmiete", "nebenkosten", "heizungskosten"):

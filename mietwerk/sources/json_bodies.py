@@ -38,13 +38,21 @@ def is_malformed(parsed: Column, body: Column) -> Column:
 
 
 def decode_json(df: DataFrame, schema: T.StructType, body: str = "body", out: str = "doc") -> DataFrame:
-    """Adds ``out`` (the parsed struct, null when malformed) and ``malformed``."""
+    """Adds ``out`` (the parsed struct, null when malformed) and ``malformed``.
+
+    The parse is placed in a projection that also holds the (non-deterministic)
+    partition id.  Catalyst does not push filters through such a projection,
+    so a later filter on a decoded field reads the parsed struct instead of
+    being rewritten into a second parse of the body below it.
+    """
     parsed = parse_body(F.col(body), schema)
+    # Always false, but keeps the partition id alive so the barrier is not pruned.
+    barrier = F.col("_decode_task") < 0
     return (
-        df.withColumn("_parsed", parsed)
-        .withColumn("malformed", is_malformed(F.col("_parsed"), F.col(body)))
+        df.select("*", parsed.alias("_parsed"), F.spark_partition_id().alias("_decode_task"))
+        .withColumn("malformed", is_malformed(F.col("_parsed"), F.col(body)) | barrier)
         .withColumn(out, F.when(~F.col("malformed"), F.col("_parsed")))
-        .drop("_parsed")
+        .drop("_parsed", "_decode_task")
     )
 
 
