@@ -276,18 +276,22 @@ def project_sectioned_offer(spark: SparkSession, root: str) -> DataFrame:
     return projection.project_sectioned_offer(_first_seen_api(spark, root, SECT))
 
 
-def _projected_both(spark, root) -> DataFrame:
-    return cleaning.union_sources(project_flat_offer(spark, root), project_sectioned_offer(spark, root))
+def _projected_both(spark, root) -> list[DataFrame]:
+    """Both sites' projections, kept apart: their raw column types differ."""
+    return [project_flat_offer(spark, root), project_sectioned_offer(spark, root)]
 
 
 def filter_postcode(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.filter_postcode(_projected_both(spark, root)).select("site", "url", "postcode")
+    return cleaning.union_sources(*[
+        cleaning.filter_postcode(p).select("site", "url", "postcode") for p in _projected_both(spark, root)])
 
 
 def fill_coordinates(spark: SparkSession, root: str) -> DataFrame:
-    kept = cleaning.filter_postcode(_projected_both(spark, root)).select(
-        "site", "url", "postcode", lit.to_double("geo_latitude").alias("geo_latitude"),
-        lit.to_double("geo_longitude").alias("geo_longitude"))
+    kept = cleaning.union_sources(*[
+        cleaning.filter_postcode(p).select(
+            "site", "url", "postcode", lit.to_double("geo_latitude").alias("geo_latitude"),
+            lit.to_double("geo_longitude").alias("geo_longitude"))
+        for p in _projected_both(spark, root)])
     places = cleaning.gazetteer_by_postcode(tables.gazetteer(spark, root))
     return cleaning.fill_coordinates(kept, places).select(
         "site", "url", "postcode", "geo_latitude", "geo_longitude", "looked_up")
@@ -299,7 +303,7 @@ def gazetteer_by_postcode(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_rentals(spark: SparkSession, root: str) -> DataFrame:
     places = cleaning.gazetteer_by_postcode(tables.gazetteer(spark, root))
-    return cleaning.clean_rentals(_projected_both(spark, root), places)
+    return cleaning.union_sources(*[cleaning.clean_rentals(p, places) for p in _projected_both(spark, root)])
 
 
 def apply_stages(spark: SparkSession, root: str) -> DataFrame:
