@@ -28,13 +28,20 @@ from mietwerk.operators import cleaning, listings, projection
 
 @dataclass
 class ApiRun:
-    """The inputs of one API ingest run (stored offers as read at its start)."""
+    """The inputs of one API ingest run (stored offers as read at its start).
+
+    ``staged_entries``, when given, replaces the list entries decoded from
+    ``captures`` (a stream keeps its entries in a log of its own).
+    """
 
     captures: DataFrame
     stored: DataFrame
     gazetteer: DataFrame
+    staged_entries: DataFrame | None = None
 
     def entries(self) -> DataFrame:
+        if self.staged_entries is not None:
+            return self.staged_entries
         return listings.list_entries(self.captures)
 
     def known(self) -> DataFrame:
@@ -109,7 +116,7 @@ def list_rejects(entries: DataFrame) -> DataFrame:
 ENTRY_OUTCOMES = ("missing_field", "skipped_swap", "bad_offer_id", "skipped_known")
 
 
-def ingest_outcomes(run: ApiRun) -> DataFrame:
+def ingest_outcomes(run: ApiRun, group_by: tuple[str, ...] = ()) -> DataFrame:
     """How every listed offer ended, counted per ``(site, outcome)``.
 
     An offer key is the site plus its detail URL, or plus the raw id when no
@@ -131,9 +138,10 @@ def ingest_outcomes(run: ApiRun) -> DataFrame:
         .otherwise(F.lit(4))
     )
     raw_key = F.when(F.col("url").isNull(), F.col("raw_id"))
+    extra = [c for c in group_by if c in e.columns]
     keys = (
-        e.select("site", "url", raw_key.alias("raw_key"), rank.alias("rank"))
-        .groupBy("site", "url", "raw_key").agg(F.min("rank").alias("rank"))
+        e.select("site", "url", raw_key.alias("raw_key"), rank.alias("rank"), *extra)
+        .groupBy("site", "url", "raw_key", *extra).agg(F.min("rank").alias("rank"))
     )
     fetched = split_rejects(run).select("site", "url", F.coalesce("reason", F.lit("accepted")).alias("fetch_outcome"))
     labels = F.array(*[F.lit(o) for o in ENTRY_OUTCOMES])
@@ -144,7 +152,7 @@ def ingest_outcomes(run: ApiRun) -> DataFrame:
     )
     return (
         keys.join(fetched, ["site", "url"], "left")
-        .groupBy("site", outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("site", outcome.alias("outcome"), *extra).agg(F.count(F.lit(1)).alias("n"))
     )
 
 

@@ -539,3 +539,34 @@ def stored_duplicate_offers(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_offers(spark: SparkSession, root: str) -> DataFrame:
     return stored.approx_distinct_offers(tables.api_captures(spark, root))
+
+
+# -------------------------------------------------------------- streaming
+
+def _stream_state(spark: SparkSession, root: str, name: str, outputs):
+    from mietwerk.streaming import ingest_stream as st
+
+    work = fresh_dir(spark, name)
+    state = st.CaptureStreamState(spark, os.path.join(work, "state"), tables.rentals(spark, root),
+                                  tables.gazetteer(spark, root), outputs=outputs)
+    st.run_capture_stream(spark, tables.table_path(root, "api_captures"), state, os.path.join(work, "checkpoint"))
+    return state
+
+
+def stream_ingest_captures(spark: SparkSession, root: str) -> DataFrame:
+    """API captures ingested as a stream; returns the rows the stream stored."""
+    from mietwerk.streaming import ingest_stream as st
+
+    return st.stored_rows(_stream_state(spark, root, "stream_ingest_captures", ("stored", "rejects")))
+
+
+def stream_frontier(spark: SparkSession, root: str) -> DataFrame:
+    from mietwerk.streaming import ingest_stream as st
+
+    return st.frontier_rows(_stream_state(spark, root, "stream_frontier", ("frontier",)))
+
+
+def stream_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
+    from mietwerk.streaming import ingest_stream as st
+
+    return st.outcome_counts(_stream_state(spark, root, "stream_outcome_counts", ("outcomes",)))
