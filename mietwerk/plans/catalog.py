@@ -570,3 +570,15 @@ def stream_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
     from mietwerk.streaming import ingest_stream as st
 
     return st.outcome_counts(_stream_state(spark, root, "stream_outcome_counts", ("outcomes",)))
+
+
+def daily_incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """One ingest run per UTC day; returns every stored row with its run day."""
+    from mietwerk.plans import daily
+
+    rows = daily.daily_runs(tables.api_captures(spark, root), tables.rentals(spark, root),
+                            tables.gazetteer(spark, root))
+    target = os.path.join(fresh_dir(spark, "daily_incremental_ingest"), "rentals")
+    daily.store_daily_runs(rows, target)
+    schema = T.StructType(list(schemas.RENTAL_SCHEMA.fields) + [T.StructField("run_day", T.DateType())])
+    return spark.read.schema(schema).parquet(target).select(*schemas.RENTAL_COLUMNS, "run_day")

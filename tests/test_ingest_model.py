@@ -89,3 +89,24 @@ def test_second_ingest_appends_nothing(spark, small, scratch):
     after = tables.scan_rentals(spark, store)
     assert after.count() == tables.rentals(spark, small).count() + first
     assert after.select("id").distinct().count() == after.count()
+
+
+def test_daily_runs_match_a_loop_over_days(spark, small):
+    import datetime
+
+    caps, rentals, gaz = _inputs(spark, small)
+
+    def day(c):
+        return datetime.datetime.fromtimestamp(c["fetched_at"], datetime.timezone.utc).date()
+
+    days = sorted({day(c) for c in caps if c["fetched_at"] is not None})
+    stored = list(rentals)
+    want = {}
+    for d in days:
+        today = [c for c in caps if c["fetched_at"] is not None and day(c) == d]
+        _, _, _, accepted = model.ingest(today, stored, gaz)
+        for k, row in accepted.items():
+            want[k] = d
+            stored.append({"site": row["site"], "offer_id": row["offer_id"]})
+    got = {(r.site, r.url): r.run_day for r in catalog.daily_incremental_ingest(spark, small).collect()}
+    assert got == want
