@@ -27,6 +27,44 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same rules as SQL text, used when the input is a column name or path:
+# one expression per call instead of a tree of small Column objects, which
+# keeps plan construction cheap for wide projections.
+_STRIP_SQL = r"'(?U)^\\s+|\\s+\\z'"
+_INT_SQL = "'^[+-]?[0-9]+$'"
+_DECIMAL_SQL = r"'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+
+def _stripped_sql(name: str) -> str:
+    return f"regexp_replace({name}, {_STRIP_SQL}, '')"
+
+
+def to_int_sql(name: str) -> str:
+    s = _stripped_sql(name)
+    return (f"CASE WHEN {s} RLIKE {_INT_SQL} THEN try_cast({s} AS INT) "
+            f"WHEN {s} = 'true' THEN 1 WHEN {s} = 'false' THEN 0 END")
+
+
+def to_double_sql(name: str) -> str:
+    s = _stripped_sql(name)
+    v = f"try_cast({s} AS DOUBLE)"
+    return (f"CASE WHEN {s} RLIKE {_DECIMAL_SQL} THEN (CASE WHEN abs({v}) != double('Infinity') THEN {v} END) "
+            f"WHEN {s} = 'true' THEN 1.0D WHEN {s} = 'false' THEN 0.0D END")
+
+
+def strict_offer_id_sql(name: str) -> str:
+    s = _stripped_sql(name)
+    return f"CASE WHEN {s} RLIKE {_INT_SQL} THEN try_cast({s} AS BIGINT) END"
+
+
+def _sql_literal(v) -> str:
+    if v is None:
+        return "NULL"
+    if isinstance(v, str):
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return repr(v)
+
+
 def strip_ws(c: ColumnOrName) -> Column:
     """Remove Unicode white space at both ends (``trim`` only removes spaces)."""
     return F.regexp_replace(_col(c), _EDGE_WS, "")
@@ -42,6 +80,8 @@ def to_int(c: ColumnOrName) -> Column:
     ``'3.0'``, ``'1e3'``, ``'EG'`` and ``'10115.0'`` give null; ``'+7'`` gives 7
     and ``'01067'`` gives 1067.
     """
+    if isinstance(c, str):
+        return F.expr(to_int_sql(c))
     s = strip_ws(c)
     return (
         F.when(s.rlike(_INT_LITERAL), s.try_cast("int"))
@@ -56,6 +96,8 @@ def to_double(c: ColumnOrName) -> Column:
     ``'1,5'``, ``'1d'``, ``'0x1p3'``, ``'nan'``, ``'inf'`` and ``'1_000'`` give null.
     Literals too large for a double give null rather than infinity.
     """
+    if isinstance(c, str):
+        return F.expr(to_double_sql(c))
     s = strip_ws(c)
     v = s.try_cast("double")
     finite = F.when(F.abs(v) != F.lit(float("inf")), v)
@@ -65,6 +107,8 @@ def to_double(c: ColumnOrName) -> Column:
 
 def strict_offer_id(c: ColumnOrName) -> Column:
     """Offer id as a 64-bit integer: an ASCII integer literal or null (a bad id)."""
+    if isinstance(c, str):
+        return F.expr(strict_offer_id_sql(c))
     s = strip_ws(c)
     return F.when(s.rlike(_INT_LITERAL), s.try_cast("bigint"))
 
@@ -76,6 +120,13 @@ def decode_code(c: ColumnOrName, values: Sequence) -> tuple[Column, Column]:
     literal indexing ``values``; null, negative, too large or non-integer codes
     are bad and give a null value.  Index 0 is a valid "unknown" entry.
     """
+    if isinstance(c, str):
+        s_sql = _stripped_sql(c)
+        idx_sql = f"CASE WHEN {s_sql} RLIKE {_INT_SQL} THEN try_cast({s_sql} AS INT) END"
+        ok_sql = f"({idx_sql} IS NOT NULL AND {idx_sql} >= 0 AND {idx_sql} < {len(values)})"
+        arr_sql = "array(" + ", ".join(_sql_literal(v) for v in values) + ")"
+        return (F.expr(f"CASE WHEN {ok_sql} THEN get({arr_sql}, {idx_sql}) END"),
+                F.expr(f"NOT {ok_sql}"))
     s = strip_ws(c)
     idx = F.when(s.rlike(_INT_LITERAL), s.try_cast("int"))
     ok = idx.isNotNull() & (idx >= 0) & (idx < len(values))
@@ -105,6 +156,9 @@ def recode_property_type(c: ColumnOrName, labels: dict[str, str] | None = None)
 
 def price_per_sqm(rent: ColumnOrName, area: ColumnOrName) -> Column:
     """Base rent over area by :func:`to_double`; null when either is null or area is 0."""
+    if isinstance(rent, str) and isinstance(area, str):
+        r_sql, a_sql = to_double_sql(rent), to_double_sql(area)
+        return F.expr(f"CASE WHEN ({a_sql}) != 0 THEN try_divide({r_sql}, {a_sql}) END")
     r, a = to_double(rent), to_double(area)
     return F.when(a != 0, F.try_divide(r, a))
 

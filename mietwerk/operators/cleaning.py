@@ -46,12 +46,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 
 def _as_double(df: DataFrame, name: str) -> Column:
     t = df.schema[name].dataType
-    return F.col(name).cast("double") if isinstance(t, T.NumericType) else to_double(F.col(name))
+    return F.col(name).cast("double") if isinstance(t, T.NumericType) else to_double(f"`{name}`")
 
 
 def _as_int(df: DataFrame, name: str) -> Column:
     t = df.schema[name].dataType
-    return F.col(name).cast("int") if isinstance(t, T.IntegralType) else to_int(F.col(name))
+    return F.col(name).cast("int") if isinstance(t, T.IntegralType) else to_int(f"`{name}`")
 
 
 def gazetteer_by_postcode(gazetteer: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def coerce_columns(df: DataFrame, minimum: int = MIN_POSTCODE) -> DataFrame:
     out["floor_level"] = _as_int(df, "floor_level")
     out["postcode"] = _as_int(df, "postcode")
     t = df.schema["offer_id"].dataType
-    out["offer_id"] = F.col("offer_id").cast("bigint") if isinstance(t, T.IntegralType) else strict_offer_id("offer_id")
+    out["offer_id"] = F.col("offer_id").cast("bigint") if isinstance(t, T.IntegralType) else strict_offer_id("`offer_id`")
     typed = df.select(*[c.alias(n) for n, c in out.items()])
     return typed.select(
         "*",

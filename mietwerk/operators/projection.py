@@ -28,13 +28,17 @@ def _null_s():
     return F.lit(None).cast("string")
 
 
-def decoded_codes(doc: Column) -> dict[str, tuple[Column, Column]]:
-    """The four flat-site code fields as ``name -> (value, bad)``."""
+def decoded_codes(prefix: str = "") -> dict[str, tuple[Column, Column]]:
+    """The four flat-site code fields as ``name -> (value, bad)``.
+
+    ``prefix`` is the SQL path of the struct holding the fields (``"doc."``),
+    or empty for top-level columns.
+    """
     return {
-        "property_type": decode_code(doc["category"], CATEGORY_CODES),
-        "kitchen_availability": decode_code(doc["kitchen_availability"], KITCHEN_CODES),
-        "handicap_accessible": decode_code(doc["handicap_accessible"], HANDICAP_CODES),
-        "heating": decode_code(doc["heating"], HEATING_CODES),
+        "property_type": decode_code(f"{prefix}category", CATEGORY_CODES),
+        "kitchen_availability": decode_code(f"{prefix}kitchen_availability", KITCHEN_CODES),
+        "handicap_accessible": decode_code(f"{prefix}handicap_accessible", HANDICAP_CODES),
+        "heating": decode_code(f"{prefix}heating", HEATING_CODES),
     }
 
 
@@ -53,8 +57,8 @@ def flat_projection(details: DataFrame) -> DataFrame:
     """
     d = decode_json(details, schemas.FLAT_DETAIL_SCHEMA)
     doc = F.col("doc")
-    codes = decoded_codes(doc)
-    ratio = price_per_sqm(doc["rent_costs"], doc["property_size"])
+    codes = decoded_codes("doc.")
+    ratio = price_per_sqm("doc.rent_costs", "doc.property_size")
     cols = {
         "site": F.lit(schemas.FLAT_SITE),
         "title": doc["offer_title"],
@@ -143,7 +147,8 @@ def sectioned_projection(details: DataFrame) -> DataFrame:
     location = sec.section_location(s)
     deposit, _stated = sec.section_costs(s)
     texts = sec.section_texts(s)
-    ratio = price_per_sqm(par["obj_baseRent"], par["obj_livingSpace"])
+    ratio = price_per_sqm("try_element_at(doc.adTargetingParameters, 'obj_baseRent')",
+                          "try_element_at(doc.adTargetingParameters, 'obj_livingSpace')")
     cols: dict[str, Column] = {
         "site": F.lit(schemas.SECTIONED_SITE),
         "title": sec.section_title(s),

@@ -194,8 +194,7 @@ def _flat_docs(spark, root) -> DataFrame:
 
 def decode_codes(spark: SparkSession, root: str) -> DataFrame:
     d = _flat_docs(spark, root)
-    doc = F.struct(*[F.col(n) for n in schemas.FLAT_DETAIL_FIELDS])
-    codes = projection.decoded_codes(doc)
+    codes = projection.decoded_codes()
     return d.select(
         "capture_id",
         *[codes[n][0].cast("int" if n in ("kitchen_availability", "handicap_accessible") else "string").alias(n)
