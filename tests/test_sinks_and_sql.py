@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mietwerk import schemas
-from mietwerk.plans import catalog, reference_sql
+from mietwerk.plans import catalog, expected_sql
 from mietwerk.sinks import writers
 
 
@@ -61,11 +61,11 @@ def _norm(v):
     return v
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql.all_sql()))
+@pytest.mark.parametrize("name", sorted(expected_sql.all_sql()))
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_jobs_match_their_sql(spark, request, name, which):
     root = request.getfixturevalue(which)
     con = _duck(root)
-    want = sorted((tuple(_norm(v) for v in r) for r in con.execute(reference_sql.all_sql()[name]).fetchall()), key=repr)
+    want = sorted((tuple(_norm(v) for v in r) for r in con.execute(expected_sql.all_sql()[name]).fetchall()), key=repr)
     got = sorted((tuple(_norm(v) for v in r) for r in getattr(catalog, name)(spark, root).collect()), key=repr)
     assert got == want
