@@ -77,9 +77,21 @@ SELECT site, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS day, CAST(COUNT(DIST
 FROM api_captures WHERE kind = 'detail' AND fetched_at IS NOT NULL GROUP BY 1, 2
 """
 
+SCAN_RENTALS_SQL = """
+SELECT * FROM rentals
+"""
+
+SCAN_CAPTURES_SQL = """
+SELECT capture_id, site, kind, url, body, fetched_at FROM api_captures
+UNION ALL
+SELECT capture_id, site, kind, url, html AS body, fetched_at FROM page_captures
+"""
+
 
 def all_sql() -> dict[str, str]:
     return {
+        "scan_rentals": SCAN_RENTALS_SQL,
+        "scan_captures": SCAN_CAPTURES_SQL,
         "known_counts": KNOWN_COUNTS_SQL,
         "known_ids": KNOWN_IDS_SQL,
         "stored_duplicate_offers": STORED_DUPLICATE_OFFERS_SQL,

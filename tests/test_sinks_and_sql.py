@@ -53,7 +53,7 @@ def _duck(root):
 
 def _norm(v):
     if isinstance(v, float):
-        return round(v, 9)
+        return "NaN" if v != v else round(v, 9)
     if isinstance(v, datetime.datetime):
         return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, list):
