@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mietwerk.llm.packing import pack_documents
+from mietwerk.llm.passages import remove_repeated_passages
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -27,3 +28,9 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 4,096 tokens."""
     pieces = pack_documents(_table(spark, root, "documents"), word_tokenizer_file(), end_id=2, width=4096)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document after the removal of all 35-word windows that occur twice."""
+    rows = remove_repeated_passages(_table(spark, root, "documents").select("doc_id", "text"), length=35)
+    return rows.select("doc.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
