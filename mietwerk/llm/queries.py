@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mietwerk.llm.packing import pack_documents
 from mietwerk.llm.passages import remove_repeated_passages
+from mietwerk.llm.shingle_join import near_duplicates
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -34,3 +35,9 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document after the removal of all 35-word windows that occur twice."""
     rows = remove_repeated_passages(_table(spark, root, "documents").select("doc_id", "text"), length=35)
     return rows.select("doc.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate component of every document: four-word shingles, similarity 0.85 or more."""
+    rows = near_duplicates(_table(spark, root, "documents").select("doc_id", "text"), size=4, percent=85)
+    return rows.select("doc.doc_id", "n_shingles", "component_id")
