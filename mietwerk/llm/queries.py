@@ -11,9 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mietwerk.llm.language import fit_languages, fold, identify_languages
 from mietwerk.llm.packing import pack_documents
 from mietwerk.llm.passages import remove_repeated_passages
 from mietwerk.llm.shingle_join import near_duplicates
+from mietwerk.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -41,3 +43,28 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate component of every document: four-word shingles, similarity 0.85 or more."""
     rows = near_duplicates(_table(spark, root, "documents").select("doc_id", "text"), size=4, percent=85)
     return rows.select("doc.doc_id", "n_shingles", "component_id")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of the labelled ones."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(fold(3) == 1, F.lit(False))
+    model = fit_languages(docs.where(~held_out))
+    return identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc.doc_id", F.coalesce(F.crc32(F.col("doc.doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def fit_labelled_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model from the rows of ``labels`` outside the held-out quarter, and from unlabelled texts of ``docs``."""
+    marked = labels.where(F.coalesce(fold(4) != 2, F.lit(False))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    share = marked.agg(F.avg("toxic")).first()[0]
+    confirmed = docs.select("doc_id", "text").join(marked.where("toxic = 1").select("doc_id"), "doc_id", "left_semi")
+    return fit_toxicity(confirmed, docs, prior=share or 0.0)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score of every document; scores of 0.3 and more count as toxic."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    model = fit_labelled_toxicity(docs, _table(spark, root, "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc.doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    return score_toxicity(docs, model).select("doc.doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

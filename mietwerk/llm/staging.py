@@ -10,6 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mietwerk.session import fresh_dir
 
@@ -70,3 +71,28 @@ def components(edges: DataFrame, name: str = "components") -> DataFrame:
         seen = now
     return e.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         e.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+
+
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Each input row as one column ``doc``, so that added columns cannot clash with its own."""
+    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
+
+
+def with_doc(docs: DataFrame, fields: str) -> T.StructType:
+    """The schema ``doc`` and ``fields``."""
+    schema = T.StructType().add("doc", docs.schema)
+    for f in T.StructType.fromDDL(fields).fields:
+        schema = schema.add(f)
+    return schema
+
+
+def hashed_share(docs: DataFrame, group: str, quota: int) -> DataFrame:
+    """About ``quota`` rows of each value of ``group``, picked by a hash of the text; all rows of smaller groups.
+
+    Only the size of each group reaches the driver.
+    """
+    sizes = dict(docs.groupBy(group).count().collect())
+    share = F.lit(0.0)
+    for value, n in sizes.items():
+        share = F.when(F.col(group) == F.lit(value), F.lit(min(1.0, quota / n))).otherwise(share)
+    return docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)

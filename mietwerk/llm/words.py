@@ -62,14 +62,19 @@ class Words:
     """The words of a run of texts, in order.
 
     ``first[i]:first[i + 1]`` are the words of text ``i``; ``start`` and ``end``
-    are byte positions in ``data``.
+    are byte positions, ``sums`` the running sums that hashes are taken from.
     """
 
     hashes: np.ndarray
     first: np.ndarray
     start: np.ndarray
     end: np.ndarray
-    data: np.ndarray
+    sums: np.ndarray
+
+    def prefix_hashes(self, size: int) -> np.ndarray:
+        """Hash of the first ``size`` bytes of each word, or of the whole word if shorter."""
+        stop = np.minimum(self.start + size, self.end)
+        return mix((self.sums[stop] - self.sums[self.start]) * _bytes.get(len(self.sums))[1][self.start] + np.uint64(size << 32))
 
 
 def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +104,7 @@ def split_words(data: np.ndarray, at: np.ndarray, lower: bool) -> Words:
     n = len(data)
     if not n:
         none = np.zeros(0, np.int64)
-        return Words(np.zeros(0, np.uint64), np.zeros(len(at), np.int64), none, none, data)
+        return Words(np.zeros(0, np.uint64), np.zeros(len(at), np.int64), none, none, np.zeros(1, np.uint64))
     inside = ~_IS_SPACE[data]
     cut = np.zeros(n + 1, bool)
     cut[at] = True
@@ -111,7 +116,7 @@ def split_words(data: np.ndarray, at: np.ndarray, lower: bool) -> Words:
     total = np.zeros(n + 1, np.uint64)
     np.cumsum((_LOWER_CODES if lower else _BYTE_CODES)[data] * up[:n], out=total[1:])
     hashes = mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
-    return Words(hashes, np.searchsorted(start, at), start, end, data)
+    return Words(hashes, np.searchsorted(start, at), start, end, total)
 
 
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
