@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mietwerk.llm.embedding_dedup import near_duplicate_vectors
 from mietwerk.llm.language import fit_languages, fold, identify_languages
+from mietwerk.llm.nearest import nearest
 from mietwerk.llm.packing import pack_documents
 from mietwerk.llm.passages import remove_repeated_passages
 from mietwerk.llm.shingle_join import near_duplicates
@@ -68,3 +70,15 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = fit_labelled_toxicity(docs, _table(spark, root, "labels"))
     held_out = F.coalesce(F.crc32(F.col("doc.doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     return score_toxicity(docs, model).select("doc.doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Links and components of all embeddings of equal label with a cosine of 0.93 or more."""
+    rows = near_duplicate_vectors(_table(spark, root, "embeddings").select("vec_id", "embedding", "label"), least=0.93)
+    return rows.select("doc.vec_id", "n_links", "component_id", "kept")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", "embedding")
+    return nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
