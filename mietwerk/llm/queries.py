@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from mietwerk.llm.embedding_dedup import near_duplicate_vectors
 from mietwerk.llm.language import fit_languages, fold, identify_languages
+from mietwerk.llm.licenses import find_licenses
 from mietwerk.llm.nearest import nearest
 from mietwerk.llm.packing import pack_documents
 from mietwerk.llm.passages import remove_repeated_passages
 from mietwerk.llm.shingle_join import near_duplicates
 from mietwerk.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from mietwerk.llm.warc import archive_pages
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -82,3 +84,14 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     vectors = _table(spark, root, "embeddings").select("vec_id", "embedding")
     return nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as it stands in web archives that were written, normalised and read back."""
+    return archive_pages(_table(spark, root, "pages")).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    rows = find_licenses(_table(spark, root, "documents").select("doc_id", "text"))
+    return rows.select("doc.doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
