@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mietwerk.llm.embedding_dedup import near_duplicate_vectors
 from mietwerk.llm.language import fit_languages, fold, identify_languages
 from mietwerk.llm.licenses import find_licenses
+from mietwerk.llm.merge_dropout import decode_ids, encode_with_dropout
 from mietwerk.llm.nearest import nearest
 from mietwerk.llm.packing import pack_documents
 from mietwerk.llm.passages import remove_repeated_passages
@@ -95,3 +96,11 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Licence phrases and notices of every document."""
     rows = find_licenses(_table(spark, root, "documents").select("doc_id", "text"))
     return rows.select("doc.doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
+
+
+def varied_segmentations(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of every document under merge dropout, and whether they decode to the text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_with_dropout(_table(spark, root, "documents").select("doc_id", "text"), model, dropout=0.1, seed=7)
+    return decode_ids(encoded, model).select("doc.doc_id", F.size("ids").alias("n_tokens"), "ids",
+                                             (F.col("decoded") == F.coalesce("doc.text", F.lit(""))).alias("lossless"))

@@ -139,9 +139,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     shingles of ``size`` words (A-Z lower-cased); fewer words are one shingle,
     and a null or empty text has none and is linked with nothing.  Documents
     link when their Jaccard similarity is at least ``percent`` in a hundred.
-    Returns ``doc`` (the input row), ``n_shingles`` and ``component_id``, the
-    smallest ``doc_id`` reachable by links.  Rows that repeat an id are
-    documents of their own.
+    Returns ``doc`` (the input row), ``n_shingles``, ``component_id`` (the
+    smallest ``doc_id`` reachable by links) and ``kept``, which is true for one
+    row of each component.  Rows that repeat an id are documents of their own.
     """
     packed = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
     table = bucketed(packed, "row", "shingle_join")
@@ -198,6 +198,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     roots = components(links, "shingle_components")
 
     joined = heads.join(roots, F.col("head") == F.col("node"), "left").select("row", "n", F.coalesce("root", "head").alias("root"))
-    member = table.join(joined, "row").select("doc", F.col("n").alias("n_shingles"), "root")
-    smallest = table.select("row", "doc.doc_id").join(joined, "row").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return member.join(smallest, "root").select("doc", "n_shingles", "component_id")
+    first = table.select("row", "doc.doc_id").join(joined, "row").groupBy("root").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    return table.join(joined.join(first, "root"), "row").select(
+        "doc", F.col("n").alias("n_shingles"), F.col("first.doc_id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept"))
