@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mietwerk.llm.recurrence import PLACE, by_row, places, recurring
+from mietwerk.llm.recurrence import PLACE, places, recurring
 from mietwerk.llm.staging import bucketed, staged
 from mietwerk.llm.words import split_words, text_slices, window_hashes
 
@@ -54,7 +54,7 @@ def _find(size: int, length: int, again: bool):
             live = np.zeros(len(words.hashes) + 1, np.int32)
             if again:
                 for d in range(len(n)):
-                    found = np.frombuffer(b"".join(open_at[i + d]), PLACE)
+                    found = np.frombuffer(open_at[i + d], PLACE)
                     np.add.at(live, found["a"] + words.first[d], 1)
                     np.add.at(live, found["a"] + found["b"] + words.first[d], -1)
             else:
@@ -92,7 +92,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
     for size in levels(length):
         text = F.coalesce(F.col("doc.text"), F.lit("")).alias("text")
         source = table.select("row", text) if found is None else table.join(found, "row").select("row", text, "places")
-        found = staged(by_row(recurring(source, _find(size, length, found is not None))), "repeated")
+        found = staged(recurring(source, _find(size, length, found is not None)), "repeated")
     table = table.join(found, "row", "left").select("doc", "places")
     doc_type = docs.schema
 
@@ -105,7 +105,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
                 gone = 0
                 n_words.append(len(words))
                 if found_here:
-                    spans = np.frombuffer(b"".join(found_here), PLACE)
+                    spans = np.frombuffer(found_here, PLACE)
                     cover = np.zeros(len(words) + 1, np.int32)
                     np.add.at(cover, spans["a"], 1)
                     np.add.at(cover, spans["a"] + spans["b"] + length - 1, -1)

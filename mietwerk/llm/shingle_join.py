@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mietwerk.llm.recurrence import PLACE, by_row, places, recurring
+from mietwerk.llm.recurrence import PLACE, places, recurring
 from mietwerk.llm.staging import bucketed, components, staged
 from mietwerk.llm.words import mix, split_words, text_slices, window_hashes
 
@@ -106,7 +106,7 @@ def _prefixes(size: int, percent: int, rarity, second: bool):
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shared prefix tokens as lists; ``fresh`` counts the tokens before the first shared one."""
     for b in batches:
-        found = [np.frombuffer(b"".join(p), PLACE) for p in b.column(1).to_pylist()]
+        found = [np.frombuffer(p, PLACE) for p in b.column(1).to_pylist()]
         at = pa.array(np.concatenate(([0], np.cumsum([len(f) for f in found]))), pa.int32())
         flat = np.concatenate(found) if found else np.zeros(0, PLACE)
         yield pa.RecordBatch.from_arrays(
@@ -162,9 +162,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     single = texts.join(heads.where("row = head and n > 0").select("row"), "row", "left_semi")
 
     shape = "row long, n int, fresh int, tokens array<long>, at array<int>"
-    one = staged(by_row(recurring(single, _prefixes(size, percent, shared, False))).mapInArrow(_unpack, shape), "shingle_prefixes")
+    one = staged(recurring(single, _prefixes(size, percent, shared, False), keys=True).mapInArrow(_unpack, shape), "shingle_prefixes")
     some = texts.join(one.select("row"), "row", "left_semi")
-    two = by_row(recurring(some, _prefixes(size, percent, shared, True))).mapInArrow(_unpack, shape)
+    two = recurring(some, _prefixes(size, percent, shared, True), keys=True).mapInArrow(_unpack, shape)
     drawn = staged(one.join(two.select("row", F.col("tokens").alias("second")), "row"), "shingle_candidates")
     held = drawn.select("row", "n", "fresh", F.explode(F.arrays_zip("tokens", "at")).alias("t")).select("row", "n", "fresh", F.col("t.tokens").alias("token"), F.col("t.at").alias("at"))
 
