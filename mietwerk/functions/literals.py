@@ -193,5 +193,12 @@ def first_token(c: ColumnOrName, strip: str = "none", drop_dots: bool = False) -
 
 
 def run_stamp(ts: ColumnOrName) -> Column:
-    """``yyMMdd_HHmm`` of an instant in the session time zone (UTC in our jobs)."""
-    return F.date_format(_col(ts), "yyMMdd_HHmm")
+    """``yyMMdd_HHmm`` of an instant in UTC, whatever the session's time zone."""
+    minute = F.pmod(F.floor(F.unix_seconds(_col(ts)) / 60), F.lit(1440))
+    clock = F.format_string("%02d%02d", F.floor(minute / 60), minute % 60)
+    return F.concat(F.date_format(utc_day(ts), "yyMMdd"), F.lit("_"), clock)
+
+
+def utc_day(ts: ColumnOrName) -> Column:
+    """The UTC calendar day of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))

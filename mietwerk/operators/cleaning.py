@@ -30,19 +30,6 @@ MONEY_AND_AREA = ("warmmiete", "kaltmiete", "nebenkosten", "heizungskosten", "ar
 ZERO_FILLED = ("balcony", "energy_building_year", "kitchen_availability", "cellar",
                "pets_allowed", "elevator", "garden", "handicap_accessible")
 
-# Largest postcode table that is shipped to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint only after a row count proves the table small.
-
-    Beyond the limit the join stays a shuffle join, which adaptive execution
-    may still turn into a broadcast from measured sizes.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def _as_double(df: DataFrame, name: str) -> Column:
     t = df.schema[name].dataType
@@ -90,7 +77,7 @@ def fill_coordinates(df: DataFrame, places: DataFrame, only: Column | None = Non
     if only is not None:
         lookup = lookup & F.coalesce(only, F.lit(False))
     return (
-        df.join(broadcast_if_small(g), "postcode", "left")
+        df.join(g, "postcode", "left")
         .withColumn("looked_up", lookup)
         .withColumn("geo_latitude", F.when(F.col("looked_up"), F.col("_g_lat")).otherwise(F.col("geo_latitude")))
         .withColumn("geo_longitude", F.when(F.col("looked_up"), F.col("_g_lng")).otherwise(F.col("geo_longitude")))

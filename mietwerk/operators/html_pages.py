@@ -17,7 +17,7 @@ from urllib.parse import urljoin, urlsplit
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,15 +51,6 @@ def _register_by_value() -> None:
         pass
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Give the Python pass at least one task per core when the scan has fewer."""
-    spark = df.sparkSession
-    n = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < n:
-        return df.repartition(n)
-    return df
-
-
 def html_pass(
     pages: DataFrame,
     extract: Callable[[ht.Node, dict], dict],
@@ -90,7 +81,7 @@ def html_pass(
                 out.append(rec)
             yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
-    src = _spread(pages.select(*keys, html))
+    src = pages.select(*keys, html)
     return src.mapInArrow(run, out_schema)
 
 
@@ -136,7 +127,7 @@ def html_rows(
                     out.append(rec)
             yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
-    src = _spread(pages.select(*keys, html))
+    src = pages.select(*keys, html)
     return src.mapInArrow(run, out_schema)
 
 
@@ -198,14 +189,19 @@ def html_cards(parsed_lists: DataFrame) -> DataFrame:
 
 def page_completeness(parsed_lists: DataFrame) -> DataFrame:
     """A list page is complete when its card count equals its declared id count."""
-    e = html_expected_ids(parsed_lists)
-    n_cards = F.coalesce(F.size(F.col("cards")), F.lit(0))
-    counted = parsed_lists.select("capture_id", n_cards.cast("int").alias("n_cards"))
-    return (
-        e.join(counted, "capture_id")
-        .select("capture_id", "url", "n_expected", "n_cards",
-                (F.col("n_expected").isNotNull() & (F.col("n_cards") == F.col("n_expected"))).alias("complete"))
-    )
+    return parsed_lists.select("capture_id", "url", _declared().alias("n_expected"), _shown().alias("n_cards"), _complete().alias("complete"))
+
+
+def _declared() -> Column:
+    return F.when(F.col("estate_ids_value").isNotNull(), F.size(F.split("estate_ids_value", ",", -1))).cast("int")
+
+
+def _shown() -> Column:
+    return F.coalesce(F.size("cards"), F.lit(0)).cast("int")
+
+
+def _complete() -> Column:
+    return _declared().isNotNull() & (_shown() == _declared())
 
 
 # ------------------------------------------------------------ link resolving
@@ -261,8 +257,7 @@ def filter_domains(df: DataFrame, domains: Sequence[str] = ALLOWED_DOMAINS, link
 
 def html_frontier(parsed_lists: DataFrame, domains: Sequence[str] = ALLOWED_DOMAINS) -> DataFrame:
     """Detail URLs from complete list pages: one row per distinct allowed link."""
-    complete = page_completeness(parsed_lists).where("complete").select("capture_id")
-    cards = html_cards(parsed_lists.join(complete, "capture_id", "left_semi"))
+    cards = html_cards(parsed_lists.where(_complete()))
     kept = filter_domains(resolve_card_links(cards), domains)
     best = F.min(F.struct("list_url", "capture_id", "pos", "estate_id"))
     return (

@@ -61,11 +61,13 @@ class Node:
 
     def texts(self) -> Iterator[str]:
         """All descendant text nodes in document order."""
-        for c in self.children:
+        stack = list(reversed(self.children))
+        while stack:
+            c = stack.pop()
             if isinstance(c, str):
                 yield c
             else:
-                yield from c.texts()
+                stack.extend(reversed(c.children))
 
     def first_text(self) -> str | None:
         """The first text node directly inside this element."""

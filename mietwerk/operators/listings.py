@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from mietwerk import schemas
 from mietwerk.functions.literals import strict_offer_id
-from mietwerk.sources.json_bodies import decode_json
+from mietwerk.sources.json_bodies import as_object, decode_json
 
 # Detail URL patterns of the two API sites.
 FLAT_DETAIL_PREFIX = "https://www.flatshare.example.com/api/public/offers/"
@@ -192,19 +192,20 @@ def first_seen_key() -> list[Column]:
     return [F.col("fetched_at").isNull().alias("late"), F.col("fetched_at"), F.col("capture_id")]
 
 
-def dedup_captures(details: DataFrame, body: str = "body") -> DataFrame:
+def dedup_captures(details: DataFrame, body: str | None = "body") -> DataFrame:
     """One capture per ``(site, url)``: the first seen.
 
     A min-aggregate over ``(null fetched_at last, fetched_at, capture_id,
     body)`` with partial aggregation, so a URL fetched thousands of times is
     reduced inside each map task before the shuffle.  Exact copies tie and
-    collapse.
+    collapse.  Without ``body`` no body is read.
     """
-    w = F.min(F.struct(*first_seen_key(), F.col(body).alias("body"))).alias("w")
+    kept = [F.col(body).alias("body")] if body else []
+    w = F.min(F.struct(*first_seen_key(), *kept)).alias("w")
     return (
         details.groupBy("site", "url").agg(w)
         .select("site", "url", F.col("w.capture_id").alias("capture_id"),
-                F.col("w.fetched_at").alias("fetched_at"), F.col("w.body").alias(body))
+                F.col("w.fetched_at").alias("fetched_at"), *([F.col("w.body").alias(body)] if body else []))
     )
 
 
@@ -244,10 +245,9 @@ def page_yield(entries: DataFrame, list_pages: DataFrame, known: DataFrame) -> D
 
 def object_list_pages(api_captures: DataFrame) -> DataFrame:
     """Distinct API list captures whose body is a JSON object: ``site, list_url``."""
-    as_object = F.from_json(F.col("body"), T.MapType(T.StringType(), T.StringType()))
     return (
         api_captures.where((F.col("kind") == "list") & F.col("site").isin(list(schemas.API_SITES)))
-        .where(as_object.isNotNull())
+        .where(as_object(F.col("body")).isNotNull())
         .select("site", F.col("url").alias("list_url")).distinct()
     )
 

@@ -106,7 +106,7 @@ def list_rejects(entries: DataFrame) -> DataFrame:
     """Lost list entries: null flat titles and ids that fail the strict parse."""
     null_title = entries.where((F.col("site") == schemas.FLAT_SITE) & F.col("title").isNull()).select(
         "site", F.col("list_url").alias("url"), F.lit("missing_field").alias("reason"))
-    swap = (F.col("site") == schemas.FLAT_SITE) & listings.is_swap(F.col("title"))
+    swap = (F.col("site") == schemas.FLAT_SITE) & F.col("title").isNotNull() & listings.is_swap(F.col("title"))
     bad_id = entries.where(~swap & F.col("offer_id").isNull()).select(
         "site", F.col("list_url").alias("url"), F.lit("bad_offer_id").alias("reason"))
     return null_title.unionByName(bad_id)

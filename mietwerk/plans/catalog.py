@@ -122,8 +122,8 @@ def page_yield(spark: SparkSession, root: str) -> DataFrame:
 
 
 def newest_offers(spark: SparkSession, root: str) -> DataFrame:
-    firsts = listings.first_seen_details(
-        tables.api_captures(spark, root).where(F.col("site").isin(list(schemas.API_SITES))))
+    details = tables.api_captures(spark, root).where(F.col("site").isin(list(schemas.API_SITES)) & (F.col("kind") == "detail"))
+    firsts = listings.dedup_captures(details, body=None)
     return listings.newest_offers(firsts, 100)
 
 

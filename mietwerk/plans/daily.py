@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mietwerk import schemas
+from mietwerk.functions.literals import utc_day
 from mietwerk.operators import listings
 from mietwerk.plans import api_ingest
 
@@ -32,7 +33,7 @@ def _with_day(url, day):
 
 def daily_runs(captures: DataFrame, stored: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """All rows stored by the per-day runs: the 34 columns plus ``run_day``."""
-    dated = captures.where(F.col("fetched_at").isNotNull()).withColumn("day", F.to_date("fetched_at"))
+    dated = captures.where(F.col("fetched_at").isNotNull()).withColumn("day", utc_day("fetched_at"))
     api = dated.where(F.col("site").isin(list(schemas.API_SITES)))
     lists = api.where(F.col("kind") == "list")
     entries = (

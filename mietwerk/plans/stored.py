@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mietwerk import schemas
+from mietwerk.functions.literals import utc_day
 
 # Ranking splits each site's id range into at most this many blocks.
 RANK_BLOCKS = 4096
@@ -76,6 +77,6 @@ def approx_distinct_offers(captures: DataFrame, rsd: float = 0.005) -> DataFrame
     """HyperLogLog++ estimate of distinct detail URLs per site and UTC day."""
     return (
         captures.where((F.col("kind") == "detail") & F.col("fetched_at").isNotNull())
-        .groupBy("site", F.to_date("fetched_at").alias("day"))
+        .groupBy("site", utc_day("fetched_at").alias("day"))
         .agg(F.approx_count_distinct("url", rsd).cast("double").alias("n_offers_est"))
     )

@@ -27,7 +27,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def stamp_of(spark: SparkSession, run_ts: datetime) -> str:
-    """``yyMMdd_HHmm`` of ``run_ts``, formatted by Spark in the session time zone."""
+    """``yyMMdd_HHmm`` of ``run_ts``, in UTC."""
     return spark.range(1).select(run_stamp(F.lit(run_ts)).alias("s")).first()["s"]
 
 
@@ -99,6 +99,7 @@ def write_csv_feed(spark: SparkSession, rows: DataFrame, root: str, run_ts: date
         return None
     path = os.path.join(root, stamp_of(spark, run_ts))
     (rows.write.mode("errorifexists").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").csv(path))
     return path
 
@@ -111,14 +112,14 @@ def read_csv_feed(spark: SparkSession, path: str | None, schema) -> DataFrame:
 
 
 def write_run_snapshot(spark: SparkSession, rows: DataFrame, root: str, run_ts: datetime) -> str:
-    """Save one run's rows under ``root`` partitioned by ``site`` and ``run``.
+    """Save one run's rows under ``root``, partitioned by run and site.
 
-    Dynamic partition overwrite replaces only the partitions this run writes;
-    other runs stay.
+    Repeating a run replaces all its rows, also those of sites that now have
+    none; other runs stay.
     """
     stamp = stamp_of(spark, run_ts)
-    (rows.withColumn("run", F.lit(stamp)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("site", "run").parquet(root))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("site")
+     .parquet(os.path.join(root, f"run={stamp}")))
     return stamp
 
 

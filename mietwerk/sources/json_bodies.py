@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from mietwerk import schemas
 
-_OPTIONS = {"columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN, "mode": "PERMISSIVE"}
+_OPTIONS = {"columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 def parse_body(body: Column, schema: T.StructType) -> Column:
@@ -28,13 +28,19 @@ def parse_body(body: Column, schema: T.StructType) -> Column:
     return F.from_json(body, schema, _OPTIONS)
 
 
+def as_object(body: Column) -> Column:
+    """The members of a JSON object as text; null for any other body.
+
+    The parser stops after the first value, so text behind it is looked for here.
+    """
+    members = F.from_json(body, T.MapType(T.StringType(), T.StringType()), {"allowSingleQuotes": "false"})
+    return F.when(F.endswith(F.rtrim(body, F.lit(" \t\r\n")), F.lit("}")), members)
+
+
 def is_malformed(parsed: Column, body: Column) -> Column:
     """True when the body is not a JSON object (see module docstring)."""
-    as_object = F.from_json(body, T.MapType(T.StringType(), T.StringType()))
-    return (
-        parsed.isNull()
-        | (parsed[schemas.CORRUPT_COLUMN].isNotNull() & as_object.isNull())
-    )
+    trailing = ~F.endswith(F.rtrim(body, F.lit(" \t\r\n")), F.lit("}"))
+    return parsed.isNull() | trailing | (parsed[schemas.CORRUPT_COLUMN].isNotNull() & as_object(body).isNull())
 
 
 def decode_json(df: DataFrame, schema: T.StructType, body: str = "body", out: str = "doc") -> DataFrame:
@@ -80,9 +86,8 @@ def malformed_captures(captures: DataFrame) -> DataFrame:
 
     Only the malformed test runs here, so the body is parsed without a schema.
     """
-    as_object = F.from_json(F.col("body"), T.MapType(T.StringType(), T.StringType()))
     return (
-        captures.where(as_object.isNull())
+        captures.where(as_object(F.col("body")).isNull())
         .select("capture_id", "site", "kind", "url", F.lit("malformed_body").alias("reason"))
         .dropDuplicates(["capture_id"])
     )

@@ -73,25 +73,29 @@ class CaptureStreamState:
         self.outputs = tuple(outputs)
         self.buckets = buckets
         self._batch = -1
+        self._schemas: dict = {}
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
     def _write_log(self, df: DataFrame, name: str, batch_id: int) -> None:
-        (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+        df = df.withColumn("batch", F.lit(batch_id))
+        self._schemas[name] = df.schema  # a folder without any row yet cannot tell it
+        (df.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch", "bucket")
          .parquet(self.path("log", name)))
 
     def _read_log(self, name: str, buckets: list[int]) -> DataFrame:
         if not path_exists(self.spark, self.path("log", name)):
             return None
-        return self.spark.read.parquet(self.path("log", name)).where(F.col("bucket").isin(buckets)).drop("batch")
+        return self.spark.read.schema(self._schemas[name]).parquet(self.path("log", name)).where(F.col("bucket").isin(buckets)).drop("batch")
 
     def _replace(self, df: DataFrame, name: str) -> None:
         """Write a new version of the touched buckets' results, tagged with this batch.
 
-        A bucket's current version is the last batch that logged rows for it,
-        so a bucket whose new result is empty correctly reads as empty.
+        A bucket's current version is the last batch published for it, so a
+        bucket whose new result is empty correctly reads as empty, and one whose
+        new version is still being written reads as before.
         """
         (df.withColumn("batch", F.lit(self._batch)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch", "bucket")
@@ -110,6 +114,12 @@ class CaptureStreamState:
         touched = sorted(r.bucket for r in self._log_versions().where(F.col("batch") == batch_id).collect())
         if touched:
             self.recompute(touched)
+            self._publish(touched, batch_id)
+
+    def _publish(self, buckets: list[int], batch_id: int) -> None:
+        """Make this batch the current version of its buckets, after all its results are written."""
+        (self.spark.createDataFrame([(b,) for b in buckets], "bucket int").withColumn("batch", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.path("published")))
 
     def _log_versions(self) -> DataFrame:
         """``(bucket, batch)`` of every logged partition; at most buckets x batches rows."""
@@ -117,7 +127,7 @@ class CaptureStreamState:
         for name in ("entries", "details"):
             p = self.path("log", name)
             if path_exists(self.spark, p):
-                parts.append(self.spark.read.parquet(p).select("bucket", "batch").distinct())
+                parts.append(self.spark.read.schema("bucket int, batch int").parquet(p).select("bucket", "batch").distinct())
         if not parts:
             return self.spark.createDataFrame([], "bucket int, batch int")
         out = parts[0]
@@ -157,7 +167,9 @@ class CaptureStreamState:
         p = self.path("out", name)
         if not path_exists(self.spark, p):
             return self.spark.createDataFrame([], schema)
-        latest = self._log_versions().groupBy("bucket").agg(F.max("batch").alias("batch"))
+        if not path_exists(self.spark, self.path("published")):
+            return self.spark.createDataFrame([], schema)
+        latest = self.spark.read.schema("bucket int, batch int").parquet(self.path("published")).groupBy("bucket").agg(F.max("batch").alias("batch"))
         return self.spark.read.parquet(p).join(F.broadcast(latest), ["bucket", "batch"], "left_semi")
 
 

@@ -202,77 +202,85 @@ def flat_offer(doc, url):
     return None, row
 
 
-def _has(s, terms):
-    return isinstance(s, str) and any(t in s for t in terms)
+def _of(sections, kind):
+    return [s for s in sections if s.get("type") == kind]
+
+
+def _named(items, key, *words):
+    """The items whose ``key`` holds one of ``words``."""
+    return [x for x in items if isinstance(x.get(key), str) and any(w in x[key] for w in words)]
+
+
+def _last(values):
+    return values[-1] if values else None
+
+
+def section_coordinates(sections):
+    place = _last([s["location"] for s in _of(sections, "MAP") if s.get("location") is not None]) or {}
+    return text(place.get("lat")), text(place.get("lng"))
+
+
+def section_address(sections):
+    """``(a line is missing somewhere, address)``."""
+    lines = [(text(s.get("addressLine1")), text(s.get("addressLine2"))) for s in _of(sections, "MAP")]
+    whole = _last([x for x in lines if None not in x])
+    return any(None in x for x in lines), whole and " ".join(whole).replace(PLACEHOLDER, "")
+
+
+def section_deposit(sections):
+    costs = _named(_of(sections, "ATTRIBUTE_LIST"), "title", "Kosten", "Costs")
+    found = [a for s in costs for a in _named(s.get("attributes") or [], "label", "Kaution", "Deposit")]
+    return text((_last(found) or {}).get("text"))
+
+
+def section_available_from(sections):
+    costs = _named(_of(sections, "ATTRIBUTE_LIST"), "title", "Kosten", "Costs")
+    main = [s for s in _named(_of(sections, "ATTRIBUTE_LIST"), "title", "Hauptkriterien", "Main criteria") if s not in costs]
+    found = [_named(s.get("attributes") or [], "label", "Bezugsfrei", "Vacant")[:1] for s in main]
+    return text((_last([f[0] for f in found if f]) or {}).get("text"))
+
+
+TEXT_RULES = {"description": ("Objektbeschreibung", "Property description"), "furnishing": ("Ausstattung", "Furnishing"),
+              "area": ("Lage", "Location"), "other": ("Sonstiges", "Further notes")}
+
+
+def section_text(sections, wanted):
+    """Text of the last free-text section whose first matching rule is ``wanted``."""
+    def rule(section):
+        return next((name for name, words in TEXT_RULES.items() if _named([section], "title", *words)), None)
+    return text((_last([s for s in _of(sections, "TEXT_AREA") if rule(s) == wanted]) or {}).get("text"))
+
+
+# Stored columns that are one parameter as it is, and those that are y or n.
+PARAMETERS = {"warmmiete": "totalRent", "kaltmiete": "baseRent", "nebenkosten": "serviceCharge", "heizungskosten": "heatingCosts",
+              "area": "livingSpace", "num_rooms": "noRooms", "postcode": "zipCode", "offer_id": "scoutId",
+              "energy_building_year": "yearConstructed", "energy_efficiency_class": "energyEfficiencyClass",
+              "energy_consumption": "thermalChar", "floor_level": "floor", "heating": "heatingType"}
+FLAGS = {"balcony": "balcony", "kitchen_availability": "hasKitchen", "cellar": "cellar", "pets_allowed": "petsAllowed",
+         "elevator": "lift", "garden": "garden", "handicap_accessible": "barrierFree"}
 
 
 def sectioned_offer(doc, url):
-    sections = doc.get("sections")
-    params = doc.get("adTargetingParameters")
-    if not isinstance(sections, list) or not isinstance(params, dict):
+    sections, params = doc.get("sections"), doc.get("adTargetingParameters")
+    if not (isinstance(sections, list) and isinstance(params, dict)):
         return "missing_field", None
-    title = lat = lng = address = kaution = avail = None
-    texts = {}
-    missing_line = False
-    for s in sections:
-        t = s.get("type")
-        if t == "TITLE":
-            title = text(s.get("title"))
-        elif t == "MAP":
-            loc = s.get("location")
-            if loc is not None:
-                lat, lng = text(loc.get("lat")), text(loc.get("lng"))
-            a1, a2 = text(s.get("addressLine1")), text(s.get("addressLine2"))
-            if a1 is None or a2 is None:
-                missing_line = True
-            else:
-                address = (a1 + " " + a2).replace(PLACEHOLDER, "")
-        elif t == "ATTRIBUTE_LIST":
-            st = s.get("title")
-            attrs = s.get("attributes") or []
-            if _has(st, ("Kosten", "Costs")):
-                for a in attrs:
-                    if _has(a.get("label"), ("Kaution", "Deposit")):
-                        kaution = text(a.get("text"))
-            elif _has(st, ("Hauptkriterien", "Main criteria")):
-                for a in attrs:
-                    if _has(a.get("label"), ("Bezugsfrei", "Vacant")):
-                        avail = text(a.get("text"))
-                        break
-        elif t == "TEXT_AREA":
-            st = s.get("title")
-            for cls, terms in (("pd", ("Objektbeschreibung", "Property description")),
-                               ("fu", ("Ausstattung", "Furnishing")),
-                               ("ad", ("Lage", "Location")), ("ot", ("Sonstiges", "Further notes"))):
-                if _has(st, terms):
-                    texts[cls] = text(s.get("text"))
-                    break
-    if missing_line:
+    line_missing, address = section_address(sections)
+    if line_missing:
         return "missing_address_line", None
-    p = {k: text(v) for k, v in params.items()}
-    q = ratio(p.get("obj_baseRent"), p.get("obj_livingSpace"))
-    if q is None:
+    value = {k.removeprefix("obj_"): text(v) for k, v in params.items()}
+    per_sqm = ratio(value.get("baseRent"), value.get("livingSpace"))
+    if per_sqm is None:
         return "bad_ratio", None
-
-    def yn(k):
-        return {"y": 1, "n": 0}.get(p.get(k))
-
-    it = p.get("obj_immotype")
-    row = dict(site=SECT, title=title, url=url, image=None,
-               property_type={"haus_miete": "Haus", "wohnung_miete": "Wohnung"}.get(it, it),
-               warmmiete=p.get("obj_totalRent"), kaltmiete=p.get("obj_baseRent"),
-               nebenkosten=p.get("obj_serviceCharge"), heizungskosten=p.get("obj_heatingCosts"),
-               kaution=kaution, area=p.get("obj_livingSpace"), num_rooms=p.get("obj_noRooms"),
-               address=address, postcode=p.get("obj_zipCode"), geo_latitude=lat, geo_longitude=lng,
-               offer_id=p.get("obj_scoutId"), balcony=yn("obj_balcony"),
-               energy_building_year=p.get("obj_yearConstructed"), kitchen_availability=yn("obj_hasKitchen"),
-               cellar=yn("obj_cellar"), pets_allowed=yn("obj_petsAllowed"),
-               energy_efficiency_class=p.get("obj_energyEfficiencyClass"),
-               energy_consumption=p.get("obj_thermalChar"), elevator=yn("obj_lift"),
-               floor_level=p.get("obj_floor"), garden=yn("obj_garden"),
-               handicap_accessible=yn("obj_barrierFree"), freetext_property_description=texts.get("pd"),
-               freetext_area_description=texts.get("ad"), freetext_other=texts.get("ot"),
-               heating=p.get("obj_heatingType"), preis_qm_kalt=q, available_from_date=avail)
+    kind = value.get("immotype")
+    lat, lng = section_coordinates(sections)
+    row = {column: value.get(name) for column, name in PARAMETERS.items()}
+    row |= {column: {"y": 1, "n": 0}.get(value.get(name)) for column, name in FLAGS.items()}
+    row |= {"site": SECT, "url": url, "image": None, "title": text((_last(_of(sections, "TITLE")) or {}).get("title")),
+            "property_type": {"haus_miete": "Haus", "wohnung_miete": "Wohnung"}.get(kind, kind), "preis_qm_kalt": per_sqm,
+            "address": address, "geo_latitude": lat, "geo_longitude": lng, "kaution": section_deposit(sections),
+            "available_from_date": section_available_from(sections),
+            "freetext_property_description": section_text(sections, "description"),
+            "freetext_area_description": section_text(sections, "area"), "freetext_other": section_text(sections, "other")}
     return None, row
 
 

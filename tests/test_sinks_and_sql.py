@@ -39,8 +39,8 @@ def test_run_snapshot_replaces_only_its_run(spark, scratch):
     writers.write_run_snapshot(spark, rows, root, t2)
     writers.write_run_snapshot(spark, rows.where("site = 'immoscout'"), root, t2)
     got = sorted((r.site, r.run) for r in writers.read_run_snapshot(spark, root).collect())
-    assert got == [("immoscout", "260302_0705"), ("immoscout", "260303_0705"),
-                   ("wg-gesucht", "260302_0705"), ("wg-gesucht", "260303_0705")]
+    # The repeated run has no rows of the other site any more.
+    assert got == [("immoscout", "260302_0705"), ("immoscout", "260303_0705"), ("wg-gesucht", "260302_0705")]
 
 
 def _duck(root):
