@@ -45,14 +45,14 @@ class ToxicityModel:
 
 def _collected(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
     rows = texts.select("text").distinct().toArrow().column(0)
-    docs, features = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    docs, features = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
     for i, d, f in word_features(rows):
-        docs.append(d + i)
-        features.append(f)
+        docs.append((d + i).astype(np.int32))
+        features.append(f.astype(np.int32))
     return np.concatenate(docs), np.concatenate(features), len(rows)
 
 
-def fit_toxicity(confirmed: DataFrame, unlabelled: DataFrame, prior: float, quota: int = 4000, steps: int = 150) -> ToxicityModel:
+def fit_toxicity(confirmed: DataFrame, unlabelled: DataFrame, prior: float, quota: int = 2500, steps: int = 150) -> ToxicityModel:
     """A classifier from texts known to be toxic and texts of any kind.
 
     Both tables need ``text``; about ``quota`` texts of the first and twice as
