@@ -93,7 +93,7 @@ def _prefixes(size: int, percent: int, rarity, second: bool):
             ties = mix(s ^ np.uint64(0x5851F42D4C957F2D)) if second else s
             order = (table[(s >> np.uint64(44)).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (ties >> np.uint64(8))
             first = np.sort(order)[:n - (percent * n + 99) // 100 + 1]
-            held.append(places(first, np.full(len(first), rows[i]), np.arange(len(first)), np.full(len(first), n)))
+            held.append(places(mix(first), np.full(len(first), rows[i]), np.arange(len(first)), np.full(len(first), n)))
             waiting += len(first)
             if waiting > 1 << 19:
                 yield np.concatenate(held)
