@@ -34,7 +34,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     earlier documents in it.  A null text counts as empty.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, close = word_tokenizer(tokenizer).encode, np.array([end_id], "<u2").tobytes()
+        words, close = word_tokenizer(tokenizer), np.array([end_id], "<u2").tobytes()
         part, begins = TaskContext.get().partitionId(), 0
 
         for b in batches:
@@ -43,13 +43,14 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
             i = 0
             while i < len(keys):
                 j = max(i + 1, int(np.searchsorted(size, (size[i - 1] if i else 0) + _GROUP_BYTES, "right")))
-                ids = [x + close for x in encode([t or "" for t in texts[i:j].to_pylist()])]
+                ids = [x + close for x in words.encode([t or "" for t in texts[i:j].to_pylist()])]
                 n = np.array([len(x) // 2 for x in ids])
                 yield pa.RecordBatch.from_arrays(
                     [keys[i:j], pa.array([part] * (j - i), pa.int32()), pa.array(begins + np.cumsum(n) - n),
                      pa.array(n), pa.array(ids, pa.binary())], ["doc_id", "part", "begins", "n_tokens", "ids"])
                 begins += int(n.sum())
                 i = j
+        words.forget()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, _TOKENS)
 

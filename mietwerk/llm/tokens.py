@@ -1,7 +1,7 @@
 """Token ids of whole texts by a public BPE tokenizer, with a memo of words.
 
-Most words of a corpus recur, so each Python worker keeps the ids of the words
-it has met and calls the tokenizer only for new ones.  Cutting a text at white
+Most words of a corpus recur, so each task keeps the ids of the words it has
+met and calls the tokenizer only for new ones.  Cutting a text at white
 space, and between a Latin letter or digit and a following ``.`` or ``,``, never
 changes the ids for tokenizers that drop white space and end tokens there.
 """
@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 
-_MOST_WORDS = 800_000
+_MOST_WORDS = 400_000
 _LONGEST_WORD = 48
 _RUN = 64
 # Letters and digits that no normalization turns into a letter and a mark.
@@ -53,6 +53,10 @@ class WordTokenizer:
         self.closes[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]] = True
         self.memo: dict[str, bytes] = {"": b""}
 
+    def forget(self) -> None:
+        """Empties the memo.  Call it when a task ends: Spark keeps idle workers, and their memory, for later tasks."""
+        self.memo = {"": b""}
+
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u2") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -84,8 +88,8 @@ class WordTokenizer:
         memo = self.memo
         new = {w for ws in cut if ws for w in ws if w not in memo}
         if len(memo) + len(new) > _MOST_WORDS:
-            memo.clear()
-            memo[""] = b""
+            self.forget()
+            memo = self.memo
             new = {w for ws in cut if ws for w in ws} - {""}
         if new:
             parts = {w: _BEFORE_STOP.sub(" ", w).split(" ") for w in new}
