@@ -18,6 +18,7 @@ check.  Bodies cross one shuffle, already reduced to one per URL and task.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,8 +75,8 @@ def assess_site(run: ApiRun, site: str) -> DataFrame:
     return cleaning.assess(projected_offers(run.attached(), site), run.places())
 
 
-def assess_all(run: ApiRun) -> DataFrame:
-    return assess_site(run, schemas.FLAT_SITE).unionByName(assess_site(run, schemas.SECTIONED_SITE))
+def assess_all(run: ApiRun, sites: tuple[str, ...] = schemas.API_SITES) -> DataFrame:
+    return reduce(DataFrame.unionByName, [assess_site(run, s) for s in sites])
 
 
 def accepted_rows(assessed: DataFrame) -> DataFrame:
@@ -156,7 +157,8 @@ def ingest_outcomes(run: ApiRun, group_by: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def run_and_store(spark, run: ApiRun, store: str, rejects: str, work: str | None = None) -> DataFrame:
+def run_and_store(spark, run: ApiRun, store: str, rejects: str, work: str | None = None,
+                  sites: tuple[str, ...] = schemas.API_SITES) -> DataFrame:
     """Assess once, append accepted rows to ``store`` and write the rejects.
 
     The assessed offers are written once to a staging table next to the
@@ -169,7 +171,7 @@ def run_and_store(spark, run: ApiRun, store: str, rejects: str, work: str | None
 
     staging = os.path.join(work or os.path.dirname(rejects), "assessed")
     cols = ["site", "url", "capture_id", "reason"] + [c for c in schemas.RENTAL_COLUMNS if c not in ("site", "url")]
-    assess_all(run).select(*cols).write.mode("errorifexists").parquet(staging)
+    assess_all(run, sites).select(*cols).write.mode("errorifexists").parquet(staging)
     assessed = spark.read.parquet(staging)
     accepted = accepted_rows(assessed)
     writers.append_rentals(spark, accepted, store)

@@ -19,7 +19,7 @@ from mietwerk import schemas
 from mietwerk.functions import literals as lit
 from mietwerk.operators import cleaning, html_pages as hp, listings, projection, sections as sec
 from mietwerk.operators.html_tree import Node
-from mietwerk.plans import api_ingest, html_ingest, stored
+from mietwerk.plans import api_ingest, history, html_ingest, stored
 from mietwerk.plans.api_ingest import ApiRun
 from mietwerk.plans.html_ingest import HtmlRun
 from mietwerk.session import fresh_dir
@@ -29,8 +29,8 @@ from mietwerk.sources import json_bodies, tables
 FLAT, SECT = schemas.FLAT_SITE, schemas.SECTIONED_SITE
 
 
-def api_run(spark: SparkSession, root: str) -> ApiRun:
-    return ApiRun(tables.api_captures(spark, root), tables.rentals(spark, root), tables.gazetteer(spark, root))
+def api_run(spark: SparkSession, root: str, site: str | None = None) -> ApiRun:
+    return ApiRun(_captures(spark, root, site), tables.rentals(spark, root), tables.gazetteer(spark, root))
 
 
 def html_run(spark: SparkSession, root: str) -> HtmlRun:
@@ -100,7 +100,11 @@ def only_new_offers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crawl_frontier(spark: SparkSession, root: str) -> DataFrame:
-    return api_run(spark, root).frontier()
+    """Detail URLs to fetch; list captures that are no JSON object are written as rejects."""
+    run = api_run(spark, root)
+    lists = run.captures.where(F.col("site").isin(list(schemas.API_SITES)) & (F.col("kind") == "list"))
+    _store_rejects(spark, json_bodies.malformed_captures(lists), "crawl_frontier")
+    return run.frontier()
 
 
 def pending_detail_urls(spark: SparkSession, root: str) -> DataFrame:
@@ -326,16 +330,34 @@ def apply_stages(spark: SparkSession, root: str) -> DataFrame:
 
 # -------------------------------------------------------------- ingests
 
+def _store_rejects(spark: SparkSession, rejects: DataFrame, job: str) -> None:
+    writers.write_rejects(rejects, os.path.join(fresh_dir(spark, job), "rejects"))
+
+
 def split_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return api_ingest.split_rejects(api_run(spark, root))
+    """Every fetched offer with its first failing reason; those with one are written as rejects."""
+    path = os.path.join(fresh_dir(spark, "split_rejects"), "assessed")
+    api_ingest.split_rejects(api_run(spark, root)).write.parquet(path)
+    assessed = spark.read.parquet(path)
+    _store_rejects(spark, assessed.where(F.col("reason").isNotNull()), "split_rejects")
+    return assessed
+
+
+def _ingest_and_store(spark: SparkSession, root: str, job: str, site: str | None = None) -> DataFrame:
+    """Ingest one API or both into a copy of the stored table, write rejects, return the accepted rows."""
+    work = fresh_dir(spark, job)
+    store, rejects = os.path.join(work, "rentals"), os.path.join(work, "rejects")
+    writers.initialise_store(tables.rentals(spark, root), store)
+    sites = schemas.API_SITES if site is None else (site,)
+    return api_ingest.run_and_store(spark, api_run(spark, root, site), store, rejects, sites=sites)
 
 
 def ingest_flat_api(spark: SparkSession, root: str) -> DataFrame:
-    return api_ingest.ingest_flat_api(api_run(spark, root))
+    return _ingest_and_store(spark, root, "ingest_flat_api", FLAT)
 
 
 def ingest_sectioned_api(spark: SparkSession, root: str) -> DataFrame:
-    return api_ingest.ingest_sectioned_api(api_run(spark, root))
+    return _ingest_and_store(spark, root, "ingest_sectioned_api", SECT)
 
 
 def union_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -344,15 +366,7 @@ def union_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_all_api_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest both APIs, append to a copy of the stored table, write rejects.
-
-    Returns the rows this run appended, read back from the stored table.
-    """
-    work = fresh_dir(spark, "ingest_all_api_sources")
-    store, rejects = os.path.join(work, "rentals"), os.path.join(work, "rejects")
-    writers.initialise_store(tables.rentals(spark, root), store)
-    run = api_ingest.run_and_store(spark, api_run(spark, root), store, rejects)
-    return run
+    return _ingest_and_store(spark, root, "ingest_all_api_sources")
 
 
 def append_rentals(spark: SparkSession, root: str) -> DataFrame:
@@ -410,7 +424,13 @@ def html_cards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_completeness(spark: SparkSession, root: str) -> DataFrame:
-    return hp.page_completeness(_parsed_lists(spark, root))
+    """Completeness of every HTML list page; incomplete ones are written as rejects."""
+    path = os.path.join(fresh_dir(spark, "page_completeness"), "pages")
+    hp.page_completeness(_parsed_lists(spark, root)).write.parquet(path)
+    pages = spark.read.parquet(path)
+    _store_rejects(spark, pages.where(~F.col("complete")).select(
+        F.lit(schemas.HTML_SITE).alias("site"), "url", F.lit("incomplete_page").alias("reason")), "page_completeness")
+    return pages
 
 
 def resolve_card_links(spark: SparkSession, root: str) -> DataFrame:
@@ -536,6 +556,10 @@ def stored_duplicate_offers(spark: SparkSession, root: str) -> DataFrame:
     return stored.stored_duplicate_offers(tables.rentals(spark, root))
 
 
+def offer_price_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.offer_price_history(tables.api_captures(spark, root), tables.rentals(spark, root))
+
+
 def approx_distinct_offers(spark: SparkSession, root: str) -> DataFrame:
     return stored.approx_distinct_offers(tables.api_captures(spark, root))
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from mietwerk.plans import catalog
+from mietwerk.plans import api_ingest, catalog
 
 
 def _plan(df):
@@ -11,7 +11,11 @@ def _plan(df):
 
 @pytest.mark.parametrize("name", ["ingest_flat_api", "ingest_sectioned_api"])
 def test_api_ingest_has_no_python_and_one_detail_parse(spark, small, name):
-    plan = _plan(getattr(catalog, name)(spark, small))
+    site = catalog.FLAT if name == "ingest_flat_api" else catalog.SECT
+    spark.conf.set("spark.sql.maxMetadataStringLength", 5000)
+    plan = _plan(getattr(api_ingest, name)(catalog.api_run(spark, small, site)))
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "EqualTo(kind,detail)" in plan and f"EqualTo(site,{site})" in plan
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas"):
         assert node not in plan
     detail_schema = ("StructField(offer_id,StringType,true), StructField(offer_title,StringType,true), "
