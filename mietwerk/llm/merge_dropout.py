@@ -2,23 +2,24 @@
 
 Encoding merges, again and again, the neighbours whose joined piece has the best
 score.  Under dropout each candidate merge may be skipped, which a keyed hash of
-the seed, the text's turn, the word, the place and the pair decides: so a run can be repeated, and
-the same word is cut differently in different texts.  No white space is dropped
-or added, so decoding gives back the text exactly.
+the seed, the row, the word's place in the text, the place in the word and the
+pair decides: so a run can be repeated, and every occurrence of a word is cut on
+its own.  No white space is dropped or added, so decoding gives back the text exactly.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mietwerk.llm.staging import whole_rows, with_doc
 from mietwerk.llm.words import mix
@@ -26,10 +27,20 @@ from mietwerk.llm.words import mix
 _SPACE = "▁"
 _NEVER = np.int32(2**31 - 1)
 _WIDE = 40
-_MOST_WORDS = 1_000_000
+_MOST_WORDS = 600_000
 _GROUP_BYTES = 2 << 20
 
 
+def _runs(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The positions of runs that begin at ``start``, one run after the other."""
+    return np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum())
+
+
+def _candidate(pair: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """What a key is mixed with to decide on the merge of a pair at a place in a word."""
+    return mix(pair.astype(np.uint64) + (place.astype(np.uint64) << np.uint64(40)))
+
+
 @lru_cache(maxsize=2)
 def piece_model(path: str) -> PieceModel:
     """One model for each file in a Python worker."""
@@ -73,8 +84,13 @@ class PieceModel:
         # No piece has a space after another character, and what is in no piece merges with nothing.
         alone = "".join(c for c in "\n\r\t" if not any(c in name for name in self.ids))
         self.chunk = re.compile(f"[{alone}]| *[^ {alone}]+| +" if alone else " *[^ ]+| +")
-        self.memo: dict[tuple[int, int, int], dict[str, bytes]] = {}
-        self.wide = False
+        self._forget()
+
+    def _forget(self) -> None:
+        """Empties the memo: for each word its ids without dropout and the merges that lead to them."""
+        self.memo: dict[str, int] = {}
+        self.memo_ids, self.id_at = np.zeros(0, "<u2"), np.zeros(1, np.int64)
+        self.memo_merges, self.merge_at = np.zeros(0, np.uint64), np.zeros(1, np.int64)
 
     def turn(self, left: np.ndarray, right: np.ndarray, place: np.ndarray, key: np.ndarray, skip: np.uint64) -> np.ndarray:
         """When each pair would be merged; never if no piece joins it or the keyed hash skips it."""
@@ -82,11 +98,14 @@ class PieceModel:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         found = (self.pairs[at] == pair) & (left >= 0) & (right >= 0)
         if skip:
-            found &= mix(key ^ mix(pair.astype(np.uint64) + (place.astype(np.uint64) << np.uint64(40)))) >= skip
+            found &= mix(key ^ _candidate(pair, place)) >= skip
         return np.where(found, self.turns[at], _NEVER)
 
-    def merge_rows(self, symbols: np.ndarray, key: np.ndarray, skip: np.uint64) -> list[bytes]:
-        """Merges words of equal length, one in each row, all at the same time; ids come as 16-bit numbers."""
+    def merge_rows(self, symbols: np.ndarray, key: np.ndarray, skip: np.uint64, made: list | None = None) -> list[bytes]:
+        """Merges words of equal length, one in each row, all at the same time; ids come as 16-bit numbers.
+
+        ``made`` gets (rows, candidates) of the merges.
+        """
         n, width = symbols.shape
         place = np.broadcast_to(np.arange(width, dtype=np.int32), symbols.shape).copy()
         turns = self.turn(symbols[:, :-1], symbols[:, 1:], place[:, :-1], key[:, None], skip) if width > 1 else np.zeros((n, 0), np.int32)
@@ -105,6 +124,9 @@ class PieceModel:
             live = ~done
             rows, symbols, place, turns, key, best, when = rows[live], symbols[live], place[live], turns[live], key[live], best[live], when[live]
             all_rows, columns = np.arange(len(rows)), np.arange(symbols.shape[1] - 1)
+            if made is not None:
+                pair = symbols[all_rows, best].astype(np.int64) * self.size + symbols[all_rows, best + 1]
+                made.append((rows, _candidate(pair, place[all_rows, best])))
             symbols[all_rows, best] = self.joined[when]
             symbols = np.take_along_axis(symbols, columns + (columns > best[:, None]), 1)
             place = np.take_along_axis(place, columns + (columns > best[:, None]), 1)
@@ -144,59 +166,81 @@ class PieceModel:
                 propose(before[i])
         return [s for s, g in zip(symbols, gone, strict=True) if not g]
 
-    def encode(self, texts: list[str], dropout: float = 0.1, seed: int = 0, ways: int = 4) -> list[np.ndarray]:
-        """Ids of each text, which picks one of ``ways`` ways of cutting words by a hash of itself."""
+    def encode(self, texts: list[str], keys: np.ndarray, dropout: float = 0.1, seed: int = 0) -> list[np.ndarray]:
+        """Ids of each text; equal texts with different ``keys`` are cut differently."""
         skip = np.uint64(min(int(dropout * 2**64), 2**64 - 1))
-        ways = ways if skip else 1
         cut = [self.chunk.findall(" " + t) if t else [] for t in texts]  # the model puts a space before every text
-        way = [zlib.crc32(t.encode("utf-8", "replace"), seed & 0xFFFFFFFF) % ways for t in texts]
-        for w in range(ways):
-            memo = self.memo.setdefault((seed, int(skip), w), {})
-            new = {x for words, own in zip(cut, way, strict=True) if own == w for x in words if x not in memo}
-            if len(memo) + len(new) > _MOST_WORDS // ways:
-                memo.clear()
-                new = {x for words, own in zip(cut, way, strict=True) if own == w for x in words}
-            self._learn(sorted(new), memo, seed * ways + w, skip)
-        found = []
-        for words, w in zip(cut, way, strict=True):
-            found.append(np.frombuffer(b"".join(map(self.memo[(seed, int(skip), w)].__getitem__, words)), "<u2").astype(np.int32))
-        for memo in self.memo.values():
-            for x in [x for x in memo if len(x) > _WIDE] if self.wide else ():
-                del memo[x]
-        self.wide = False
-        return found
-
-    def _learn(self, words: list[str], memo: dict[str, bytes], seed: int, skip: np.uint64) -> None:
-        """Cuts new words, those of equal length together."""
+        words, count = list(chain.from_iterable(cut)), np.array([len(c) for c in cut], np.int64)
+        key = mix(np.repeat(mix(keys.astype(np.uint64) + mix(np.array([seed & 0xFFFFFFFFFFFFFFFF], np.uint64))), count) + _runs(np.zeros_like(count), count).astype(np.uint64))
+        at = self._known(words)
+        own = at < 0
+        if skip:
+            # A word keeps its plain ids unless one of the merges that lead to them is skipped.
+            short = np.flatnonzero(~own)
+            size = self.merge_at[at[short] + 1] - self.merge_at[at[short]]
+            skipped = mix(np.repeat(key[short], size) ^ self.memo_merges[_runs(self.merge_at[at[short]], size)]) < skip
+            own[np.repeat(short, size)[skipped]] = True
+        new = np.flatnonzero(own)
+        ids = self._cut([words[i] for i in new.tolist()], key[new], skip)
+        at[new] = len(self.memo) + np.arange(len(new))
+        start = np.concatenate((self.id_at, self.id_at[-1] + np.cumsum([len(x) // 2 for x in ids], dtype=np.int64)))
+        size = start[at + 1] - start[at]
+        flat = np.concatenate((self.memo_ids, np.frombuffer(b"".join(ids), "<u2")))[_runs(start[at], size)].astype(np.int32)
+        return np.split(flat, np.concatenate(([0], np.cumsum(size)))[np.cumsum(count)[:-1]]) if texts else []
+
+    def _known(self, words: list[str]) -> np.ndarray:
+        """Where each word stands in the memo, which learns new ones; -1 for long words."""
+        at = np.fromiter(map(self.memo.get, words, repeat(-1)), np.int64, len(words))
+        new = {x for x in map(words.__getitem__, np.flatnonzero(at < 0).tolist()) if len(x) <= _WIDE}
+        if len(self.memo) + len(new) > _MOST_WORDS:
+            self._forget()
+            new = {x for x in words if len(x) <= _WIDE}
+        if new:
+            made: list = []
+            ids = self._cut(list(new), np.zeros(len(new), np.uint64), np.uint64(0), made)
+            row, merges = (np.concatenate(x) for x in zip((np.zeros(0, np.int64), np.zeros(0, np.uint64)), *made, strict=True))
+            self.memo.update(zip(new, range(len(self.memo), len(self.memo) + len(new)), strict=True))
+            self.memo_ids = np.concatenate((self.memo_ids, np.frombuffer(b"".join(ids), "<u2")))
+            self.id_at = np.concatenate((self.id_at, self.id_at[-1] + np.cumsum([len(x) // 2 for x in ids])))
+            self.memo_merges = np.concatenate((self.memo_merges, merges[np.argsort(row, kind="stable")]))
+            self.merge_at = np.concatenate((self.merge_at, self.merge_at[-1] + np.cumsum(np.bincount(row, minlength=len(new)))))
+            at = np.fromiter(map(self.memo.get, words, repeat(-1)), np.int64, len(words))
+        return at
+
+    def _cut(self, words: list[str], key: np.ndarray, skip: np.uint64, made: list | None = None) -> list[bytes]:
+        """Ids of each word as 16-bit numbers; words of equal length are merged together."""
         if not words:
-            return
+            return []
         size = np.array([len(w) for w in words])
         points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4")
         ids = self.by_point[np.minimum(points, len(self.by_point) - 1)]
         at = np.cumsum(size) - size
-        key = mix(np.add.reduceat(mix(points.astype(np.uint64) + (np.arange(len(points)) - np.repeat(at, size)).astype(np.uint64) * np.uint64(1 << 32)), at)
-                  + np.uint64(seed & 0xFFFFFFFFFFFF))
-        odd = (np.minimum.reduceat(ids, at) < 0) | (size > _WIDE)
-        for k in np.flatnonzero(odd).tolist():
-            memo[words[k]] = self._with_bytes(words[k], ids[at[k]:at[k] + size[k]].tolist(), int(key[k]), skip).astype("<u2").tobytes()
-            self.wide |= bool(size[k] > _WIDE)
-        for width in np.unique(size[~odd]).tolist():
-            group = np.flatnonzero((size == width) & ~odd)
-            merged = self.merge_rows(ids[at[group][:, None] + np.arange(width)], key[group], skip)
-            memo.update(zip([words[k] for k in group.tolist()], merged, strict=True))
-
-    def _with_bytes(self, word: str, ids: list[int], key: int, skip: np.uint64) -> np.ndarray:
+        out: list = [None] * len(words)
+        for k in np.flatnonzero(size > _WIDE).tolist():
+            out[k] = np.array(self.merge_agenda(ids[at[k]:at[k] + size[k]].tolist(), int(key[k]), skip), np.int32).astype("<u2").tobytes()
+        for width in np.unique(size[size <= _WIDE]).tolist():
+            group = np.flatnonzero(size == width)
+            mine: list | None = None if made is None else []
+            merged = self.merge_rows(ids[at[group][:, None] + np.arange(width)], key[group], skip, mine)
+            for k, x in zip(group.tolist(), merged, strict=True):
+                out[k] = x
+            if made is not None:
+                made += [(group[rows], candidates) for rows, candidates in mine]
+        for k in np.flatnonzero(np.minimum.reduceat(ids, at) < 0).tolist():
+            out[k] = self._with_bytes(words[k], np.frombuffer(out[k], "<u2").tolist())
+        return out
+
+    def _with_bytes(self, word: str, merged: list[int]) -> bytes:
         """Ids of a word in which characters without a piece stand as their bytes."""
         out, i = [], 0
-        merged = self.merge_agenda(ids, key, skip)
         for s in merged:
-            if s >= 0:
+            if s < self.size:
                 out.append(s)
                 i += len(self.raw[s].decode())
             else:
                 out += [self.byte_ids[b] for b in word[i].encode()]
                 i += 1
-        return np.array(out, np.int32)
+        return np.array(out, "<u2").tobytes()
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.raw.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
@@ -207,22 +251,24 @@ def encode_with_dropout(docs: DataFrame, model: str, dropout: float = 0.1, seed:
 
     ``docs`` needs ``text`` and ``model`` is the path of a SentencePiece BPE
     model with byte pieces.  ``dropout`` is the share of candidate merges that are
-    skipped; with 0 the ids are the model's own.  Null and empty texts have no ids.
+    skipped; with 0 the ids are the model's own.  Equal texts are cut differently
+    if their rows differ in any column (maps aside).  Null and empty texts have no ids.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_model(model)
         for b in batches:
-            texts = b.column(0).field("text")
+            texts, keys = b.column(0).field("text"), b.column(1).to_numpy()
             size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
             i = 0
             while i < len(texts):
                 j = max(i + 1, int(np.searchsorted(size, (size[i - 1] if i else 0) + _GROUP_BYTES, "right")))
-                ids = pieces.encode([t or "" for t in texts[i:j].to_pylist()], dropout, seed)
+                ids = pieces.encode([t or "" for t in texts[i:j].to_pylist()], keys[i:j], dropout, seed)
                 at = np.concatenate(([0], np.cumsum([len(x) for x in ids])))
                 yield pa.RecordBatch.from_arrays([b.column(0)[i:j], pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(np.concatenate(ids), pa.int32()))], ["doc", "ids"])
                 i = j
 
-    return whole_rows(docs).mapInArrow(run, with_doc(docs, "ids array<int>"))
+    hashed = [F.col("doc")[f.name] for f in docs.schema if "map<" not in f.dataType.simpleString()]
+    return whole_rows(docs).select("doc", F.xxhash64(*hashed).alias("key")).mapInArrow(run, with_doc(docs, "ids array<int>"))
 
 
 def decode_ids(encoded: DataFrame, model: str) -> DataFrame:

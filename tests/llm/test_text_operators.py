@@ -124,6 +124,27 @@ def test_merge_dropout_is_lossless_and_plain_without_dropout(spark, corpus):
         assert all(same) if not dropout else not all(same)
 
 
+def test_merge_dropout_is_drawn_for_every_occurrence(spark):
+    file = tokenizer("piece_bpe_32k.model")
+    word, m = "international", piece_model(file)
+    rows = table(spark, [(i, " ".join([word] * 100)) for i in range(20)])
+    got = [r.ids for r in encode_with_dropout(rows, file, 0.3, seed=3).select("ids").collect()]
+    assert len(set(map(tuple, got))) == 20
+    for ids in got:
+        starts = [k for k, i in enumerate(ids) if m.raw[i].startswith(b" ")] + [len(ids)]
+        assert len({tuple(ids[a:b]) for a, b in zip(starts, starts[1:])}) > 10
+    assert sorted(got) == sorted(r.ids for r in encode_with_dropout(rows.repartition(7), file, 0.3, seed=3).select("ids").collect())
+
+
+def test_memo_changes_no_segmentation(monkeypatch):
+    m, r = piece_model(tokenizer("piece_bpe_32k.model")), random.Random(2)
+    texts = [" ".join("".join(r.choice("theaingor日") for _ in range(r.randint(1, 12))) for _ in range(50)) for _ in range(40)]
+    with_memo = m.encode(texts, np.arange(40), 0.2, 5)
+    monkeypatch.setattr(m, "_known", lambda words: np.full(len(words), -1))
+    for a, b in zip(with_memo, m.encode(texts, np.arange(40), 0.2, 5), strict=True):
+        assert a.tolist() == b.tolist()
+
+
 def test_agenda_and_rows_merge_alike():
     m, r = piece_model(tokenizer("piece_bpe_32k.model")), random.Random(1)
     for skip in (0, 2**62):
