@@ -188,6 +188,15 @@ def test_license_phrases_and_notices(spark):
     assert got[5][1:] == (0, None, None, "", "", 0.0) and got[6][1] == 0
 
 
+def test_wrapped_license_notices(spark):
+    rows = [(1, "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal"),
+            (2, "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions are\n# met:"),
+            (3, "x\n/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy"),
+            (4, "released today\n" + "some other words " * 5 + "under\n" + "and more of them " * 5 + "the mit\nlicense")]
+    got = {r.doc.doc_id: (r.labels, r.score) for r in find_licenses(table(spark, rows)).collect()}
+    assert got == {1: ("mit-text", 1.0), 2: ("bsd", 1.0), 3: ("mpl-2.0", 1.0), 4: ("", 0.0)}
+
+
 def test_empty_tables(spark):
     none = table(spark, [(1, "x")]).where("false")
     file, pieces = tokenizer("word_bpe_49k.json"), tokenizer("piece_bpe_32k.model")
