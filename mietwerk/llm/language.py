@@ -116,6 +116,32 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return whole_rows(docs).mapInArrow(run, with_doc(docs, "lang_pred string, score double"))
 
 
+def in_known_languages(docs: DataFrame, quota: int = 5000) -> DataFrame:
+    """``docs`` (with ``text`` and ``lang``) without texts in none of the languages that it has labels for.
+
+    A text goes if it has no letter or scores far lower than labelled texts of
+    like length do under a model that has not seen them: the limit is a quarter
+    of the way from 0.5, which speaks neither for nor against a language, to their
+    first percentile.  Where that is below 0.55, as for very short texts, there is no
+    limit.  About ``quota`` texts of each length are looked at.  Without any label
+    all texts with a letter stay.
+    """
+    def length(text):
+        return F.floor(F.log(4.0, F.length(text) + 1))
+
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    labelled = docs.where("lang is not null and text is not null").select("text", "lang", length("text").alias("size"))
+    half = F.xxhash64("text", F.lit(1)) % 2 == 0
+    held_out = identify_languages(hashed_share(labelled.where(~half), "size", quota), fit_languages(labelled.where(half)))
+    usual = held_out.where(F.col("lang_pred") != UNKNOWN).groupBy("doc.size").agg(F.percentile_approx("score", 0.01, 1000).alias("low"))
+    least = F.lit(0.0)
+    for size, low in usual.where("low >= 0.55").collect():
+        least = F.when(length("doc.text") == size, 0.5 + (low - 0.5) / 4).otherwise(least)
+    return identify_languages(docs, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("doc.*")
+
+
 def fold(count: int):
     """The fold of a document: its id's checksum modulo ``count``."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % count

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mietwerk.llm.language import fit_languages, identify_languages
+from mietwerk.llm.language import fit_languages, identify_languages, in_known_languages
 from mietwerk.llm.licenses import find_licenses
 from mietwerk.llm.merge_dropout import decode_ids, encode_with_dropout, piece_model
 from mietwerk.llm.packing import pack_documents
@@ -166,6 +166,17 @@ def test_languages_of_held_out_texts(spark, small):
     assert identify_languages(table(spark, [(1, "some words")]), none).first().lang_pred == "und"
 
 
+def test_texts_in_no_known_language_go(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    r = random.Random(4)
+    junk = [(-i, " ".join("".join(r.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(r.randint(3, 9))) for _ in range(200)), None) for i in range(1, 21)]
+    both = docs.union(spark.createDataFrame([*junk, (-99, "12 !?", None)], docs.schema))
+    kept = [x.doc_id for x in in_known_languages(both).select("doc_id").collect()]
+    assert min(kept) >= 0 and len(kept) >= 0.99 * docs.count()
+    unlabelled = both.withColumn("lang", F.lit(None).cast("string"))
+    assert in_known_languages(unlabelled).count() == both.count() - 1
+
+
 def test_toxicity_learns_from_positive_and_unlabelled_texts(spark):
     r = random.Random(5)
     plain = [" ".join(f"w{r.randrange(400)}" for _ in range(60)) for _ in range(900)]
