@@ -34,23 +34,22 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     earlier documents in it.  A null text counts as empty.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, close = word_tokenizer(tokenizer), np.array([end_id], "<u2").tobytes()
-        part, begins = TaskContext.get().partitionId(), 0
-
+        words, part, begins = word_tokenizer(tokenizer), TaskContext.get().partitionId(), 0
         for b in batches:
             keys, texts = b.column(0), b.column(1)
             size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
             i = 0
             while i < len(keys):
                 j = max(i + 1, int(np.searchsorted(size, (size[i - 1] if i else 0) + _GROUP_BYTES, "right")))
-                ids = [x + close for x in words.encode([t or "" for t in texts[i:j].to_pylist()])]
-                n = np.array([len(x) // 2 for x in ids])
+                ids, n = words.encode(texts[i:j])
+                ids, n = np.insert(ids, np.cumsum(n), end_id), n + 1
+                at = np.concatenate(([0], np.cumsum(n)))
+                packed = pa.Array.from_buffers(pa.binary(), j - i, [None, pa.py_buffer((2 * at).astype(np.int32)), pa.py_buffer(ids.astype("<u2"))])
                 yield pa.RecordBatch.from_arrays(
-                    [keys[i:j], pa.array([part] * (j - i), pa.int32()), pa.array(begins + np.cumsum(n) - n),
-                     pa.array(n), pa.array(ids, pa.binary())], ["doc_id", "part", "begins", "n_tokens", "ids"])
-                begins += int(n.sum())
+                    [keys[i:j], pa.array([part] * (j - i), pa.int32()), pa.array(begins + at[:-1]), pa.array(n), packed],
+                    ["doc_id", "part", "begins", "n_tokens", "ids"])
+                begins += int(at[-1])
                 i = j
-        words.forget()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, _TOKENS)
 

@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mietwerk.llm.collocations import collocations
 from mietwerk.llm.embedding_dedup import near_duplicate_vectors
+from mietwerk.llm.hard_negatives import hard_negatives
 from mietwerk.llm.language import fit_languages, fold, identify_languages
 from mietwerk.llm.licenses import find_licenses
 from mietwerk.llm.merge_dropout import decode_ids, encode_with_dropout
@@ -104,3 +106,15 @@ def varied_segmentations(spark: SparkSession, root: str) -> DataFrame:
     encoded = encode_with_dropout(_table(spark, root, "documents").select("doc_id", "text"), model, dropout=0.1, seed=7)
     return decode_ids(encoded, model).select("doc.doc_id", F.size("ids").alias("n_tokens"), "ids",
                                              (F.col("decoded") == F.coalesce("doc.text", F.lit(""))).alias("lossless"))
+
+
+def embedding_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, with every seventh label moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, root, "embeddings").select("vec_id", "embedding", moved.alias("label"))
+    return hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words go together most."""
+    return collocations(_table(spark, root, "documents").select("lang", "text"))

@@ -24,7 +24,8 @@ _PACKED = "range int, known boolean, places binary"
 _ANSWERS = "owner int, places binary"
 _FOUND = "row long, places binary"
 _DEALT = 1 << 18
-_ZSTD = pa.Codec("zstd", 1)
+# Key ranges for each shuffle partition: tasks work through small ranges one by one, and each gets about as many.
+_RANGES = 4
 
 
 def places(key: np.ndarray, row: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -36,12 +37,12 @@ def places(key: np.ndarray, row: np.ndarray, a: np.ndarray, b: np.ndarray) -> np
 def _pack(some: np.ndarray) -> bytes:
     """Places byte plane by byte plane, so that equal high bytes compress away."""
     planes = np.ascontiguousarray(some.view(np.uint8).reshape(len(some), -1).T)
-    return len(some).to_bytes(8, "little") + _ZSTD.compress(planes, asbytes=True)
+    return len(some).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
     n = int.from_bytes(packed[:8], "little")
-    planes = np.frombuffer(_ZSTD.decompress(packed[8:], n * PLACE.itemsize), np.uint8)
+    planes = np.frombuffer(pa.decompress(packed[8:], n * PLACE.itemsize, "zstd"), np.uint8)
     return np.ascontiguousarray(planes.reshape(PLACE.itemsize, n).T).reshape(-1).view(PLACE)
 
 
@@ -65,7 +66,7 @@ def _deal(found: np.ndarray, ranges: int, turn: int) -> Iterator[tuple[int, bool
             yield r, False, _pack(part)
 
 
-def _answerer(ranges: int, keys: bool):
+def _answerer(owners: int, keys: bool):
     def answer(rows: pa.Table) -> pa.Table:
         """Places in one range whose key came from elsewhere too, dealt out by document."""
         packed = list(zip(rows.column("known").to_pylist(), rows.column("places").to_pylist(), strict=True))
@@ -76,10 +77,11 @@ def _answerer(ranges: int, keys: bool):
         found = np.concatenate([asked[(asked["row"] >= 0) & np.isin(asked["key"], again)], *(_unpack(p) for known, p in packed if known)])
         if not keys:
             found["key"] = 0
-        owner = (mix(found["row"].astype(np.uint64)) % np.uint64(ranges)).astype(np.int32)
+        owner = (mix(found["row"].astype(np.uint64)) % np.uint64(owners)).astype(np.int32)
         order = np.lexsort((found["a"], found["row"], owner))
         found, owner = found[order], owner[order]
-        parts = [(r, _pack(p)) for r, p in enumerate(np.split(found, np.searchsorted(owner, np.arange(1, ranges)))) if len(p)]
+        parts = [(r, _pack(p)) for r, p in enumerate(np.split(found, np.searchsorted(owner, np.arange(1, owners)))) if len(p)]
+        pa.default_memory_pool().release_unused()
         return pa.table({"owner": pa.array([r for r, _ in parts], pa.int32()), "places": pa.array([p for _, p in parts], pa.binary())})
     return answer
 
@@ -101,7 +103,8 @@ def recurring(source: DataFrame, find: Callable[[pa.RecordBatch], Iterator[np.nd
     ``find`` gives arrays of :data:`PLACE` for a batch, each key once for each
     place; ``places`` holds such an array.  The keys come back only if asked for.
     """
-    ranges = shuffle_width(source.sparkSession)
+    owners = shuffle_width(source.sparkSession)
+    ranges = _RANGES * owners
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn, held, waiting = TaskContext.get().partitionId(), [], 0
@@ -120,5 +123,5 @@ def recurring(source: DataFrame, find: Callable[[pa.RecordBatch], Iterator[np.nd
         if waiting:
             yield deal()
 
-    answers = source.mapInArrow(run, _PACKED).groupBy("range").applyInArrow(_answerer(ranges, keys), _ANSWERS)
+    answers = source.mapInArrow(run, _PACKED).groupBy("range").applyInArrow(_answerer(owners, keys), _ANSWERS)
     return answers.groupBy("owner").applyInArrow(_by_row, _FOUND)

@@ -37,7 +37,7 @@ _LOWER_CODES[ord("A"):ord("Z") + 1] = _BYTE_CODES[ord("a"):ord("z") + 1]
 
 
 class _Powers:
-    """Powers of an odd base and of its inverse modulo 2**64, grown on demand."""
+    """Powers of an odd base and of its inverse modulo 2**64, grown on demand; those for a very long text are not kept."""
 
     def __init__(self, base: np.uint64):
         self.base, self.inverse = base, np.uint64(pow(int(base), -1, 1 << 64))
@@ -45,12 +45,14 @@ class _Powers:
 
     def get(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            size = 1 << n.bit_length()
-            steps = np.full(size, self.base, np.uint64)
+            steps = np.full(1 << n.bit_length(), self.base, np.uint64)
             steps[0] = 1
-            self.up = np.cumprod(steps, dtype=np.uint64)
+            up = np.cumprod(steps, dtype=np.uint64)
             steps[1:] = self.inverse
-            self.down = np.cumprod(steps, dtype=np.uint64)
+            down = np.cumprod(steps, dtype=np.uint64)
+            if n > 4 * _SLICE_BYTES:
+                return up, down
+            self.up, self.down = up, down
         return self.up, self.down
 
 
@@ -99,15 +101,20 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, most: int = _SLICE_BYTES) ->
         i = j
 
 
-def split_words(data: np.ndarray, at: np.ndarray, lower: bool) -> Words:
-    """Words and word hashes of texts laid end to end in ``data`` with offsets ``at``."""
+def split_words(data: np.ndarray, at: np.ndarray, lower: bool, more: np.ndarray | None = None, space: np.ndarray = _IS_SPACE) -> Words:
+    """Words and word hashes of texts laid end to end in ``data`` with offsets ``at``.
+
+    A word also ends at the positions ``more``.  ``space`` marks the bytes that are in no word.
+    """
     n = len(data)
     if not n:
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), np.zeros(len(at), np.int64), none, none, np.zeros(1, np.uint64))
-    inside = ~_IS_SPACE[data]
+    inside = ~space[data]
     cut = np.zeros(n + 1, bool)
     cut[at] = True
+    if more is not None:
+        cut[more] = True
     before = np.concatenate(([False], inside))
     after = np.concatenate((inside, [False]))
     start = np.flatnonzero(after & (~before | cut))
@@ -119,6 +126,11 @@ def split_words(data: np.ndarray, at: np.ndarray, lower: bool) -> Words:
     return Words(hashes, np.searchsorted(start, at), start, end, total)
 
 
+def runs(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The positions of runs that begin at ``start``, one run after the other."""
+    return np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum())
+
+
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """Hash of every ``length`` consecutive word hashes; callers leave out windows that cross texts."""
     n = len(hashes)
