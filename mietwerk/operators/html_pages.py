@@ -17,7 +17,7 @@ from urllib.parse import urljoin, urlsplit
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,14 +41,13 @@ PROXY_TABLE_ID = "proxylisttable"
 
 
 def _register_by_value() -> None:
-    """Pickle this package's functions by value, so workers need not import it."""
+    """Pickle the functions of this module and of the page trees by value, so workers need not import them."""
+    import sys
+
     from pyspark import cloudpickle
 
-    import mietwerk
-    try:
-        cloudpickle.register_pickle_by_value(mietwerk)
-    except ValueError:
-        pass
+    for module in (ht, sys.modules[__name__]):
+        cloudpickle.register_pickle_by_value(module)
 
 
 def html_pass(
@@ -578,5 +577,9 @@ def extract_with(
     return html_rows(pages, fn, schema, keys=keys, html=html, keep_errors=True)
 
 
-def session_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
+def open_graph_rows(doc: ht.Node, row: dict) -> Iterator[dict]:
+    """A page function for :func:`extract_with`: one row per Open Graph property of a page."""
+    for m in doc.iter("meta"):
+        prop = m.attrs.get("property")
+        if prop and prop.startswith("og:"):
+            yield {"property": prop, "content": m.attrs.get("content")}

@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from mietwerk import schemas
 from mietwerk.functions import literals as lit
 from mietwerk.operators import cleaning, html_pages as hp, listings, projection, sections as sec
-from mietwerk.operators.html_tree import Node
 from mietwerk.plans import api_ingest, history, html_ingest, stored
 from mietwerk.plans.api_ingest import ApiRun
 from mietwerk.plans.html_ingest import HtmlRun
@@ -524,18 +523,10 @@ def page_links(spark: SparkSession, root: str) -> DataFrame:
     return hp.page_links(tables.read_table(spark, root, "pages"))
 
 
-def _og_rows(doc: Node, row: dict):
-    """Example page function: one row per Open Graph property of a page."""
-    for m in doc.iter("meta"):
-        prop = m.attrs.get("property")
-        if prop and prop.startswith("og:"):
-            yield {"property": prop, "content": m.attrs.get("content")}
-
-
 def extract_with(spark: SparkSession, root: str) -> DataFrame:
     schema = T.StructType([T.StructField("property", T.StringType()), T.StructField("content", T.StringType())])
     pages = _distinct(tables.page_captures(spark, root))
-    return hp.extract_with(pages, _og_rows, schema)
+    return hp.extract_with(pages, hp.open_graph_rows, schema)
 
 
 # ------------------------------------------------------------ stored table
