@@ -15,6 +15,7 @@ from mietwerk.llm.collocations import collocations
 from mietwerk.llm.embedding_dedup import near_duplicate_vectors
 from mietwerk.llm.hard_negatives import hard_negatives
 from mietwerk.llm.language import fit_languages, fold, identify_languages
+from mietwerk.llm.language_model import score_texts
 from mietwerk.llm.licenses import find_licenses
 from mietwerk.llm.merge_dropout import decode_ids, encode_with_dropout
 from mietwerk.llm.nearest import nearest
@@ -118,3 +119,11 @@ def embedding_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
 def document_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 2,000 phrases of each language whose words go together most."""
     return collocations(_table(spark, root, "documents").select("lang", "text"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """log10 probabilities of every document, learnt from six sevenths of them."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold(7) == 2, F.lit(False))
+    rows = score_texts(docs.select("doc_id", "text", held_out.alias("held_out")), docs.where(~held_out), word_tokenizer_file())
+    return rows.select("doc.doc_id", "doc.held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
