@@ -107,19 +107,24 @@ def _reader(shards: int):
     return read
 
 
+def _streams(words: pa.Array, of: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The keys of many texts, one after the other, and the number in ``of`` of the text that each is from."""
+    held, waiting, number = [], 0, of.to_numpy()
+    for k, raw in enumerate(words, 1):
+        held.append(np.frombuffer(raw.as_buffer(), np.uint64))
+        waiting += len(held[-1])
+        if waiting >= _CHUNK or k == len(words):
+            yield np.concatenate(held), np.repeat(number[k - len(held):k], [len(x) for x in held])
+            held, waiting = [], 0
+
+
 def _counter(turn: int, shards: int, longest: int, begins):
     """Counts of the phrases that take part in scan ``turn``, with the scan at which each began."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = np.frombuffer(begins.value, np.uint8)
         for b in batches:
-            held, waiting = [], 0
-            for k, raw in enumerate(b.column(0)):
-                held.append(np.frombuffer(raw.as_buffer(), np.uint64))
-                waiting += len(held[-1])
-                if waiting < _CHUNK and k + 1 < b.num_rows:
-                    continue
-                keys, begin = phrase_keys(np.concatenate(held), longest), np.zeros(waiting, np.uint8)
-                held, waiting = [], 0
+            for words, _ in _streams(b.column(0), b.column(1)):
+                keys, begin = phrase_keys(words, longest), np.zeros(len(words), np.uint8)
                 for size, key in enumerate(keys):
                     if size:
                         known = np.maximum(begin, slots[_slot(keys[size - 1])])
@@ -131,37 +136,57 @@ def _counter(turn: int, shards: int, longest: int, begins):
     return count
 
 
-def _speller(longest: int, frequent):
-    """Each frequent phrase once per task: its words and the keys of the two parts at each cut."""
-    names = ["key", "lang", "phrase", "size"] + [f"{part}{k}" for k in range(1, longest) for part in ("first", "rest")]
+class _Once:
+    """Tells keys that a task has not met yet.  A slot remembers its last key only, so a few come twice."""
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, seen = np.frombuffer(frequent.value, bool), np.zeros(0, np.uint64)
+    def __init__(self) -> None:
+        self.last = np.zeros(1 << _SLOT_BITS - 3, np.uint64)
+
+    def new(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keys not seen before, each once, and where they stand in ``keys``."""
+        slot = (keys >> np.uint64(64 - _SLOT_BITS + 3)).astype(np.int64)
+        fresh = np.flatnonzero(self.last[slot] != keys)
+        found, first = np.unique(keys[fresh], return_index=True)
+        self.last[slot[fresh[first]]] = found
+        return found, fresh[first]
+
+
+def _parter(longest: int, wanted):
+    """Wanted phrases with their language and the keys of their first and last 1, 2, ... words."""
+    names = ["key", "tongue", *[f"{end}{k}" for k in range(1, longest) for end in ("first", "last")]]
+
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, once = np.frombuffer(wanted.value, bool), _Once()
         for b in batches:
-            langs = b.column(0).to_pylist()
-            for i, data, words, one, place in _pieces(langs, b.column(1)):
-                keys, word_at = phrase_keys(one, longest), np.zeros(len(one), np.int64)
-                word_at[place] = np.arange(len(place))
+            for words, tongue in _streams(b.column(0), b.column(1)):
+                keys = phrase_keys(words, longest)
                 for size in range(2, longest + 1):
                     key = keys[size - 1]
                     live = np.flatnonzero((key != 0) & known[_slot(key)])
-                    new, first = np.unique(key[live], return_index=True)
-                    fresh = ~np.isin(new, seen)
-                    new, at = new[fresh], live[first[fresh]]
-                    if not len(new):
-                        continue
-                    seen = np.concatenate((seen, new))
-                    begin = word_at[at]
+                    new, at = once.new(key[live])
+                    at = live[at]
+                    none = np.zeros(len(at), np.uint64)
+                    parts = [p for k in range(1, longest) for p in ((keys[k - 1][at], keys[k - 1][at + size - k]) if k < size else (none, none))]
+                    yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (new, tongue[at], *parts)], names)
+    return part, names
+
+
+def _speller(longest: int, wanted):
+    """The words of wanted phrases."""
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, once = np.frombuffer(wanted.value, bool), _Once()
+        for b in batches:
+            for _, data, words, one, place in _pieces(b.column(0).to_pylist(), b.column(1)):
+                word_at = np.zeros(len(one), np.int64)
+                word_at[place] = np.arange(len(place))
+                for size, key in enumerate(phrase_keys(one, longest)[1:], 2):
+                    live = np.flatnonzero((key != 0) & known[_slot(key)])
+                    new, at = once.new(key[live])
+                    begin = word_at[live[at]]
                     spans = [data[a:z].tobytes().lower().decode().replace("\t", " ").split(" ") for a, z in
                              zip(words.start[begin].tolist(), words.end[begin + size - 1].tolist(), strict=True)]
-                    lang = [langs[i + t] for t in (np.searchsorted(words.first, begin, "right") - 1).tolist()]
-                    parts = []
-                    for k in range(1, longest):
-                        for part in (keys[k - 1][at], keys[size - k - 1][at + k]) if k < size else (None, None):
-                            parts.append(pa.nulls(len(at), pa.int64()) if part is None else pa.array(part.view(np.int64)))
-                    yield pa.RecordBatch.from_arrays([pa.array(new.view(np.int64)), pa.array(lang, pa.string()), pa.array([" ".join(filter(None, span)) for span in spans]),
-                                                      pa.array([size] * len(at), pa.int32()), *parts], names)
-    return spell, ", ".join(["key long", "lang string", "phrase string", "size int", *[f"{n} long" for n in names[4:]]])
+                    yield pa.RecordBatch.from_arrays([pa.array(new.view(np.int64)), pa.array([" ".join(filter(None, span)) for span in spans], pa.string())], ["key", "phrase"])
+    return spell
 
 
 def _frequent(words: DataFrame, least: int, longest: int, shards: int) -> DataFrame:
@@ -171,7 +196,7 @@ def _frequent(words: DataFrame, least: int, longest: int, shards: int) -> DataFr
     counts, turn, last = None, 0, 0
     while turn < last + shards:
         shared = sc.broadcast(begins.tobytes())
-        found = (words.where(F.col("shard") == turn % shards).select("words")
+        found = (words.where(F.col("shard") == turn % shards).select("words", "n")
                  .mapInArrow(_counter(turn, shards, longest, shared), "key long, begin int, n long"))
         both = found if counts is None else found.union(counts)
         total = both.groupBy("key", "begin").agg(F.sum("n").alias("n"))
@@ -183,10 +208,26 @@ def _frequent(words: DataFrame, least: int, longest: int, shards: int) -> DataFr
         if new.any():
             begins[new], last = turn, turn
         shared.unpersist()
-    return counts.select("key", "n")
+    return counts.select("key", F.col("n").alias("a"))
+
 
+def _with_parts(frequent: DataFrame, words: DataFrame, longest: int, shards: int) -> DataFrame:
+    """``frequent`` phrases of two and more words with the keys of their parts.
 
-def collocations(docs: DataFrame, least: int = 30, longest: int = 4, most: int = 2000, shards: int = 4) -> DataFrame:
+    Nearly all are in the first shard; the next ones are searched for the rest.
+    """
+    missing, found = frequent.where(F.col("key").bitwiseAND(7) > 0), None
+    for shard in range(shards):
+        part, names = _parter(longest, words.sparkSession.sparkContext.broadcast(_slots_of(missing).tobytes()))
+        rows = (words.where(F.col("shard") == shard).select("words", F.xxhash64("lang").alias("tongue")).mapInArrow(part, ", ".join(f"{n} long" for n in names))
+                .groupBy("key").agg(*[F.any_value(n).alias(n) for n in names[1:]]))
+        here = staged(missing.join(rows, "key"), "phrases")
+        found = here if found is None else found.union(here)
+        missing = missing.join(here.select("key"), "key", "left_anti")
+    return found
+
+
+def collocations(docs: DataFrame, least: int = 30, longest: int = 4, most: int = 2000, shards: int = 2) -> DataFrame:
     """The phrases of each language whose words go together most.
 
     ``docs`` needs ``text`` and ``lang``; other columns are ignored, a null text is
@@ -204,22 +245,23 @@ def collocations(docs: DataFrame, least: int = 30, longest: int = 4, most: int =
     words = staged(texts.mapInArrow(_reader(shards), "shard int, lang string, n long, words binary"), "phrase_words")
     frequent = _frequent(words, least, longest, shards)
 
-    slots = sc.broadcast(_slots_of(frequent.where(F.col("key").bitwiseAND(7) > 0)).tobytes())
-    spell, shape = _speller(longest, slots)
-    same = [F.any_value(c).alias(c) for c in (f.split()[0] for f in shape.split(", ")) if c != "key"]
-    phrases = staged(texts.mapInArrow(spell, shape).groupBy("key").agg(*same).join(frequent, "key"), "phrases").withColumnRenamed("n", "a")
-
-    cuts = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"first{k}").alias("first"), F.col(f"rest{k}").alias("rest")) for k in range(1, longest)]))
-    parts = phrases.select("key", "a", cuts.alias("cut")).where("cut.first is not null")
+    phrases = _with_parts(frequent, words, longest, shards)
+    size = F.col("key").bitwiseAND(7) + 1
+    last = F.array(*[F.col(f"last{k}") for k in range(1, longest)])
+    cuts = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"first{k}").alias("first"), F.get(last, (size - k - 1).cast("int")).alias("rest")) for k in range(1, longest)]))
     left, right = frequent.toDF("first", "l"), frequent.toDF("rest", "r")
-    scored = (parts.select("key", "a", "cut.*").join(left, "first").join(right, "rest")
+    scored = (phrases.select("key", "a", size.alias("size"), cuts.alias("cut")).where("cut.k < size").select("key", "a", "cut.*").join(left, "first").join(right, "rest")
               .withColumn("score", F.expr("cast(2000000 as decimal(38, 0)) * a div (l + r)"))
               .groupBy("key").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")))
     # A phrase in a much longer one also stands in one that is a word longer, and that is at least as frequent.
-    inside = F.explode(F.array(F.coalesce(*[F.col(f"first{k}") for k in range(longest - 1, 0, -1)]), F.col("rest1")))
-    longer = phrases.where("size > 2").select(inside.alias("key"), "a").groupBy("key").agg(F.max("a").alias("longer"))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    best = (phrases.select("key", "lang", "phrase", "a").join(longer, "key", "left").where("longer is null or cast(100 as decimal(38, 0)) * longer < cast(80 as decimal(38, 0)) * a")
-            .join(scored, "key").withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= most))
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    first = F.array(*[F.col(f"first{k}") for k in range(1, longest)])
+    inside = F.explode(F.array(*[F.get(end, (size - 2).cast("int")) for end in (first, last)]))
+    longer = phrases.where(size > 2).select(inside.alias("key"), "a").groupBy("key").agg(F.max("a").alias("longer"))
+    order = Window.partitionBy("tongue").orderBy(F.desc("cut.score"), F.desc("a"))
+    # Words are looked up only for phrases that may be among the first; ties beyond them are still in.
+    best = staged(phrases.select("key", "tongue", "a").join(longer, "key", "left").where("longer is null or cast(100 as decimal(38, 0)) * longer < cast(80 as decimal(38, 0)) * a")
+                  .join(scored, "key").withColumn("rank", F.rank().over(order)).where(F.col("rank") <= most).drop("rank", "longer"), "phrases_ranked")
+    spelt = texts.mapInArrow(_speller(longest, sc.broadcast(_slots_of(best).tobytes())), "key long, phrase string").groupBy("key").agg(F.min("phrase").alias("phrase"))
+    totals = words.groupBy("lang").agg(F.sum("n").alias("n")).withColumn("tongue", F.xxhash64("lang"))
+    return (best.join(spelt, "key").withColumn("rank", F.row_number().over(order.orderBy(F.desc("cut.score"), F.desc("a"), "phrase")).cast("long"))
+            .where(F.col("rank") <= most).join(totals, "tongue").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
