@@ -18,8 +18,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-RUN = 32
+RUN = 16
 _PAD, _BEGIN = 0, 1
+# Scores are held within these limits, so that no exponential overflows.
+_STEEPEST = np.float32(40)
 _DISTANCE = RUN + np.arange(RUN)[:, None] - np.arange(2 * RUN)
 _AHEAD = _DISTANCE < 0
 
@@ -75,7 +77,7 @@ class Model:
     p: dict[str, np.ndarray]
 
     @staticmethod
-    def new(n_inputs: int, n_groups: int, width: int = 32, seed: int = 0) -> Model:
+    def new(n_inputs: int, n_groups: int, width: int = 16, seed: int = 0) -> Model:
         """Random parameters for ``n_groups`` groups of as many output classes each."""
         r = np.random.default_rng(seed)
         shapes = {"embed": (n_inputs, width), "query": (width, width), "key": (width, width), "value": (width, width), "out": (width, width),
@@ -95,12 +97,12 @@ class Model:
             at += v.nbytes
         return Model(out)
 
-    def _attend(self, q: np.ndarray, k: np.ndarray, x: np.ndarray) -> np.ndarray:
-        """Weights of the tokens of two runs for each token of the second; ``x`` are their input classes."""
+    def _attend(self, q: np.ndarray, k: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Weights of the tokens of two runs for each token of the second; of runs that are ``first`` in their text, only that one counts."""
         a = q @ k.transpose(0, 2, 1)
+        np.clip(a, -_STEEPEST, _STEEPEST, out=a)
         a += np.where(_AHEAD, np.float32(-1e9), self.p["near"][np.maximum(_DISTANCE, 0)])
-        a += np.where(x == _PAD, np.float32(-1e9), np.float32(0))[:, None]
-        a -= a.max(2, keepdims=True)
+        a[first, :, :RUN] = -1e9
         np.exp(a, out=a)
         a /= a.sum(2, keepdims=True)
         return a
@@ -111,7 +113,7 @@ class Model:
         return ((g, slice(a, b)) for g, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)) if b > a)
 
     def _chances(self, h: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Log probability of each class, and the probabilities of all groups and of all places in its group.  ``y`` is in order."""
+        """Log probability of each class, and weights of all groups and of all places in its group.  ``y`` is in order."""
         p, n = self.p, len(self.p["group_bias"])
         group, member = y // n, y % n
         z, w = h @ p["group"] + p["group_bias"], np.empty((len(h), n), np.float32)
@@ -119,15 +121,13 @@ class Model:
             w[rows] = h[rows] @ p["member"][g] + p["member_bias"][g]
         log = np.zeros(len(h), np.float32)
         for some, chosen in ((z, group), (w, member)):
-            some -= some.max(1, keepdims=True)
+            np.clip(some, -_STEEPEST, _STEEPEST, out=some)
             log += some[np.arange(len(h)), chosen]
             np.exp(some, out=some)
-            whole = some.sum(1, keepdims=True)
-            log -= np.log(whole[:, 0])
-            some /= whole
+            log -= np.log(some.sum(1))
         return log, z, w
 
-    def log10(self, x: np.ndarray, y: np.ndarray, previous: np.ndarray, batch: int = 64) -> np.ndarray:
+    def log10(self, x: np.ndarray, y: np.ndarray, previous: np.ndarray, batch: int = 128) -> np.ndarray:
         """log10 probability of each output class in runs made by :func:`rows_of`; 0 for padding."""
         p, scale = self.p, np.float32(self.p["query"].shape[0] ** -0.5)
         q, k, v = p["embed"] @ p["query"] * scale, p["embed"] @ p["key"], p["embed"] @ p["value"] @ p["out"]
@@ -135,7 +135,7 @@ class Model:
         for i in range(1, len(x), batch):
             own, target = x[i:i + batch], y[i:i + batch]
             both = np.concatenate((x[previous[i:i + batch]], own), 1)
-            h = p["embed"][own] + self._attend(q[own], k[both], both) @ v[both]
+            h = p["embed"][own] + self._attend(q[own], k[both], previous[i:i + batch] == 0) @ v[both]
             flat = target.ravel()
             order = np.argsort(flat, kind="stable")[np.count_nonzero(flat < 0):]
             part = np.zeros(target.shape, np.float32)
@@ -150,7 +150,7 @@ class Model:
         e = p["embed"][both]
         own = e[:, RUN:]
         q, k, v = own @ p["query"] * d, e @ p["key"], e @ p["value"]
-        a = self._attend(q, k, both)
+        a = self._attend(q, k, before[:, 0] == _PAD)
         c = a @ v
         h = own + c @ p["out"]
         order = np.argsort(y.ravel(), kind="stable")[np.count_nonzero(y < 0):]
@@ -158,6 +158,7 @@ class Model:
         log, z, w = self._chances(seen, chosen)
         g = {"member": np.zeros_like(p["member"]), "member_bias": np.zeros_like(p["member_bias"])}
         for some, at in ((z, chosen // n), (w, chosen % n)):
+            some /= some.sum(1, keepdims=True)
             some[np.arange(len(some)), at] -= 1
             some /= len(some)
         back = z @ p["group"].T
@@ -185,7 +186,7 @@ class Model:
         g["embed"][_PAD] = 0
         return -float(log.mean()), g
 
-    def train(self, x: np.ndarray, y: np.ndarray, previous: np.ndarray, rate: float, batch: int = 64, seed: int = 0) -> float:
+    def train(self, x: np.ndarray, y: np.ndarray, previous: np.ndarray, rate: float, batch: int = 128, seed: int = 0) -> float:
         """One pass of Adam over all runs in random order; returns the mean loss."""
         m, s = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
         order, losses = np.random.default_rng(seed).permutation(np.arange(1, len(x))), []

@@ -13,15 +13,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mietwerk.llm.attention import Classes, Model, rows_of
-from mietwerk.llm.staging import staged, whole_rows, with_doc
+from mietwerk.llm.staging import staged, with_doc
 from mietwerk.llm.tokens import word_tokenizer
 from mietwerk.llm.words import split_words, text_slices
 
-_INPUTS, _GROUPS = 2048, 32
+_INPUTS, _GROUPS = 2048, 24
 _GROUP_BYTES = 1 << 20
 _MOST_KNOWN = 1 << 19
 _MERGED = 32
@@ -38,31 +38,44 @@ def _groups(texts: pa.Array) -> Iterator[tuple[int, int]]:
         i = j
 
 
-def _token_ids(texts: pa.Array, tokenizer: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of texts that each end with ``end_id``, one after the other, and how many each has."""
-    ids, n = word_tokenizer(tokenizer).encode(texts)
-    return np.insert(ids, np.cumsum(n), end_id).astype(np.int64), n + 1
+def _reader(tokenizer: str, end_id: int):
+    """Token ids of each text; counts of the words (by hash) and tokens of training texts, and of these texts as word ``null``."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, texts, shape = np.zeros(1 << 16, np.int64), 0, None
 
+        def rows(**columns: pa.Array) -> pa.RecordBatch:
+            n = len(next(iter(columns.values())))
+            return pa.RecordBatch.from_arrays([columns[f.name] if f.name in columns else pa.nulls(n, f.type) for f in shape], schema=shape)
 
-def _counter(tokenizer: str, end_id: int):
-    """Counts of words (by hash), of token ids, and of texts as word count ``null``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, texts = np.zeros(1 << 16, np.int64), 0
-
-        def rows(word: bool, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([word] * len(keys), pa.bool_()), pa.array(keys.astype(np.int64)), pa.array(n)], ["word", "key", "n"])
+        def counts(word: bool, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            return rows(word=pa.array([word] * len(keys), pa.bool_()), key=pa.array(keys.astype(np.int64)), n=pa.array(n))
 
         for b in batches:
-            texts += b.num_rows
-            for i, j in _groups(b.column(0)):
-                some = b.column(0)[i:j]
-                hashes = [split_words(data, at, lower=True).hashes for _, data, at in text_slices(some)]
-                yield rows(True, *np.unique(np.concatenate(hashes), return_counts=True))
-                tokens += np.bincount(_token_ids(some, tokenizer, end_id)[0], minlength=len(tokens))
-        met = np.flatnonzero(tokens)
-        yield rows(False, met, tokens[met])
-        yield pa.RecordBatch.from_arrays([pa.array([True]), pa.array([None], pa.int64()), pa.array([texts])], ["word", "key", "n"])
-    return count
+            shape = pa.schema([("doc", b.column(0).type), ("row", pa.int64()), ("learn", pa.bool_()), ("ids", pa.binary()), ("word", pa.bool_()), ("key", pa.int64()), ("n", pa.int64())])
+            text, learn = b.column(0).field("text"), b.column(2).to_numpy(zero_copy_only=False)
+            texts += int(learn.sum())
+            for i, j in _groups(text):
+                ids, size = word_tokenizer(tokenizer).encode(text[i:j])
+                ids, size = np.insert(ids, np.cumsum(size), end_id).astype("<u2"), size + 1
+                at = np.concatenate(([0], 2 * np.cumsum(size))).astype(np.int32)
+                yield rows(doc=b.column(0)[i:j], row=b.column(1)[i:j], learn=b.column(2)[i:j],
+                           ids=pa.Array.from_buffers(pa.binary(), j - i, [None, pa.py_buffer(at), pa.py_buffer(ids)]))
+                tokens += np.bincount(ids[np.repeat(learn[i:j], size)], minlength=len(tokens))
+                met = text[i:j].filter(b.column(2)[i:j])
+                hashes = [split_words(data, ends, lower=True).hashes for _, data, ends in text_slices(met)]
+                if hashes:
+                    yield counts(True, *np.unique(np.concatenate(hashes), return_counts=True))
+        if shape is not None:
+            met = np.flatnonzero(tokens)
+            yield counts(False, met, tokens[met])
+            yield rows(word=pa.array([True]), n=pa.array([texts]))
+    return read
+
+
+def _joined(ids: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of texts, one after the other, and how many each has."""
+    size = pc.binary_length(ids).to_numpy() // 2
+    return np.frombuffer(b"".join(ids.to_pylist()), "<u2").astype(np.int64), size.astype(np.int64)
 
 
 def _average(rows: pa.Table) -> pa.Table:
@@ -75,8 +88,8 @@ def _average(rows: pa.Table) -> pa.Table:
 _LEARNT = "learner long, tokens long, model binary"
 
 
-def train(texts: DataFrame, tokenizer: str, end_id: int, counts: np.ndarray, share: float = 0.01, least: int = 1_000_000, each: int = 500_000) -> tuple[Model, Classes]:
-    """A model trained on ``share`` of the tokens of ``texts``, but on ``least`` tokens where there are as many.
+def train(texts: DataFrame, counts: np.ndarray, share: float = 0.01, least: int = 1_000_000, each: int = 500_000) -> tuple[Model, Classes]:
+    """A model trained on ``share`` of the tokens of ``texts`` (``ids``), but on ``least`` tokens where there are as many.
 
     ``counts`` are the token counts of all texts.  Each learner gets about ``each`` tokens.
     """
@@ -86,12 +99,12 @@ def train(texts: DataFrame, tokenizer: str, end_id: int, counts: np.ndarray, sha
         return model, classes
     wanted = min(total, max(least, int(share * total)))
     learners = -(-wanted // each)
-    sample = staged(texts.where(F.rand(1) <= wanted / total).select("text", F.floor(F.rand(2) * learners).alias("learner")), "language_model_sample")
+    sample = staged(texts.where(F.rand(1) <= wanted / total).select("ids", F.floor(F.rand(2) * learners).alias("learner")), "language_model_sample")
 
     def learner(start: bytes, turn: int, rate: float):
         def learn(rows: pa.Table) -> pa.Table:
             own = model.unpack(start)
-            ids, n = _token_ids(rows.column("text").combine_chunks(), tokenizer, end_id)
+            ids, n = _joined(rows.column("ids"))
             own.train(*rows_of(ids, n, classes)[:3], rate=rate, seed=turn)
             return pa.table({"learner": rows.column("learner")[:1], "tokens": pa.array([len(ids)]), "model": pa.array([own.pack()], pa.binary())})
         return learn
@@ -107,13 +120,13 @@ def train(texts: DataFrame, tokenizer: str, end_id: int, counts: np.ndarray, sha
     return model, classes
 
 
-def _scorer(tokenizer: str, end_id: int, shared):
+def _scorer(shared):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, classes, known, logs = shared.value
         for b in batches:
             for i, j in _groups(b.column(0).field("text")):
                 texts = b.column(0).field("text")[i:j]
-                ids, n = _token_ids(texts, tokenizer, end_id)
+                ids, n = _joined(b.column(2)[i:j])
                 x, y, previous, place = rows_of(ids, n, classes)
                 own = model.log10(x, y, previous).ravel()[place] + classes.share[ids]
                 words, found, base, rest, at = [], [], [], [], [0]
@@ -124,7 +137,7 @@ def _scorer(tokenizer: str, end_id: int, shared):
                     met = known[near] == w.hashes
                     words.append(np.diff(w.first))
                     found.append(np.bincount(of[met], minlength=size))
-                    base.append(np.bincount(of[met], logs[near[met]], size))
+                    base.append(np.bincount(of[met], logs[near[met]], size).astype(float))
                     rest.append(w.hashes[~met])
                     at.extend((at[-1] + np.cumsum(np.bincount(of[~met], minlength=size))).tolist())
                 yield pa.RecordBatch.from_arrays(
@@ -134,25 +147,26 @@ def _scorer(tokenizer: str, end_id: int, shared):
     return score
 
 
-def score_texts(docs: DataFrame, training: DataFrame, tokenizer: str, end_id: int = 2) -> DataFrame:
-    """log10 probabilities of every whole text of ``docs``, learnt from the texts of ``training``.
+def score_texts(docs: DataFrame, learn: Column, tokenizer: str, end_id: int = 2) -> DataFrame:
+    """log10 probabilities of every whole text of ``docs``, learnt from the rows for which ``learn`` is true.
 
-    Both need ``text``; a null text is empty.  ``tokenizer`` is the path of a
+    ``docs`` needs ``text``; a null text is empty.  ``tokenizer`` is the path of a
     word-level tokenizer file; ``end_id`` closes each text.  Returns ``doc`` (the input
-    row), ``n_tokens`` (words and one end), ``n_known`` (those that ``training`` has),
+    row), ``n_tokens`` (words and one end), ``n_known`` (those that training texts have),
     ``train_tokens``, ``base_score`` (by word counts with one added to each, A-Z
-    lower-cased) and ``score`` (by the attention model).  Equal texts have equal scores.  An
-    empty ``training`` gives a ``base_score`` of 0 and the scores of an untrained model.
+    lower-cased) and ``score`` (by the attention model).  Equal texts have equal scores.  Without
+    training texts ``base_score`` is 0 and ``score`` that of an untrained model.
 
     Counts of the half million most frequent words at most are broadcast; those of rarer words are joined.
     """
     spark = docs.sparkSession
-    texts = training.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    counts = staged(texts.mapInArrow(_counter(tokenizer, end_id), "word boolean, key long, n long").groupBy("word", "key").agg(F.sum("n").alias("n")), "language_model_counts")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), F.monotonically_increasing_id().alias("row"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    read = staged(rows.mapInArrow(_reader(tokenizer, end_id), with_doc(docs, "row long, learn boolean, ids binary, word boolean, key long, n long")), "language_model_tokens")
+    counts = staged(read.where("word is not null").groupBy("word", "key").agg(F.sum("n").alias("n")), "language_model_counts")
     tokens = np.zeros(1 << 16)
     for key, n in counts.where("not word").select("key", "n").collect():  # no more than there are token ids
         tokens[key] = n
-    model, classes = train(texts, tokenizer, end_id, tokens)
+    model, classes = train(read.where("learn"), tokens)
 
     words = counts.where("word and key is not null").select("key", "n")
     ends = counts.where("word and key is null").agg(F.sum("n")).first()[0] or 0
@@ -170,8 +184,7 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer: str, end_id: in
     logs = np.log10(frequent.column("n").to_numpy()[order] + 1.0)
     shared = spark.sparkContext.broadcast((model, classes, np.append(known[order], np.uint64(2**64 - 1)), np.append(logs, 0.0)))
 
-    rows = whole_rows(docs).withColumn("row", F.monotonically_increasing_id())
-    scored = staged(rows.mapInArrow(_scorer(tokenizer, end_id, shared), with_doc(docs, "row long, n_tokens long, found long, base double, score double, rest array<long>")), "language_model_scores")
+    scored = staged(read.where("row is not null").select("doc", "row", "ids").mapInArrow(_scorer(shared), with_doc(docs, "row long, n_tokens long, found long, base double, score double, rest array<long>")), "language_model_scores")
     rare = (scored.select("row", F.explode("rest").alias("key")).join(words.where(F.col("n") < least), "key")
             .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("logs")))
     base = (F.col("base") + F.coalesce("logs", F.lit(0.0)) + (np.log10(ends + 1.0) if ends else 0.0)

@@ -125,5 +125,5 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """log10 probabilities of every document, learnt from six sevenths of them."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     held_out = F.coalesce(fold(7) == 2, F.lit(False))
-    rows = score_texts(docs.select("doc_id", "text", held_out.alias("held_out")), docs.where(~held_out), word_tokenizer_file())
+    rows = score_texts(docs.select("doc_id", "text", held_out.alias("held_out")), ~held_out, word_tokenizer_file())
     return rows.select("doc.doc_id", "doc.held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

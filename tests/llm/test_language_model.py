@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from mietwerk.llm.attention import RUN, Classes, Model, rows_of
 from mietwerk.llm.language_model import score_texts
@@ -72,7 +73,6 @@ def test_scores_of_texts(spark, monkeypatch):
     rows = [(-1, None), (-2, ""), (-3, " \t"), (-4, "Unseen ÄÖ words"), (-5, "warm " * 9000), (-5, "warm " * 9000)]
     rows += [(i, " ".join(words[(i + k * k) % len(words)].title() for k in range(r.randint(1, 80)))) for i in range(300)]
     docs = spark.createDataFrame([(*x, 1.0, 2) for x in rows], "doc_id long, text string, score double, n_tokens int").repartition(4)
-    training = docs.where("doc_id % 3 <> 0 and doc_id <> -4")
     count, split = Counter(), {}
     for i, text in rows:
         split[i] = [*re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()), None]
@@ -80,7 +80,7 @@ def test_scores_of_texts(spark, monkeypatch):
             count.update(split[i])
     total, distinct = sum(count.values()), len(count)
     monkeypatch.setattr("mietwerk.llm.language_model._MOST_KNOWN", 10)  # so that some counts are joined
-    got = score_texts(docs, training, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).collect()
+    got = score_texts(docs, F.expr("doc_id % 3 <> 0 and doc_id <> -4"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).collect()
     assert len(got) == len(rows)
     for x in got:
         w = split[x.doc["doc_id"]]
@@ -94,6 +94,6 @@ def test_scores_of_texts(spark, monkeypatch):
 def test_empty_tables(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     none, one = spark.createDataFrame([], "text string"), spark.createDataFrame([("a b",)], "text string")
-    assert score_texts(none, none, file).count() == 0
-    row = score_texts(one, none, file).first()
+    assert score_texts(none, F.lit(True), file).count() == 0
+    row = score_texts(one, F.lit(None).cast("boolean"), file).first()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0.0) and row.score < 0
