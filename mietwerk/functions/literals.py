@@ -105,6 +105,17 @@ def to_double(c: ColumnOrName) -> Column:
         _boolean_number(s, F.lit(1.0), F.lit(0.0)))
 
 
+def german_number(c: ColumnOrName) -> Column:
+    """A number as German pages write it, with or without a euro sign at the end; else null.
+
+    ``'1.200 €'`` gives 1200.0 and ``'65,5'`` gives 65.5.  Dots must group digits in
+    threes, so ``'1.20'`` gives null, and so do signs, units and empty decimals.
+    """
+    s = strip_ws(F.regexp_replace(strip_ws(c), "€$", ""))
+    plain = F.translate(s, ",.", ".")
+    return F.when(s.rlike(r"^([0-9]+|[0-9]{1,3}(\.[0-9]{3})+)(,[0-9]+)?\z"), to_double(plain))
+
+
 def strict_offer_id(c: ColumnOrName) -> Column:
     """Offer id as a 64-bit integer: an ASCII integer literal or null (a bad id)."""
     if isinstance(c, str):

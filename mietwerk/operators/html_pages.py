@@ -404,10 +404,10 @@ def extract_detail_page(doc: ht.Node, row: dict) -> dict:
     return out
 
 
-def detail_page_pass(detail_pages: DataFrame) -> DataFrame:
+def detail_page_pass(detail_pages: DataFrame, keys: Sequence[str] = ("capture_id", "url")) -> DataFrame:
     """One row per detail page (non-empty HTML) with every raw value."""
     pages = detail_pages.where(F.col("html").isNotNull() & (F.length("html") > 0))
-    return html_pass(pages, extract_detail_page, DETAIL_PAGE_SCHEMA)
+    return html_pass(pages, extract_detail_page, DETAIL_PAGE_SCHEMA, keys)
 
 
 def html_meta(parsed: DataFrame) -> DataFrame:
@@ -430,7 +430,7 @@ def hard_facts_columns() -> dict:
 
 
 def html_hard_facts(parsed: DataFrame) -> DataFrame:
-    return parsed.select("capture_id", *[c.alias(n) for n, c in hard_facts_columns().items()])
+    return parsed.select("capture_id", *keep, *[c.alias(n) for n, c in hard_facts_columns().items()])
 
 
 def price_columns() -> dict:
@@ -446,7 +446,7 @@ def price_columns() -> dict:
 
 
 def html_price_table(parsed: DataFrame) -> DataFrame:
-    return parsed.select("capture_id", *[c.alias(n) for n, c in price_columns().items()])
+    return parsed.select("capture_id", *keep, *[c.alias(n) for n, c in price_columns().items()])
 
 
 def labelled_columns() -> dict:
@@ -461,7 +461,7 @@ def labelled_columns() -> dict:
 
 
 def html_labelled_values(parsed: DataFrame) -> DataFrame:
-    return parsed.select("capture_id", *[c.alias(n) for n, c in labelled_columns().items()])
+    return parsed.select("capture_id", *keep, *[c.alias(n) for n, c in labelled_columns().items()])
 
 
 def html_text_blocks(parsed: DataFrame) -> DataFrame:
@@ -484,7 +484,7 @@ def first_tokens(parsed: DataFrame) -> DataFrame:
             .where(F.col("raw").isNotNull()))
 
 
-def project_html_offer(parsed: DataFrame) -> DataFrame:
+def project_html_offer(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The 21-string listing row plus ``missing`` for pages lacking mandatory values."""
     hard = hard_facts_columns()
     price = price_columns()
@@ -502,7 +502,7 @@ def project_html_offer(parsed: DataFrame) -> DataFrame:
         "online_id": lab["online_id"],
     }
     missing = hard["missing"] | lab["missing"] | F.coalesce(price["label_without_value"], F.lit(False))
-    return parsed.select("capture_id", *[c.alias(n) for n, c in cols.items()], missing.alias("missing"))
+    return parsed.select("capture_id", *keep, *[c.alias(n) for n, c in cols.items()], missing.alias("missing"))
 
 
 # ------------------------------------------------------------------- tables

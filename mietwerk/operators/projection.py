@@ -8,6 +8,8 @@ accepted rows and the rejects come from one pass over the bodies.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,11 +51,11 @@ def any_bad(codes: dict[str, tuple[Column, Column]]) -> Column:
     return bad
 
 
-def flat_projection(details: DataFrame) -> DataFrame:
+def flat_projection(details: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Flat detail captures as raw stored columns plus reject flags.
 
     Input columns ``site, url, capture_id, body``.  Output keeps ``capture_id``
-    and adds ``malformed``, ``bad_code`` and ``bad_ratio``.
+    and the columns ``keep``, and adds ``malformed``, ``bad_code`` and ``bad_ratio``.
     """
     d = decode_json(details, schemas.FLAT_DETAIL_SCHEMA)
     doc = F.col("doc")
@@ -96,7 +98,7 @@ def flat_projection(details: DataFrame) -> DataFrame:
         "available_from_date": doc["available_from_date"],
     }
     return d.select(
-        "capture_id", "malformed",
+        "capture_id", *keep, "malformed",
         F.lit(False).alias("missing_field"),
         F.coalesce(any_bad(codes), F.lit(False)).alias("bad_code"),
         F.lit(False).alias("missing_line"),
@@ -133,10 +135,10 @@ SECTIONED_FLAG_COLUMNS = {
 }
 
 
-def sectioned_projection(details: DataFrame) -> DataFrame:
+def sectioned_projection(details: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Sectioned detail captures as raw stored columns plus reject flags.
 
-    Output keeps ``capture_id`` and adds ``malformed``, ``missing_field``
+    Output keeps ``capture_id`` and ``keep`` and adds ``malformed``, ``missing_field``
     (sections or parameters null), ``missing_line`` and ``bad_ratio``.
     """
     d = decode_json(details, schemas.SECTIONED_DETAIL_SCHEMA)
@@ -184,7 +186,7 @@ def sectioned_projection(details: DataFrame) -> DataFrame:
     cols["available_from_date"] = sec.section_availability(s)
     assert list(cols) == schemas.RENTAL_COLUMNS
     return d.select(
-        "capture_id", "malformed",
+        "capture_id", *keep, "malformed",
         (s.isNull() | p.isNull()).alias("missing_field"),
         F.lit(False).alias("bad_code"),
         missing_line.alias("missing_line"),

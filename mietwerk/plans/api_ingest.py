@@ -121,9 +121,9 @@ def ingest_outcomes(run: ApiRun, group_by: tuple[str, ...] = ()) -> DataFrame:
     """How every listed offer ended, counted per ``(site, outcome)``.
 
     An offer key is the site plus its detail URL, or plus the raw id when no
-    URL can be built.  Entry-level outcomes (null title, swap, bad id, stored)
-    are ranked per entry and the key keeps its best; keys that reach the
-    fetch stage are pending, rejected with a reason or accepted.
+    URL can be built.  A key with one entry that may be fetched is pending,
+    rejected with a reason or accepted, whatever its other entries hold.  Any
+    other key has the first of :data:`ENTRY_OUTCOMES` that one of its entries has.
     """
     e = run.entries().join(run.known().withColumn("stored", F.lit(True)), ["site", "offer_id"], "left")
     flat = F.col("site") == schemas.FLAT_SITE
@@ -132,11 +132,11 @@ def ingest_outcomes(run: ApiRun, group_by: tuple[str, ...] = ()) -> DataFrame:
     for t in listings.SWAP_TERMS:
         swap_hit = swap_hit | title_low.contains(t)
     rank = (
-        F.when(flat & F.col("title").isNull(), F.lit(0))
-        .when(flat & swap_hit, F.lit(1))
-        .when(F.col("offer_id").isNull(), F.lit(2))
-        .when(F.col("stored").isNotNull(), F.lit(3))
-        .otherwise(F.lit(4))
+        F.when(flat & F.col("title").isNull(), F.lit(1))
+        .when(flat & swap_hit, F.lit(2))
+        .when(F.col("offer_id").isNull(), F.lit(3))
+        .when(F.col("stored").isNotNull(), F.lit(4))
+        .otherwise(F.lit(0))
     )
     raw_key = F.when(F.col("url").isNull(), F.col("raw_id"))
     extra = [c for c in group_by if c in e.columns]
@@ -147,7 +147,7 @@ def ingest_outcomes(run: ApiRun, group_by: tuple[str, ...] = ()) -> DataFrame:
     fetched = split_rejects(run).select("site", "url", F.coalesce("reason", F.lit("accepted")).alias("fetch_outcome"))
     labels = F.array(*[F.lit(o) for o in ENTRY_OUTCOMES])
     outcome = (
-        F.when(F.col("rank") < 4, F.get(labels, F.col("rank")))
+        F.when(F.col("rank") > 0, F.get(labels, F.col("rank") - 1))
         .when(F.col("fetch_outcome").isNull(), F.lit("pending"))
         .otherwise(F.col("fetch_outcome"))
     )

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from mietwerk import schemas
 from mietwerk.functions import literals as lit
 from mietwerk.operators import cleaning, html_pages as hp, listings, projection, sections as sec
-from mietwerk.plans import api_ingest, history, html_ingest, stored
+from mietwerk.plans import api_ingest, history, html_ingest, market, refresh, stored
 from mietwerk.plans.api_ingest import ApiRun
 from mietwerk.plans.html_ingest import HtmlRun
 from mietwerk.session import fresh_dir
@@ -555,6 +555,26 @@ def approx_distinct_offers(spark: SparkSession, root: str) -> DataFrame:
     return stored.approx_distinct_offers(tables.api_captures(spark, root))
 
 
+def refresh_stored_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Stored offers with the values of their newest valid capture, written as a new stored table."""
+    rows = refresh.refresh_stored_offers(tables.rentals(spark, root), tables.api_captures(spark, root), tables.gazetteer(spark, root))
+    return refresh.write_refreshed(rows, os.path.join(fresh_dir(spark, "refresh_stored_offers"), "rentals"))
+
+
+# ------------------------------------------------------------------ market
+
+def all_portal_offers(spark: SparkSession, root: str) -> DataFrame:
+    return market.all_portal_offers(tables.api_captures(spark, root), tables.page_captures(spark, root), tables.gazetteer(spark, root))
+
+
+def same_flat_offers(spark: SparkSession, root: str) -> DataFrame:
+    return market.same_flat_offers(all_portal_offers(spark, root))
+
+
+def monthly_rent_index(spark: SparkSession, root: str) -> DataFrame:
+    return market.monthly_rent_index(all_portal_offers(spark, root))
+
+
 # -------------------------------------------------------------- streaming
 
 def _stream_state(spark: SparkSession, root: str, name: str, outputs):

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from mietwerk import schemas
 from mietwerk.functions.literals import utc_day
-
-# Ranking splits each site's id range into at most this many blocks.
-RANK_BLOCKS = 4096
+from mietwerk.operators.groups import staged
 
 
 def known_counts(rentals: DataFrame) -> DataFrame:
@@ -22,38 +20,23 @@ def known_counts(rentals: DataFrame) -> DataFrame:
 def sorted_known_ids(rentals: DataFrame, sites: Sequence[str] = schemas.API_SITES) -> DataFrame:
     """Each stored row of a site with its 1-based position in ascending id order.
 
-    Distributed ranking without a per-site single task: ids are counted per
-    value (map-side combine collapses repeated ids), each site's id range is
-    cut into at most :data:`RANK_BLOCKS` blocks whose row counts give block
-    offsets (a table of proven small size, broadcast), positions are ranked
-    inside each block, and repeated ids expand to consecutive positions.
+    Distinct ids are dealt to partitions by range, from a sample, so each gets
+    about as many whatever the ids are.  The row counts of the partitions before it
+    say where a partition's positions begin, and repeated ids expand to
+    consecutive positions.
     """
+    spark = rentals.sparkSession
     ids = rentals.where(F.col("site").isin(list(sites)) & F.col("offer_id").isNotNull())
     counts = ids.groupBy("site", "offer_id").agg(F.count(F.lit(1)).alias("c"))
-    span = counts.groupBy("site").agg(F.min("offer_id").alias("lo"), F.max("offer_id").alias("hi"))
-    width = F.greatest(F.lit(1).cast("bigint"),
-                       ((F.col("hi") - F.col("lo")) / F.lit(RANK_BLOCKS)).cast("bigint") + 1)
-    blocked = (
-        counts.join(F.broadcast(span), "site")
-        .withColumn("block", F.floor((F.col("offer_id") - F.col("lo")) / width).cast("bigint"))
-        .drop("lo", "hi")
-    )
-    block_sizes = blocked.groupBy("site", "block").agg(F.sum("c").alias("bc"))
-    offsets = block_sizes.withColumn(
-        "offset",
-        F.sum("bc").over(Window.partitionBy("site").orderBy("block")
-                         .rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("site", "block", F.coalesce("offset", F.lit(0)).alias("offset"))
-    within = Window.partitionBy("site", "block").orderBy("offer_id").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (
-        blocked.join(F.broadcast(offsets), ["site", "block"])
-        .withColumn("start", F.col("offset") + F.coalesce(F.sum("c").over(within), F.lit(0)) + 1)
-    )
-    return ranked.select(
-        "site",
-        F.explode(F.sequence(F.col("start"), F.col("start") + F.col("c") - 1)).alias("pos"),
-        "offer_id",
-    ).select("site", F.col("pos").cast("bigint").alias("pos"), "offer_id")
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = staged(counts.repartitionByRange(ranges, "site", "offer_id").withColumn("part", F.spark_partition_id()), "sorted_ids")
+    before = Window.partitionBy("site").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each site and partition.
+    offsets = (ranged.groupBy("site", "part").agg(F.sum("c").alias("held"))
+               .select("site", "part", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("offset")))
+    up_to = F.sum("c").over(Window.partitionBy("site", "part").orderBy("offer_id")) + F.col("offset")
+    return (ranged.join(offsets, ["site", "part"]).withColumn("last", up_to)
+            .select("site", F.explode(F.sequence(F.col("last") - F.col("c") + 1, F.col("last"))).alias("pos"), "offer_id"))
 
 
 def stored_duplicate_offers(rentals: DataFrame) -> DataFrame:

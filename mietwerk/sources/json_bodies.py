@@ -28,19 +28,21 @@ def parse_body(body: Column, schema: T.StructType) -> Column:
     return F.from_json(body, schema, _OPTIONS)
 
 
-def as_object(body: Column) -> Column:
-    """The members of a JSON object as text; null for any other body.
+def _ends_there(body: Column) -> Column:
+    """True unless something stands behind the first JSON value, where ``from_json`` stops to read."""
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.endswith(F.rtrim(body, F.lit(" \t\r\n")), F.lit("}")) & F.coalesce(alone, F.lit(False))
 
-    The parser stops after the first value, so text behind it is looked for here.
-    """
+
+def as_object(body: Column) -> Column:
+    """The members of a JSON object as text; null for any other body."""
     members = F.from_json(body, T.MapType(T.StringType(), T.StringType()), {"allowSingleQuotes": "false"})
-    return F.when(F.endswith(F.rtrim(body, F.lit(" \t\r\n")), F.lit("}")), members)
+    return F.when(_ends_there(body), members)
 
 
 def is_malformed(parsed: Column, body: Column) -> Column:
     """True when the body is not a JSON object (see module docstring)."""
-    trailing = ~F.endswith(F.rtrim(body, F.lit(" \t\r\n")), F.lit("}"))
-    return parsed.isNull() | trailing | (parsed[schemas.CORRUPT_COLUMN].isNotNull() & as_object(body).isNull())
+    return parsed.isNull() | ~_ends_there(body) | (parsed[schemas.CORRUPT_COLUMN].isNotNull() & as_object(body).isNull())
 
 
 def decode_json(df: DataFrame, schema: T.StructType, body: str = "body", out: str = "doc") -> DataFrame:

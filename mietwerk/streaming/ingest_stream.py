@@ -27,6 +27,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mietwerk import schemas
 from mietwerk.operators import listings
@@ -170,7 +171,8 @@ class CaptureStreamState:
         if not path_exists(self.spark, self.path("published")):
             return self.spark.createDataFrame([], schema)
         latest = self.spark.read.schema("bucket int, batch int").parquet(self.path("published")).groupBy("bucket").agg(F.max("batch").alias("batch"))
-        return self.spark.read.parquet(p).join(F.broadcast(latest), ["bucket", "batch"], "left_semi")
+        written = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType()), T.StructField("batch", T.IntegerType())])
+        return self.spark.read.schema(written).parquet(p).join(F.broadcast(latest), ["bucket", "batch"], "left_semi")
 
 
 def run_capture_stream(
@@ -194,7 +196,6 @@ def stored_rows(state: CaptureStreamState) -> DataFrame:
 
 
 def frontier_rows(state: CaptureStreamState) -> DataFrame:
-    from pyspark.sql import types as T
     schema = T.StructType([T.StructField("site", T.StringType()), T.StructField("url", T.StringType()),
                            T.StructField("offer_id", T.LongType()), T.StructField("parent_url", T.StringType()),
                            T.StructField("listings", T.LongType())])
@@ -202,7 +203,6 @@ def frontier_rows(state: CaptureStreamState) -> DataFrame:
 
 
 def outcome_counts(state: CaptureStreamState) -> DataFrame:
-    from pyspark.sql import types as T
     schema = T.StructType([T.StructField("site", T.StringType()), T.StructField("outcome", T.StringType()),
                            T.StructField("n", T.LongType())])
     out = state.result("outcomes", schema)

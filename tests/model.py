@@ -252,12 +252,12 @@ def section_text(sections, wanted):
 
 
 # Stored columns that are one parameter as it is, and those that are y or n.
-PARAMETERS = {"warmmiete": "totalRent", "kaltmiete": "baseRent", "nebenkosten": "serviceCharge", "heizungskosten": "heatingCosts",
-              "area": "livingSpace", "num_rooms": "noRooms", "postcode": "zipCode", "offer_id": "scoutId",
-              "energy_building_year": "yearConstructed", "energy_efficiency_class": "energyEfficiencyClass",
-              "energy_consumption": "thermalChar", "floor_level": "floor", "heating": "heatingType"}
-FLAGS = {"balcony": "balcony", "kitchen_availability": "hasKitchen", "cellar": "cellar", "pets_allowed": "petsAllowed",
-         "elevator": "lift", "garden": "garden", "handicap_accessible": "barrierFree"}
+PARAMETERS = {"warmmiete": "obj_totalRent", "kaltmiete": "obj_baseRent", "nebenkosten": "obj_serviceCharge", "heizungskosten": "obj_heatingCosts",
+              "area": "obj_livingSpace", "num_rooms": "obj_noRooms", "postcode": "obj_zipCode", "offer_id": "obj_scoutId",
+              "energy_building_year": "obj_yearConstructed", "energy_efficiency_class": "obj_energyEfficiencyClass",
+              "energy_consumption": "obj_thermalChar", "floor_level": "obj_floor", "heating": "obj_heatingType"}
+FLAGS = {"balcony": "obj_balcony", "kitchen_availability": "obj_hasKitchen", "cellar": "obj_cellar", "pets_allowed": "obj_petsAllowed",
+         "elevator": "obj_lift", "garden": "obj_garden", "handicap_accessible": "obj_barrierFree"}
 
 
 def sectioned_offer(doc, url):
@@ -267,11 +267,11 @@ def sectioned_offer(doc, url):
     line_missing, address = section_address(sections)
     if line_missing:
         return "missing_address_line", None
-    value = {k.removeprefix("obj_"): text(v) for k, v in params.items()}
-    per_sqm = ratio(value.get("baseRent"), value.get("livingSpace"))
+    value = {k: text(v) for k, v in params.items()}
+    per_sqm = ratio(value.get("obj_baseRent"), value.get("obj_livingSpace"))
     if per_sqm is None:
         return "bad_ratio", None
-    kind = value.get("immotype")
+    kind = value.get("obj_immotype")
     lat, lng = section_coordinates(sections)
     row = {column: value.get(name) for column, name in PARAMETERS.items()}
     row |= {column: {"y": 1, "n": 0}.get(value.get(name)) for column, name in FLAGS.items()}
@@ -314,6 +314,15 @@ def clean(row, place):
     return None, out
 
 
+def judged(capture, place):
+    """``(reason, stored row)`` of one detail capture."""
+    doc = load_object(capture["body"])
+    if doc is None:
+        return "malformed_body", None
+    reason, row = (flat_offer if capture["site"] == FLAT else sectioned_offer)(doc, capture["url"])
+    return (reason, None) if reason else clean(row, place)
+
+
 def ingest(captures, rentals, gazetteer):
     """``(outcome per (site, url) of the fetched frontier, accepted rows by (site, url))``."""
     known = {(r["site"], r["offer_id"]) for r in rentals}
@@ -326,13 +335,7 @@ def ingest(captures, rentals, gazetteer):
         c = firsts.get((site, url))
         if c is None:
             continue
-        doc = load_object(c["body"])
-        if doc is None:
-            reasons[(site, url)] = "malformed_body"
-            continue
-        reason, row = (flat_offer if site == FLAT else sectioned_offer)(doc, url)
-        if reason is None:
-            reason, row = clean(row, place)
+        reason, row = judged(c, place)
         reasons[(site, url)] = reason
         if reason is None:
             accepted[(site, url)] = row
