@@ -24,8 +24,8 @@ _PACKED = "range int, known boolean, places binary"
 _ANSWERS = "owner int, places binary"
 _FOUND = "row long, places binary"
 _DEALT = 1 << 18
-# Key ranges for each shuffle partition: tasks work through small ranges one by one, and each gets about as many.
-_RANGES = 4
+# A range is worked through in blocks of keys, so that a fraction of it is unpacked at a time.
+_BLOCKS = 4
 
 
 def places(key: np.ndarray, row: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -66,21 +66,29 @@ def _deal(found: np.ndarray, ranges: int, turn: int) -> Iterator[tuple[int, bool
             yield r, False, _pack(part)
 
 
-def _answerer(owners: int, keys: bool):
+def _answerer(ranges: int, keys: bool):
     def answer(rows: pa.Table) -> pa.Table:
         """Places in one range whose key came from elsewhere too, dealt out by document."""
         packed = list(zip(rows.column("known").to_pylist(), rows.column("places").to_pylist(), strict=True))
-        none = np.zeros(0, PLACE)
-        asked = np.concatenate([none, *(_unpack(p) for known, p in packed if not known)])
-        key = np.sort(asked["key"])
-        again = np.unique(key[1:][key[1:] == key[:-1]])
-        found = np.concatenate([asked[(asked["row"] >= 0) & np.isin(asked["key"], again)], *(_unpack(p) for known, p in packed if known)])
+        low = rows.column("range")[0].as_py()
+        cuts = ((low + np.arange(1, _BLOCKS) / _BLOCKS) * (2.0**64 / ranges)).astype(np.uint64)  # between the blocks
+        answers = [np.zeros(0, PLACE)]
+        for block in range(_BLOCKS):
+            parts = [answers[0]]
+            for p in (_unpack(p) for known, p in packed if not known):  # in the order of their keys
+                at = [0, *np.searchsorted(p["key"], cuts).tolist(), len(p)]
+                parts.append(p[at[block]:at[block + 1]].copy())
+            asked = np.concatenate(parts)
+            key = np.sort(asked["key"])
+            again = np.unique(key[1:][key[1:] == key[:-1]])
+            answers.append(asked[(asked["row"] >= 0) & np.isin(asked["key"], again)])
+        found = np.concatenate([*answers, *(_unpack(p) for known, p in packed if known)])
         if not keys:
             found["key"] = 0
-        owner = (mix(found["row"].astype(np.uint64)) % np.uint64(owners)).astype(np.int32)
+        owner = (mix(found["row"].astype(np.uint64)) % np.uint64(ranges)).astype(np.int32)
         order = np.lexsort((found["a"], found["row"], owner))
         found, owner = found[order], owner[order]
-        parts = [(r, _pack(p)) for r, p in enumerate(np.split(found, np.searchsorted(owner, np.arange(1, owners)))) if len(p)]
+        parts = [(r, _pack(p)) for r, p in enumerate(np.split(found, np.searchsorted(owner, np.arange(1, ranges)))) if len(p)]
         pa.default_memory_pool().release_unused()
         return pa.table({"owner": pa.array([r for r, _ in parts], pa.int32()), "places": pa.array([p for _, p in parts], pa.binary())})
     return answer
@@ -103,8 +111,7 @@ def recurring(source: DataFrame, find: Callable[[pa.RecordBatch], Iterator[np.nd
     ``find`` gives arrays of :data:`PLACE` for a batch, each key once for each
     place; ``places`` holds such an array.  The keys come back only if asked for.
     """
-    owners = shuffle_width(source.sparkSession)
-    ranges = _RANGES * owners
+    ranges = shuffle_width(source.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn, held, waiting = TaskContext.get().partitionId(), [], 0
@@ -123,5 +130,5 @@ def recurring(source: DataFrame, find: Callable[[pa.RecordBatch], Iterator[np.nd
         if waiting:
             yield deal()
 
-    answers = source.mapInArrow(run, _PACKED).groupBy("range").applyInArrow(_answerer(owners, keys), _ANSWERS)
+    answers = source.mapInArrow(run, _PACKED).groupBy("range").applyInArrow(_answerer(ranges, keys), _ANSWERS)
     return answers.groupBy("owner").applyInArrow(_by_row, _FOUND)
