@@ -28,7 +28,7 @@ from mietwerk.llm.words import Words, mix, split_words, text_slices
 
 _SLOT_BITS = 23
 _NEVER = 255
-_CHUNK = 1 << 20
+_CHUNK = 1 << 18
 # Signs and line ends that no phrase spans, and the white space between words.
 _BREAKS = b".,;:!?\n\v\f\r"
 _BETWEEN = b" \t"
