@@ -78,20 +78,30 @@ def phrase_keys(words: np.ndarray, longest: int) -> list[np.ndarray]:
     return keys
 
 
-def _slot(keys: np.ndarray) -> np.ndarray:
-    return (keys >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+def _slots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two slots for each key, from different bits of it; what is noted for a key stands in both."""
+    mask = np.uint64((1 << _SLOT_BITS) - 1)
+    return (keys >> np.uint64(64 - _SLOT_BITS)).astype(np.int64), (keys >> np.uint64(3) & mask).astype(np.int64) + (1 << _SLOT_BITS)
 
 
 def _slots_of(rows: DataFrame) -> np.ndarray:
-    """Marks the slots that the keys of ``rows`` fall into.  Spark puts the bits together; a megabyte reaches the driver."""
-    slot = F.shiftrightunsigned("key", 64 - _SLOT_BITS) + 1
-    parts = rows.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
-    hit = np.zeros(1 << _SLOT_BITS, bool)
+    """Marks the slots that the keys of ``rows`` fall into.  Spark puts the bits together; two megabytes reach the driver."""
+    first = F.shiftrightunsigned("key", 64 - _SLOT_BITS)
+    second = F.shiftrightunsigned("key", 3).bitwiseAND((1 << _SLOT_BITS) - 1) + (1 << _SLOT_BITS)
+    slots = rows.select(F.explode(F.array(first + 1, second + 1)).alias("slot"))
+    parts = slots.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
+    hit = np.zeros(2 << _SLOT_BITS, bool)
     for part, bits in parts:
         hit[(part - 1) * 8 * len(bits):part * 8 * len(bits)] = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
     return hit
 
 
+def _marked(keys: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Places of the keys whose slots are both marked."""
+    first, second = _slots(keys)
+    return np.flatnonzero((keys != 0) & marks[first] & marks[second])
+
+
 def _reader(shards: int):
     """The words of each text as keys, in the shard of its task."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +137,8 @@ def _counter(turn: int, shards: int, longest: int, begins):
                 keys, begin = phrase_keys(words, longest), np.zeros(len(words), np.uint8)
                 for size, key in enumerate(keys):
                     if size:
-                        known = np.maximum(begin, slots[_slot(keys[size - 1])])
+                        first, second = _slots(keys[size - 1])
+                        known = np.maximum(begin, np.maximum(slots[first], slots[second]))
                         begin = np.maximum(known[:-1], known[1:])
                     live = np.flatnonzero((key != 0) & (begin != _NEVER) & (begin.astype(np.int16) > turn - shards))
                     found, first, n = np.unique(key[live], return_index=True, return_counts=True)
@@ -162,7 +173,7 @@ def _parter(longest: int, wanted):
                 keys = phrase_keys(words, longest)
                 for size in range(2, longest + 1):
                     key = keys[size - 1]
-                    live = np.flatnonzero((key != 0) & known[_slot(key)])
+                    live = _marked(key, known)
                     new, at = once.new(key[live])
                     at = live[at]
                     none = np.zeros(len(at), np.uint64)
@@ -180,7 +191,7 @@ def _speller(longest: int, wanted):
                 word_at = np.zeros(len(one), np.int64)
                 word_at[place] = np.arange(len(place))
                 for size, key in enumerate(phrase_keys(one, longest)[1:], 2):
-                    live = np.flatnonzero((key != 0) & known[_slot(key)])
+                    live = _marked(key, known)
                     new, at = once.new(key[live])
                     begin = word_at[live[at]]
                     spans = [data[a:z].tobytes().lower().decode().replace("\t", " ").split(" ") for a, z in
@@ -192,7 +203,7 @@ def _speller(longest: int, wanted):
 def _frequent(words: DataFrame, least: int, longest: int, shards: int) -> DataFrame:
     """(key, n) of every phrase of up to ``longest`` words that occurs ``least`` times."""
     sc = words.sparkSession.sparkContext
-    begins = np.full(1 << _SLOT_BITS, _NEVER, np.uint8)
+    begins = np.full(2 << _SLOT_BITS, _NEVER, np.uint8)
     counts, turn, last = None, 0, 0
     while turn < last + shards:
         shared = sc.broadcast(begins.tobytes())

@@ -24,6 +24,7 @@ from mietwerk.llm.words import split_words, text_slices
 _INPUTS, _GROUPS = 2048, 24
 _GROUP_BYTES = 1 << 20
 _MOST_KNOWN = 1 << 19
+_MOST_HELD = 1 << 20
 _MERGED = 32
 _RATES = (1e-2, 5e-3, 2e-3)
 
@@ -42,6 +43,7 @@ def _reader(tokenizer: str, end_id: int):
     """Token ids of each text; counts of the words (by hash) and tokens of training texts, and of these texts as word ``null``."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, texts, shape = np.zeros(1 << 16, np.int64), 0, None
+        words, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
         def rows(**columns: pa.Array) -> pa.RecordBatch:
             n = len(next(iter(columns.values())))
@@ -64,9 +66,15 @@ def _reader(tokenizer: str, end_id: int):
                 met = text[i:j].filter(b.column(2)[i:j])
                 hashes = [split_words(data, ends, lower=True).hashes for _, data, ends in text_slices(met)]
                 if hashes:
-                    yield counts(True, *np.unique(np.concatenate(hashes), return_counts=True))
+                    new, n = np.unique(np.concatenate(hashes), return_counts=True)
+                    words, which = np.unique(np.concatenate((words, new)), return_inverse=True)
+                    times = np.bincount(which, np.concatenate((times, n)), len(words)).astype(np.int64)
+                if len(words) > _MOST_HELD:
+                    yield counts(True, words, times)
+                    words, times = words[:0], times[:0]
         if shape is not None:
             met = np.flatnonzero(tokens)
+            yield counts(True, words, times)
             yield counts(False, met, tokens[met])
             yield rows(word=pa.array([True]), n=pa.array([texts]))
     return read
