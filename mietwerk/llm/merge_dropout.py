@@ -266,6 +266,7 @@ def encode_with_dropout(docs: DataFrame, model: str, dropout: float = 0.1, seed:
                 at = np.concatenate(([0], np.cumsum([len(x) for x in ids])))
                 yield pa.RecordBatch.from_arrays([b.column(0)[i:j], pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(np.concatenate(ids), pa.int32()))], ["doc", "ids"])
                 i = j
+        pieces._forget()  # Spark keeps idle workers, and their memory, for later tasks
 
     hashed = [F.col("doc")[f.name] for f in docs.schema if "map<" not in f.dataType.simpleString()]
     return whole_rows(docs).select("doc", F.xxhash64(*hashed).alias("key")).mapInArrow(run, with_doc(docs, "ids array<int>"))
