@@ -19,17 +19,37 @@ from mietwerk.llm.vectors import cosines, matrix, unit, usable
 _BLOCK = 4096
 
 
-def learn_rotation(x: np.ndarray, bits: int, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
-    """(mean, projection to ``bits`` signs) that keeps codes balanced and close to the unit vectors ``x``."""
+def learn_codes(x: np.ndarray, bits: int, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
+    """(mean, projection to ``bits`` signs) that keeps codes balanced and close to the unit vectors ``x``.
+
+    One rotation gives as many bits as the vectors have directions; longer codes
+    take several rotations, each learnt from another start.
+    """
     mean = x.mean(0)
     _, _, axes = np.linalg.svd(x - mean, full_matrices=False)
-    axes = axes[:bits].T
-    turn, _ = np.linalg.qr(np.random.default_rng(0).normal(size=(axes.shape[1],) * 2))
-    v = (x - mean) @ axes
-    for _ in range(rounds):
-        left, _, right = np.linalg.svd(np.where(v @ turn > 0, 1.0, -1.0).T @ v)
-        turn = (left @ right).T
-    return mean, axes @ turn
+    v, random, turns = (x - mean) @ axes.T, np.random.default_rng(0), []
+    for _ in range(-(-bits // len(axes))):
+        turn, _ = np.linalg.qr(random.normal(size=(len(axes),) * 2))
+        for _ in range(rounds):
+            left, _, right = np.linalg.svd(np.where(v @ turn > 0, 1.0, -1.0).T @ v)
+            turn = (left @ right).T
+        turns.append(axes.T @ turn)
+    return mean, np.concatenate(turns, 1)[:, :bits]
+
+
+def code_shape(rows: int, least: float, recall: float = 0.97) -> tuple[int, int, int]:
+    """(bits of a part, parts, Hamming radius) for the largest label's ``rows`` and links of a cosine of ``least``.
+
+    Vectors at that cosine differ in a bit with the chance of their angle over
+    pi.  Parts grow with the rows, so that a bucket keeps about 64 of them; there
+    are enough parts for ``recall`` of such pairs to agree in one, and the radius
+    lies 3.5 standard deviations above the expected distance.
+    """
+    apart = min(max(np.arccos(min(max(least, -1.0), 1.0)) / np.pi, 1e-3), 0.5)
+    part = min(30, max(8, int(np.ceil(np.log2(max(rows, 1) / 64)))))
+    parts = max(1, int(np.ceil(np.log(1 - recall) / np.log(1 - (1 - apart) ** part))))
+    bits = part * parts
+    return part, parts, int(np.ceil(bits * apart + 3.5 * np.sqrt(bits * apart * (1 - apart))))
 
 
 def _coder(size: int, model, part: int):
@@ -40,8 +60,8 @@ def _coder(size: int, model, part: int):
                 continue
             bits = (unit(matrix(b.column(3), size)) - mean) @ turn > 0
             packed = np.packbits(bits, axis=1)
-            for t in range(-(-bits.shape[1] // part)):
-                key = bits[:, t * part:(t + 1) * part] @ (1 << np.arange(min(part, bits.shape[1] - t * part)))
+            for t in range(bits.shape[1] // part):
+                key = bits[:, t * part:(t + 1) * part] @ (1 << np.arange(part))
                 yield pa.RecordBatch.from_arrays(
                     [b.column(0), b.column(1), b.column(2), b.column(3), pa.array([t] * len(key), pa.int32()), pa.array(key, pa.int32()),
                      pa.array([r.tobytes() for r in packed], pa.binary())], ["label", "id", "copies", "vector", "part", "key", "code"])
@@ -104,7 +124,7 @@ def _linker(size: int, part: int, radius: int, least: float):
     return link
 
 
-def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, part: int = 8, radius: int = 16, sample: int = 20_000) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, sample: int = 20_000) -> DataFrame:
     """Links and components of vectors with equal labels and a cosine of at least ``least``.
 
     ``vectors`` needs ``vec_id``, ``embedding`` and ``label``.  Returns ``doc``
@@ -113,8 +133,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, part: int =
     with a null label or a vector without direction (null, zero, null or
     non-finite components, or another length than most) link with nothing.
     Equal vectors of a label are compared once and counted as often as they
-    occur.  The rotation is learnt from about ``sample`` different vectors; every
-    vector is coded and compared.
+    occur.  The codes are learnt from about ``sample`` different vectors; every
+    vector is coded and compared.  An empty table gives an empty result.
     """
     packed = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.col("label").cast("long").alias("label"),
                             F.struct(*[vectors[c] for c in vectors.columns]).alias("doc"))
@@ -122,10 +142,12 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, part: int =
     if not size:
         return packed.select("doc", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     heads = staged(good.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vector_heads")
-    share = min(1.0, sample / heads.count())
+    sizes = heads.groupBy("label").count().agg(F.sum("count"), F.max("count")).first()
+    part, parts, radius = code_shape(sizes[1], least)
+    share = min(1.0, sample / sizes[0])
     seen = heads.where(F.pmod(F.xxhash64("embedding"), F.lit(1_000_003)) <= share * 1_000_003).select("embedding").toArrow()
     spark = vectors.sparkSession
-    model = spark.sparkContext.broadcast(learn_rotation(unit(matrix(seen.column(0), size)), size))
+    model = spark.sparkContext.broadcast(learn_codes(unit(matrix(seen.column(0), size)), part * parts))
 
     kind = dict(heads.dtypes)["embedding"]
     coded = staged(heads.select("label", "id", "copies", "embedding").mapInArrow(

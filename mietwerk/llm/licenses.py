@@ -3,10 +3,10 @@
 Fixed phrases are looked up word by word.  Notices are found by an exact
 set-similarity join of text blocks with templates: template words are put in
 order of their frequency in the whole corpus, rarest first, and a block can hold
-enough of a template only if it has one of the first few of them.  Block length
-and the place of the match bound the rest before the sets are compared.  Blocks
-are lines and, as notices are often wrapped, the words around each of those first
-few across line breaks; there, only runs as long as the template count.
+enough of a template only if it has one of the first few of them.  Blocks are the
+words around each of those first few, whatever lines they stand on.  Their length
+and what a block shares with the template from the match on bound the rest, before
+runs of the template's length are compared with it.
 """
 
 from __future__ import annotations
@@ -57,9 +57,10 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, percent: i
     ``first_word`` and ``last_word`` (their smallest and largest start, else
     null), ``base_labels``, ``labels`` (those of notices too; sorted, joined by
     commas) and ``score``: 1 for a phrase, else the largest share of a notice
-    found in one place.  A text has a notice if a line, or a run of as many words
-    as the notice has, holds at least ``percent`` in a hundred of its different
-    words.  Null and empty texts have no words.
+    found in one place.  A text has a notice if a run of as many words as the notice
+    has holds at least ``percent`` in a hundred of its different words.  Null and
+    empty texts have no words; repeated rows stay, and an empty table gives an
+    empty result.
     """
     spark = docs.sparkSession
     rest = [docs[c] for c in docs.columns if c != "text"]
@@ -80,29 +81,26 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, percent: i
     prefixes = spark.createDataFrame(ordered, "label string, notice array<string>, length int, need int, word string, at int")
     rare = F.lit(sorted({r[4] for r in ordered}) or [""])
 
-    base = read.select("doc", "text", _words(F.col("text")).alias("words"))
+    base = read.select("doc", _words(F.col("text")).alias("words"))
     heads = F.lit(sorted({p.split()[0] for p in PHRASES}))
     places = F.filter(F.sequence(F.lit(0), F.size("words") - 1),
                       lambda i: F.array_contains(heads, F.get("words", i)) & F.greatest(*[_at(F.col("words"), i, p) for p in PHRASES]))
     places = F.when(F.arrays_overlap("words", heads), places).otherwise(F.array().cast("array<int>"))
-    lines = F.filter(F.split("text", "\n"), lambda x: F.arrays_overlap(_words(x), rare))
     drawn_at = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.array_contains(rare, F.get("words", i)))
     around = F.transform(drawn_at, lambda i: F.struct(F.get("words", i).alias("word"), F.slice(
         "words", F.greatest(i - widest + 2, F.lit(1)), F.least(i, F.lit(widest - 1)) + widest).alias("words")))
     marked = base.select("doc", "words", F.size("words").alias("n_words"), places.alias("places"),
-                         F.when(F.arrays_overlap("words", rare), lines).alias("blocks"),
-                         F.when(F.arrays_overlap("words", rare) & F.contains("text", F.lit("\n")), around).alias("around"))
+                         F.when(F.arrays_overlap("words", rare), around).alias("around"))
     labels = F.array_compact(F.array(*[F.when(F.exists("places", _starts(p)), F.lit(v)) for p, v in PHRASES.items()]))
     marked = staged(marked.select(F.monotonically_increasing_id().alias("row"), "doc", F.col("n_words").cast("long").alias("n_words"), "places",
-                                  F.when(F.size("places") > 0, labels).otherwise(F.array().cast("array<string>")).alias("base"), "blocks", "around"), "license_blocks")
+                                  F.when(F.size("places") > 0, labels).otherwise(F.array().cast("array<string>")).alias("base"), "around"), "license_blocks")
 
-    block = marked.select("row", F.explode("blocks").alias("block")).select("row", F.array_distinct(_words(F.col("block"))).alias("words"))
-    drawn = block.select("row", "words", F.explode(F.array_intersect("words", rare)).alias("word"), F.lit(False).alias("wrapped"))
-    drawn = drawn.union(marked.select("row", F.explode("around").alias("near")).select("row", "near.words", "near.word", F.lit(True)))
-    near = drawn.join(F.broadcast(prefixes), "word").where("size(words) >= need and size(notice) - at >= need")
-    near = near.withColumn("both", F.size(F.array_intersect("words", "notice"))).where("both >= need")
+    drawn = marked.select("row", F.explode("around").alias("near")).select("row", "near.words", "near.word")
+    near = drawn.join(F.broadcast(prefixes), "word").where("size(words) >= need")
+    # A notice is also drawn by the first of its words that the run has, so words before the match need not count.
+    near = near.where(F.size(F.array_intersect("words", F.expr("slice(notice, at + 1, size(notice))"))) >= F.col("need"))
     runs = F.transform(F.sequence(F.lit(1), F.size("words")), lambda i: F.size(F.array_intersect(F.slice("words", i, F.col("length")), F.col("notice"))))
-    near = near.select("row", "label", "need", F.size("notice").alias("size"), F.when(F.col("wrapped"), F.array_max(runs)).otherwise(F.col("both")).alias("both")).where("both >= need")
+    near = near.select("row", "label", "need", F.size("notice").alias("size"), F.array_max(runs).alias("both")).where("both >= need")
     found = near.groupBy("row").agg(F.collect_set("label").alias("more"), F.max(F.col("both") / F.col("size")).alias("share"))
     every = F.array_sort(F.array_union("base", F.coalesce("more", F.array().cast("array<string>"))))
     return marked.join(found, "row", "left").select(

@@ -68,10 +68,12 @@ def fit_toxicity(confirmed: DataFrame, unlabelled: DataFrame, prior: float, quot
     weights = np.zeros(1 << _BITS)
     if not n_p or not n_u:
         return ToxicityModel(weights, bias)
-    # Only features in a fiftieth of the toxic texts that those hold clearly more often than texts of any kind.
+    # Only features that toxic texts hold clearly more often than texts of any kind; rare ones, which
+    # a few copies of one text can bring along, need more evidence, but no least share of the texts.
     in_p, in_u = np.bincount(pf, minlength=1 << _BITS), np.bincount(uf, minlength=1 << _BITS)
     usual = n_p * (in_p + in_u) / (n_p + n_u)
-    used = np.flatnonzero((in_p >= max(3, n_p // 50)) & (in_p - usual >= 3.5 * np.sqrt(np.maximum(usual, 1e-9))))
+    evidence = np.where(in_p >= n_p / 50, 3.5, 4.0)
+    used = np.flatnonzero((in_p >= 3) & (in_p - usual >= evidence * np.sqrt(np.maximum(usual, 1e-9))))
     if not len(used):
         return ToxicityModel(weights, bias)
     place = np.full(1 << _BITS, -1)

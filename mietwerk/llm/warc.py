@@ -43,13 +43,13 @@ def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to
     return "\r\n".join(head).encode() + block + b"\r\n\r\n"
 
 
-def header(data: bytes | bytearray) -> tuple[dict[str, str], int] | None:
-    """Header fields (lower-case names) and the length of the header; None if it isn't all there."""
-    end = data.find(b"\r\n\r\n")
+def header(data: bytes | bytearray, begin: int = 0) -> tuple[dict[str, str], int] | None:
+    """Fields (lower-case names) and length of the header at ``begin``; None if it isn't all there."""
+    end = data.find(b"\r\n\r\n", begin)
     if end < 0:
         return None
-    lines = bytes(data[:end]).decode("utf-8", "replace").split("\r\n")[1:]
-    return {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}, end + 4
+    lines = bytes(data[begin:end]).decode("utf-8", "replace").split("\r\n")[1:]
+    return {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}, end + 4 - begin
 
 
 def records(content: bytes) -> Iterator[bytes]:
@@ -67,7 +67,7 @@ def records(content: bytes) -> Iterator[bytes]:
         if inflate.eof:
             data, inflate = inflate.unused_data, zlib.decompressobj(_GZIP)
         begin = 0
-        while found := header(memoryview(held)[begin:begin + 65536].tobytes()):
+        while found := header(held, begin):
             size = found[1] + int(found[0]["content-length"]) + 4
             if len(held) - begin < size:
                 break
@@ -87,10 +87,12 @@ def write_archives(pages: DataFrame, least: int = 1000) -> DataFrame:
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha1("payload"))
-    copies = (rows.where(F.octet_length("payload") >= least).groupBy("digest").agg(F.max("page_id").alias("first"), F.min("page_id").alias("last"))
-              .where("first <> last").select(F.col("digest").alias("seen"), "first"))
-    rows = rows.join(copies, F.col("digest") == F.col("seen"), "left").select(
-        "page_id", "url", "payload", "digest", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to"))
+    # Copies are found on ids and digests alone: the payloads of a page that many share stay spread by page.
+    large = rows.where(F.octet_length("payload") >= least).select("page_id", "digest")
+    first = large.groupBy("digest").agg(F.max("page_id").alias("first"), F.min("page_id").alias("last")).where("first <> last")
+    again = large.join(first, "digest").where("page_id <> first").select(F.col("page_id").alias("again"), F.col("digest").alias("seen"), "first").distinct()
+    rows = rows.join(again, (F.col("page_id") == F.col("again")) & (F.col("digest") == F.col("seen")), "left").select(
+        "page_id", "url", "payload", "digest", F.col("first").alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, n = TaskContext.get().partitionId(), 0
@@ -146,7 +148,7 @@ def read_records(archives: DataFrame) -> DataFrame:
                 for entry in index.as_py():
                     raw = zlib.decompress(data[entry["offset"]:entry["offset"] + entry["length"]], _GZIP)
                     fields, at = header(raw)
-                    http, body = header(raw[at:at + 65536])
+                    http, body = header(raw, at)
                     other = fields.get("warc-refers-to")
                     rows.append((int(entry["record_id"][10:-1]), int(http["content-length"]),
                                  base64.b32decode(fields["warc-payload-digest"][5:]).hex(), entry["record_type"], other and int(other[10:-1]),

@@ -189,6 +189,16 @@ def test_toxicity_learns_from_positive_and_unlabelled_texts(spark):
     assert all(0 <= x.score < 0.3 for x in odd)
 
 
+def test_toxic_words_in_one_text_of_a_hundred_are_learnt(spark):
+    r = random.Random(6)
+    plain = [" ".join(f"w{r.randrange(400)}" for _ in range(30)) for _ in range(6000)]
+    toxic = [p + (" rareinsult" if i % 100 == 0 else " usualinsult") for i, p in enumerate(plain[:2400])]  # invented insults
+    model = fit_toxicity(table(spark, enumerate(toxic)), table(spark, enumerate(plain[2400:] + toxic[:300])), prior=0.1)
+    got = score_toxicity(table(spark, [(1, plain[0]), (2, plain[0] + " rareinsult"), (3, plain[0] + " usualinsult")]), model).select("doc.doc_id", "score")
+    score = dict(got.collect())
+    assert score[1] < 0.3 <= score[3] and score[2] > 2 * score[1]
+
+
 def test_license_phrases_and_notices(spark):
     rows = [(1, None), (2, ""), (3, "x CC-BY y\nAll Rights  reserved cc by"), (4, "a\nLicensed under the Apache License, Version 2.0.\nb"),
             (5, "the license of apache"), (6, "é all rights reservedé")]
@@ -203,9 +213,11 @@ def test_wrapped_license_notices(spark):
     rows = [(1, "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal"),
             (2, "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions are\n# met:"),
             (3, "x\n/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy"),
-            (4, "released today\n" + "some other words " * 5 + "under\n" + "and more of them " * 5 + "the mit\nlicense")]
+            (4, "released today\n" + "some other words " * 5 + "under\n" + "and more of them " * 5 + "the mit\nlicense"),
+            (5, "released " + "some other words " * 200 + "under the " + "and more of it " * 50 + "mit license"),
+            (6, "some other words " * 20_000 + "released under the MIT license")]
     got = {r.doc.doc_id: (r.labels, r.score) for r in find_licenses(table(spark, rows)).collect()}
-    assert got == {1: ("mit-text", 1.0), 2: ("bsd", 1.0), 3: ("mpl-2.0", 1.0), 4: ("", 0.0)}
+    assert got == {1: ("mit-text", 1.0), 2: ("bsd", 1.0), 3: ("mpl-2.0", 1.0), 4: ("", 0.0), 5: ("", 0.0), 6: ("mit", 1.0)}
 
 
 def test_empty_tables(spark):

@@ -6,7 +6,7 @@ import hashlib
 import numpy as np
 import pytest
 
-from mietwerk.llm.embedding_dedup import near_duplicate_vectors
+from mietwerk.llm.embedding_dedup import code_shape, near_duplicate_vectors
 from mietwerk.llm.nearest import nearest
 from mietwerk.llm.warc import archive_pages, normalise, read_records, records, write_archives
 
@@ -37,6 +37,23 @@ def test_links_and_components(spark, vectors):
     assert all(got[i] == (0, i, True) for i in (*range(1000, 1007), 2000))
 
 
+def test_links_of_long_vectors_near_the_limit(spark):
+    r = np.random.default_rng(3)
+    x = r.normal(size=(300, 384))
+    turned = x + 0.37 * np.linalg.norm(x, axis=1, keepdims=True) * (lambda y: y / np.linalg.norm(y, axis=1, keepdims=True))(r.normal(size=x.shape))
+    rows = [(i, v.tolist(), 0, 1, 2) for i, v in enumerate(np.concatenate([x, turned]))]
+    near = np.einsum("ij,ij->i", x, turned) / np.linalg.norm(x, axis=1) / np.linalg.norm(turned, axis=1) >= 0.93
+    got = {r.doc.vec_id: r.component_id for r in near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    found = np.array([got[300 + i] == i for i in range(300)])
+    assert near.sum() > 100 and found[near].mean() >= 0.9 and not found[~near].any()
+
+
+def test_parts_grow_with_the_rows():
+    part, parts, _ = code_shape(5_000, 0.93)
+    assert (part, parts) == (8, 8)
+    assert code_shape(10**9, 0.93)[0] > 20 and code_shape(10**9, 0.93)[1] > parts
+
+
 def test_nearest_neighbours(spark, vectors):
     rows, x = vectors
     df = spark.createDataFrame(rows, SCHEMA)
@@ -63,7 +80,8 @@ def test_few_and_no_vectors(spark):
 
 def test_archives_round_trip(spark):
     page = "<p>é" + "x" * 2000
-    rows = [(1, "http://a.example/ä b", page), (7, None, page), (3, "u", page), (4, "u", "short"), (5, "u", "short"), (6, "u\r\nX: y", None), (8, "u", "")]
+    rows = [(1, "http://a.example/ä b", page), (7, None, page), (3, "u", page), (4, "u", "short"), (5, "u", "short"), (6, "u\r\nX: y", None), (8, "u", ""),
+            (9, "http://a.example/" + "ä" * 15_000, "long address")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r.page_id: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in archive_pages(pages).collect()}
     for i, _, html in rows:
