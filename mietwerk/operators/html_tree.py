@@ -1,7 +1,8 @@
 """A small, tolerant HTML tree builder and the lookups the HTML jobs need.
 
 Built on the standard library's ``html.parser``: character references are
-decoded, ``script`` and ``style`` content is raw text rather than markup (a
+decoded (``&copy=`` in an attribute, as in a query string, is none),
+``script``, ``style``, ``title`` and ``textarea`` hold text rather than markup (a
 ``</p>`` inside a script does not close anything), void elements never take
 children, and the common implied end tags of browsers are applied (an open
 ``p`` closes at the next block element, ``li``/``dt``/``dd``/``tr``/``td``
@@ -14,7 +15,10 @@ adjacent chunks merged, so white-space-only nodes between tags stay nodes.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from html import unescape
+from html.entities import html5
 from html.parser import HTMLParser
 
 VOID_ELEMENTS = frozenset({
@@ -32,6 +36,20 @@ HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 # Elements that bound the search for an element to close implicitly.
 SCOPE_BOUNDARIES = frozenset({"table", "td", "th", "caption", "button", "html", "template"})
 
+# Elements that hold text with character references, but no markup.
+TEXT_ONLY = frozenset({"title", "textarea"})
+
+_ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>"'][^\s>]*))?""")
+_REFERENCE = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*[;=]?)")
+
+
+def attribute_text(raw: str) -> str:
+    """An attribute's value with its character references decoded.
+
+    A name without a semicolon counts only if neither ``=``, a letter nor a digit follows.
+    """
+    return _REFERENCE.sub(lambda m: unescape(m[0]) if m[1][0] == "#" or m[1] in html5 else m[0], raw)
+
 
 class Node:
     """An element: tag, attributes, children (``Node`` or ``str``) and parent."""
@@ -115,11 +133,20 @@ class _Builder(HTMLParser):
             self._close_in_scope({"thead", "tbody", "tfoot", "tr", "td", "th"}, {"table", "html"})
         if tag in HEADINGS and self.stack[-1].tag in HEADINGS:
             self.stack.pop()
+        if "&" in self.get_starttag_text():
+            attrs = self._attributes() or attrs
         parent = self.stack[-1]
         node = Node(tag, {k: (v if v is not None else "") for k, v in reversed(attrs)}, parent)
         parent.children.append(node)
         if tag not in VOID_ELEMENTS:
             self.stack.append(node)
+        if tag in TEXT_ONLY and not any(n.tag == "svg" for n in self.stack):
+            self.set_cdata_mode(tag)
+
+    def _attributes(self) -> list[tuple[str, str]]:
+        """The start tag's attributes, read from its source: the parser decodes references as in text."""
+        found = _ATTRIBUTE.findall(re.sub(r"^<[^\s/>]+", "", self.get_starttag_text()))
+        return [(k.lower(), attribute_text(v[1:-1] if v[:1] in ("'", '"') else v)) for k, v in found]
 
     def handle_startendtag(self, tag: str, attrs) -> None:
         self.handle_starttag(tag, attrs)
@@ -135,6 +162,8 @@ class _Builder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not data:
             return
+        if self.cdata_elem in TEXT_ONLY and not getattr(self, "_escapable", False):  # newer parsers decode it themselves
+            data = unescape(data)
         node = self.stack[-1]
         if node.children and isinstance(node.children[-1], str):
             node.children[-1] += data

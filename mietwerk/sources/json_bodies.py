@@ -64,13 +64,32 @@ def decode_json(df: DataFrame, schema: T.StructType, body: str = "body", out: st
     )
 
 
+# Large and small JSON numbers as the parser writes them: 1.23456785E7, 1.0E-4.
+_EXPONENT_FORM = r"^(-?)(\\d)[.](\\d+)E(-?\\d+)$"
+
+
+def plain_numbers_sql(values: str, body: str) -> str:
+    """SQL for the array ``values`` with numbers in exponent form as decimal text.
+
+    A text that stands in quotation marks in ``body`` is a string and stays as it is.
+    """
+    part = f"regexp_extract(v, '{_EXPONENT_FORM}', %d)"
+    digits = f"concat({part % 2}, rtrim('0', {part % 3}))"
+    places = f"cast({part % 4} as int)"
+    small = f"concat('0.', repeat('0', -{places} - 1), {digits})"
+    large = (f"concat(rpad(substr({digits}, 1, {places} + 1), {places} + 1, '0'), '.',"
+             f" coalesce(nullif(substr({digits}, {places} + 2), ''), '0'))")
+    plain = f"concat({part % 1}, if({places} < 0, {small}, {large}))"
+    return (f"transform({values}, v -> if(contains(v, 'E') and v rlike '{_EXPONENT_FORM}'"
+            f" and not contains({body}, concat('\"', v, '\"')), {plain}, v))")
+
+
 def decode_flat_details(details: DataFrame) -> DataFrame:
     """Flat detail bodies as ``capture_id, malformed`` and the 28 string fields."""
     d = decode_json(details, schemas.FLAT_DETAIL_SCHEMA)
-    return d.select(
-        "capture_id", "malformed",
-        *[F.col("doc")[n].alias(n) for n in schemas.FLAT_DETAIL_FIELDS],
-    )
+    values = "array(" + ", ".join(f"doc.{n}" for n in schemas.FLAT_DETAIL_FIELDS) + ")"
+    return d.select("capture_id", "malformed", F.expr(plain_numbers_sql(values, "body")).alias("values")).select(
+        "capture_id", "malformed", *[F.col("values")[i].alias(n) for i, n in enumerate(schemas.FLAT_DETAIL_FIELDS)])
 
 
 def decode_sectioned_details(details: DataFrame) -> DataFrame:
@@ -79,7 +98,8 @@ def decode_sectioned_details(details: DataFrame) -> DataFrame:
     return d.select(
         "capture_id", "malformed",
         F.col("doc.sections").alias("sections"),
-        F.col("doc.adTargetingParameters").alias("params"),
+        F.expr("map_from_arrays(map_keys(doc.adTargetingParameters), "
+               + plain_numbers_sql("map_values(doc.adTargetingParameters)", "body") + ")").alias("params"),
     )
 
 

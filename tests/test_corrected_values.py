@@ -10,7 +10,7 @@ from mietwerk.functions.literals import run_stamp, utc_day
 from mietwerk.operators import html_tree, listings
 from mietwerk.plans import api_ingest
 from mietwerk.sinks import writers
-from mietwerk.sources.json_bodies import malformed_captures
+from mietwerk.sources.json_bodies import decode_flat_details, decode_sectioned_details, malformed_captures
 from mietwerk.streaming import ingest_stream
 
 NIGHT = datetime.datetime(2026, 3, 2, 2, 5, tzinfo=datetime.timezone.utc)
@@ -74,3 +74,22 @@ def test_stream_takes_lists_and_details_in_any_order(spark, small, scratch):
         got = sorted(map(str, ingest_stream.frontier_rows(state).collect()))
         expected = expected or sorted(map(str, listings.crawl_frontier(listings.list_entries(captures), listings.known_ids(tables.rentals(spark, small))).select("site", "url", "offer_id", "parent_url", "listings").collect()))
         assert got == expected
+
+
+def test_large_and_small_json_numbers_are_decimal_text(spark):
+    # A body made up for the test; the offer's title is a string that only looks like such a number.
+    body = '{"rent_costs":12345678.5,"bond_costs":0.0001,"total_costs":-10000000.0,"utility_costs":1.50,"floor_level":3,"offer_title":"1.5E9"}'
+    df = spark.createDataFrame([(1, body), (2, "[]")], "capture_id long, body string")
+    got = {r.capture_id: r for r in decode_flat_details(df).collect()}
+    assert [got[1][c] for c in ("rent_costs", "bond_costs", "total_costs", "utility_costs", "floor_level", "offer_title", "street")] == [
+        "12345678.5", "0.0001", "-10000000.0", "1.5", "3", "1.5E9", None]
+    assert got[2].malformed and got[2].rent_costs is None
+    params = decode_sectioned_details(spark.createDataFrame([(1, '{"adTargetingParameters":{"a":0.00012,"b":null}}'), (2, "{}")], df.schema)).collect()
+    assert [r.params for r in params] == [{"a": "0.00012", "b": None}, None]
+
+
+def test_query_strings_keep_their_names():
+    doc = html_tree.parse_html("<title>a &amp; <a href=x>b</a></title><textarea><a href=y></a></textarea>"
+                               "<a HREF='?a=1&copy=2&region=3&amp;b=&auml;&copy' id=q>t</a><a href=?x=&lt&y>u</a>")
+    assert [a.attrs for a in doc.iter("a")] == [{"href": "?a=1&copy=2&region=3&b=ä©", "id": "q"}, {"href": "?x=<&y"}]
+    assert next(doc.iter("title")).first_text() == "a & <a href=x>b</a>"
