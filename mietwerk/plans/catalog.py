@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from mietwerk import schemas
 from mietwerk.functions import literals as lit
 from mietwerk.operators import cleaning, html_pages as hp, listings, projection, sections as sec
-from mietwerk.plans import api_ingest, history, html_ingest, market, refresh, stored
+from mietwerk.plans import api_ingest, drift, drivers, history, html_ingest, market, refresh, stored
 from mietwerk.plans.api_ingest import ApiRun
 from mietwerk.plans.html_ingest import HtmlRun
 from mietwerk.session import fresh_dir
@@ -575,6 +575,20 @@ def monthly_rent_index(spark: SparkSession, root: str) -> DataFrame:
     return market.monthly_rent_index(all_portal_offers(spark, root))
 
 
+def rent_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return drivers.rent_drivers(tables.rentals(spark, root))
+
+
+# ------------------------------------------------------- changes of format
+
+def rejects_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return drift.rejects_by_day(tables.api_captures(spark, root), tables.page_captures(spark, root))
+
+
+def payload_fields(spark: SparkSession, root: str) -> DataFrame:
+    return drift.payload_fields(tables.api_captures(spark, root))
+
+
 # -------------------------------------------------------------- streaming
 
 def _stream_state(spark: SparkSession, root: str, name: str, outputs):
