@@ -60,6 +60,10 @@ def test_warmmiete_row_overrides_headline_and_missing_value_rejects(spark):
     assert hp.project_html_offer(hp.detail_page_pass(_pages(spark, broken))).first().missing is True
 
 
+def test_hard_facts_of_a_page(spark):
+    assert hp.html_hard_facts(hp.detail_page_pass(_pages(spark, DETAIL))).collect() == [(1, "1200", "65,5", "2", False)]
+
+
 def test_list_page_cards_links_and_completeness(spark):
     parsed = hp.list_page_pass(_pages(spark, LIST))
     ids = hp.html_expected_ids(parsed).first()
