@@ -68,6 +68,10 @@ def test_labelled_values_of_a_page(spark):
     assert hp.html_labelled_values(hp.detail_page_pass(_pages(spark, DETAIL))).collect() == [(1, "3.150", "AB11", "Baujahr: 1910", False)]
 
 
+def test_price_table_of_a_page(spark):
+    assert hp.html_price_table(hp.detail_page_pass(_pages(spark, DETAIL))).collect() == [(1, "1.050", "150", "inklusive", None, False)]
+
+
 def test_list_page_cards_links_and_completeness(spark):
     parsed = hp.list_page_pass(_pages(spark, LIST))
     ids = hp.html_expected_ids(parsed).first()
