@@ -72,6 +72,11 @@ def test_price_table_of_a_page(spark):
     assert hp.html_price_table(hp.detail_page_pass(_pages(spark, DETAIL))).collect() == [(1, "1.050", "150", "inklusive", None, False)]
 
 
+def test_hard_facts_are_null_together(spark):
+    page = DETAIL.replace("<div>65,5 m²</div>", "<div></div>")
+    assert hp.html_hard_facts(hp.detail_page_pass(_pages(spark, page))).collect() == [(1, None, None, None, True)]
+
+
 def test_list_page_cards_links_and_completeness(spark):
     parsed = hp.list_page_pass(_pages(spark, LIST))
     ids = hp.html_expected_ids(parsed).first()
