@@ -77,6 +77,11 @@ def test_hard_facts_are_null_together(spark):
     assert hp.html_hard_facts(hp.detail_page_pass(_pages(spark, page))).collect() == [(1, None, None, None, True)]
 
 
+def test_price_label_without_value_is_marked(spark):
+    page = DETAIL.replace('<div class="datacontent">150 €</div>', "")
+    assert hp.html_price_table(hp.detail_page_pass(_pages(spark, page))).collect() == [(1, "1.050", None, "inklusive", None, True)]
+
+
 def test_list_page_cards_links_and_completeness(spark):
     parsed = hp.list_page_pass(_pages(spark, LIST))
     ids = hp.html_expected_ids(parsed).first()
