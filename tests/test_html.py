@@ -82,6 +82,11 @@ def test_price_label_without_value_is_marked(spark):
     assert hp.html_price_table(hp.detail_page_pass(_pages(spark, page))).collect() == [(1, "1.050", None, "inklusive", None, True)]
 
 
+def test_labelled_values_without_online_id_are_marked(spark):
+    page = DETAIL.replace("<p>Online-ID: AB11</p>", "")
+    assert hp.html_labelled_values(hp.detail_page_pass(_pages(spark, page))).collect() == [(1, "3.150", None, "Baujahr: 1910", True)]
+
+
 def test_list_page_cards_links_and_completeness(spark):
     parsed = hp.list_page_pass(_pages(spark, LIST))
     ids = hp.html_expected_ids(parsed).first()
