@@ -1,8 +1,12 @@
 """HTML passes on pages made up for the tests, plus the messy shared web pages."""
 
+import gc
+
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mietwerk.operators import html_pages as hp
+from mietwerk.operators import html_tree as ht
 
 DETAIL = """<html><head>
 <meta property="og:title" content="Helle Wohnung &amp; Balkon"><meta property="og:image" content="https://example.com/11.jpg">
@@ -87,6 +91,15 @@ def test_labelled_values_without_online_id_are_marked(spark):
     assert hp.html_labelled_values(hp.detail_page_pass(_pages(spark, page))).collect() == [(1, "3.150", None, "Baujahr: 1910", True)]
 
 
+def test_tasks_parse_few_pages_at_once_and_free_their_trees(spark):
+    def trees(doc, row):
+        yield {"trees": sum(isinstance(o, ht.Node) and o.tag == "#document" for o in gc.get_objects())}
+
+    pages = spark.range(500).selectExpr("id as capture_id", "'https://www.welt-homes.example.com/' as url", "'<p>a</p>' as html").coalesce(1)
+    found = hp.html_rows(pages, trees, T.StructType().add("trees", "long"))
+    assert (found.count(), found.agg(F.max("trees")).first()[0]) == (500, 1)
+
+
 def test_list_page_cards_links_and_completeness(spark):
     parsed = hp.list_page_pass(_pages(spark, LIST))
     ids = hp.html_expected_ids(parsed).first()
