@@ -17,6 +17,8 @@ from mietwerk.llm.staging import components, shuffle_width, staged
 from mietwerk.llm.vectors import cosines, matrix, unit, usable
 
 _BLOCK = 4096
+_DEALT = 20_000
+_ROWS = 256
 
 
 def learn_codes(x: np.ndarray, bits: int, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
@@ -97,28 +99,28 @@ def _linker(size: int, part: int, radius: int, least: float):
                 continue
             _, t, _, i, j = keys[low]
             own, signs = unit(x[low:high]), bits[low:high].astype(np.float32) * 2 - 1
+            earlier = bits[low:high, :t * part].reshape(high - low, t, part) @ (1 << np.arange(part))
             left = np.flatnonzero(block[low:high] == i)
             right = np.flatnonzero(block[low:high] == j)
-            found = []
-            for s in range(0, len(left), 512):
-                some = left[s:s + 512]
+            n = high - low
+            links, root = np.zeros(n), np.arange(n)
+            for s in range(0, len(left), _ROWS):  # all vectors of a block may be alike, so pairs are counted and dropped bit by bit
+                some = left[s:s + _ROWS]
                 apart = (bits.shape[1] - signs[some] @ signs[right].T) / 2
-                a, b = np.nonzero((apart <= radius) & (own[some] @ own[right].T >= least - 1e-9))
-                found.append((some[a], right[b]))
-            a, b = (np.concatenate(f) + low for f in zip(*found, strict=True)) if found else (np.zeros(0, int),) * 2
-            if i == j:
-                a, b = a[a < b], b[a < b]
-            for earlier in range(int(t)):  # a pair counts in the first table that brings it together
-                span = slice(earlier * part, (earlier + 1) * part)
-                new = (bits[a][:, span] != bits[b][:, span]).any(1)
+                near = own[some] @ own[right].T
+                a, b = np.nonzero((apart <= radius) & (near >= least - 1e-9))
+                near, a, b = near[a, b], some[a], right[b]
+                new = a < b if i == j else np.ones(len(a), bool)
+                for k in range(int(t)):  # a pair counts in the first table that brings it together
+                    new &= earlier[a, k] != earlier[b, k]
+                close = np.flatnonzero(new & (near <= least + 1e-9))  # products differ from the final measure in the last digits
+                new[close] = cosines(x[low + a[close]], x[low + b[close]]) >= least
                 a, b = a[new], b[new]
-            if len(a):
-                good = cosines(x[a], x[b]) >= least
-                a, b = a[good] - low, b[good] - low
-                n = high - low
-                links = np.bincount(a, copies[low:high][b], n) + np.bincount(b, copies[low:high][a], n)
-                hit = np.flatnonzero(links)
-                out.append((ids[low:high][hit], links[hit].astype(np.int64), ids[low:high][_roots(n, a, b)[hit]]))
+                if len(a):
+                    links += np.bincount(a, copies[low:high][b], n) + np.bincount(b, copies[low:high][a], n)
+                    root = _roots(n, np.append(a, np.arange(n)), np.append(b, root))
+            hit = np.flatnonzero(links)
+            out.append((ids[low:high][hit], links[hit].astype(np.int64), ids[low:high][root[hit]]))
         cols = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, np.int64)] * 3
         return pa.table({"id": pa.array(cols[0], pa.int64()), "links": pa.array(cols[1], pa.int64()), "other": pa.array(cols[2], pa.int64())})
     return link
@@ -154,11 +156,13 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, sample: int
         _coder(size, model, part), f"label long, id long, copies long, vector {kind}, part int, key int, code binary"), "vector_codes")
     bucket = ["label", "part", "key"]
     # A large bucket is cut into blocks, and each pair of blocks is compared on its own.
-    blocks = coded.groupBy(*bucket).agg(F.count("*").alias("n")).where("n > 1").withColumn("blocks", F.ceil(F.col("n") / _BLOCK).cast("int")).drop("n")
-    dealt = (coded.join(blocks, bucket).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    blocks = coded.groupBy(*bucket).agg(F.count("*").alias("n")).where("n > 1").withColumn("blocks", F.ceil(F.col("n") / _BLOCK).cast("int"))
+    rows = blocks.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0
+    deals = max(4 * shuffle_width(spark), -(-rows // _DEALT))  # a task holds one deal at a time, whatever the number of vectors
+    dealt = (coded.join(blocks.drop("n"), bucket).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("other", "blocks")
-             .withColumn("deal", F.pmod(F.xxhash64(*bucket, "low", "high"), F.lit(4 * shuffle_width(spark)))))
+             .withColumn("deal", F.pmod(F.xxhash64(*bucket, "low", "high"), F.lit(deals))))
     links = staged(dealt.groupBy("deal").applyInArrow(_linker(size, part, radius, least), "id long, links long, other long"), "vector_links")
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     roots = components(links.selectExpr("id as a", "other as b"), "vector_components")

@@ -2,10 +2,13 @@
 
 import gzip
 import hashlib
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from mietwerk.llm import embedding_dedup
 from mietwerk.llm.embedding_dedup import code_shape, near_duplicate_vectors
 from mietwerk.llm.nearest import nearest
 from mietwerk.llm.warc import archive_pages, normalise, read_records, records, write_archives
@@ -48,6 +51,20 @@ def test_links_of_long_vectors_near_the_limit(spark):
     assert near.sum() > 100 and found[near].mean() >= 0.9 and not found[~near].any()
 
 
+def test_links_of_many_like_vectors_take_little_memory():
+    n, random = 1500, np.random.default_rng(0)
+    x = 1 + random.normal(0, 0.01, (n, 64))
+    zero, bits = pa.array(np.zeros(n, np.int64)), pa.array([b"\0"] * n)
+    rows = pa.table({**dict.fromkeys(("label", "part", "key", "low", "high", "block"), zero), "id": pa.array(np.arange(n)),
+                     "copies": pa.array(np.ones(n, np.int64)), "code": bits, "vector": pa.array(list(x))})
+    tracemalloc.start()
+    links = embedding_dedup._linker(64, 8, 3, 0.93)(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(links.column("links").to_pylist()) == {n - 1} and set(links.column("other").to_pylist()) == {0}
+    assert peak < 100e6
+
+
 def test_parts_grow_with_the_rows():
     part, parts, _ = code_shape(5_000, 0.93)
     assert (part, parts) == (8, 8)
