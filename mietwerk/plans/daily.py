@@ -5,7 +5,8 @@ capture pair only within one day, and "first seen" is per day.  That is
 expressed by keying every per-URL step on (day, URL): the day is prefixed to
 the URL of each entry and detail capture, so the ordinary frontier,
 first-seen and assessment operators run for all days at once, in one plan
-with no loop over days.
+with no loop over days.  List entries and candidates are written once, since
+several steps read them and would otherwise parse the bodies again.
 
 What a day's run stores depends on earlier runs only through "already
 stored" ids: a candidate accepted on day d is stored unless its listed id is
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from mietwerk import schemas
 from mietwerk.functions.literals import utc_day
 from mietwerk.operators import listings
+from mietwerk.operators.groups import staged
 from mietwerk.plans import api_ingest
 
 _SEP = "\u0001"
@@ -42,6 +44,7 @@ def daily_runs(captures: DataFrame, stored: DataFrame, gazetteer: DataFrame) ->
         .withColumn("url", F.when(F.col("url").isNotNull(), _with_day(F.col("url"), F.col("day"))))
         .drop("day")
     )
+    entries = staged(entries, "daily_entries")
     details = api.where(F.col("kind") == "detail").withColumn(
         "url", _with_day(F.col("url"), F.col("day"))).drop("day")
     run = api_ingest.ApiRun(details, stored, gazetteer, staged_entries=entries)
@@ -52,6 +55,7 @@ def daily_runs(captures: DataFrame, stored: DataFrame, gazetteer: DataFrame) ->
         .withColumn("run_day", F.to_date(F.substring_index(F.col("url"), _SEP, 1)))
         .withColumn("url", F.substring_index(F.col("url"), _SEP, -1))
     )
+    cand = staged(cand, "daily_candidates")
     first_day = cand.groupBy("site", F.col("offer_id").alias("listed_id")).agg(
         F.min("run_day").alias("first_day"))
     kept = (
@@ -66,8 +70,12 @@ def daily_runs(captures: DataFrame, stored: DataFrame, gazetteer: DataFrame) ->
 
 
 def store_daily_runs(rows: DataFrame, target: str) -> None:
-    """Append the runs' rows partitioned by run day (one partition per run)."""
-    rows.write.mode("append").partitionBy("run_day").parquet(target)
+    """Append the runs' rows partitioned by run day (one partition per run).
+
+    Rows of a day are brought together first, large days in several parts, so the
+    number of files follows from days and rows and not from days times tasks.
+    """
+    rows.hint("rebalance", F.col("run_day")).write.mode("append").partitionBy("run_day").parquet(target)
 
 
 

@@ -110,3 +110,12 @@ def test_daily_runs_match_a_loop_over_days(spark, small):
             stored.append({"site": row["site"], "offer_id": row["offer_id"]})
     got = {(r.site, r.url): r.run_day for r in catalog.daily_incremental_ingest(spark, small).collect()}
     assert got == want
+
+
+def test_daily_rows_are_written_once_per_day_and_not_per_task(spark, tmp_path):
+    from mietwerk.plans import daily
+
+    rows = spark.range(240).repartition(8).selectExpr("id", "date_add(date '2024-01-01', cast(id % 3 as int)) as run_day")
+    daily.store_daily_runs(rows, str(tmp_path / "rentals"))
+    assert len(list((tmp_path / "rentals").rglob("*.parquet"))) == 3
+    assert spark.read.parquet(str(tmp_path / "rentals")).groupBy("run_day").count().select("count").distinct().first()[0] == 80
