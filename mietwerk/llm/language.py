@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,31 +62,67 @@ class LanguageModel:
         return (vectors @ self.landmarks) @ self.weights
 
 
+def _moments(labelled: DataFrame, marks: np.ndarray, root: np.ndarray) -> dict[str, tuple[int, np.ndarray]]:
+    """How many texts each language has, and the sum and second moments of their mapped vectors, over all rows."""
+    shared, width = labelled.sparkSession.sparkContext.broadcast((np.ascontiguousarray(marks.T), root.astype(np.float32))), root.shape[1]
+    schema = pa.schema([("lang", pa.string()), ("task", pa.int32()), ("n", pa.int64()), ("sums", pa.binary())])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        landmarks, turn = shared.value
+        count: dict[str, int] = {}
+        sums: dict[str, np.ndarray] = {}
+        for b in batches:
+            lang = b.column(1).dictionary_encode()
+            names, which = lang.dictionary.to_pylist(), lang.indices.to_numpy()
+            for i, v in presence(b.column(0)):
+                z, own = (v @ landmarks) @ turn, which[i:i + len(v)]
+                for k in np.unique(own).tolist():
+                    some, name = z[own == k].astype(float), names[k]
+                    count[name] = count.get(name, 0) + len(some)
+                    total = sums.setdefault(name, np.zeros((width + 1, width)))
+                    total[0] += some.sum(0)
+                    total[1:] += some.T @ some
+        task = TaskContext.get().partitionId()
+        for name, total in sums.items():
+            yield pa.RecordBatch.from_pylist([{"lang": name, "task": task, "n": count[name], "sums": total.tobytes()}], schema=schema)
+
+    def merge(rows: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_buffer()) for x in rows.column("sums"))
+        return pa.table([rows.column("lang")[:1], rows.column("task")[:1], pa.array([sum(rows.column("n").to_pylist())]), pa.array([total.tobytes()], pa.binary())], schema=schema)
+
+    fields = "lang string, task int, n long, sums binary"
+    found = labelled.select("text", "lang").mapInArrow(add, fields)
+    # In two steps, so that no group holds the sums of all tasks.
+    found = found.groupBy("lang", F.col("task") % 32).applyInArrow(lambda rows: merge(rows), fields).groupBy("lang").applyInArrow(lambda rows: merge(rows), fields)
+    return {r["lang"]: (r["n"], np.frombuffer(r["sums"]).reshape(-1, width)) for r in found.collect()}
+
+
 def fit_languages(labelled: DataFrame, quota: int = 400, landmarks: int = 160, ridge: float = 1e-2) -> LanguageModel:
     """A model of the values of ``lang`` in ``labelled`` (columns ``text`` and ``lang``).
 
-    Learns from about ``quota`` texts of each language, picked by a hash of the
-    text, and takes the landmarks from them in turn.  Rows without a language or
-    text are left out.  Without any labelled text the model knows no language.
+    The regression learns from every text that has a language.  Only the
+    landmarks, which span the space it works in, are single texts: they are taken
+    in turn from about ``quota`` texts of each language, picked by a hash of the
+    text.  Without any labelled text the model knows no language.
     """
-    rows = hashed_share(labelled.where("lang is not null and text is not null").select("text", "lang"), "lang", quota).toArrow()
-    names = sorted(set(rows.column("lang").to_pylist()))
-    if not names:
+    labelled = labelled.where("lang is not null and text is not null").select("text", F.col("lang").cast("string").alias("lang"))
+    rows = hashed_share(labelled, "lang", quota).toArrow()
+    if not len(rows):
         return LanguageModel(np.zeros((1 << _BITS, 0), np.float32), np.zeros((0, 0), np.float32), [])
-    lang = np.array([names.index(x) for x in rows.column("lang").to_pylist()])
-    x = np.concatenate([v for _, v in presence(rows.column("text"))])
-    turn = np.empty(len(lang), int)
-    for k in range(len(names)):
-        own = np.flatnonzero(lang == k)
-        turn[own] = np.arange(len(own))
-    marks = x[np.argsort(turn, kind="stable")[:landmarks]]
+    order = np.argsort(rows.column("lang").to_numpy(), kind="stable")
+    lang = rows.column("lang").to_numpy()[order]
+    turn = np.arange(len(lang)) - np.searchsorted(lang, lang)
+    chosen = rows.column("text").take(pa.array(order[np.argsort(turn, kind="stable")[:landmarks]]))
+    marks = np.concatenate([v for _, v in presence(chosen)])
     value, vector = np.linalg.eigh((marks @ marks.T).astype(float))
     good = value > 1e-6 * value[-1]
     root = vector[:, good] / np.sqrt(value[good])
-    z = (x @ marks.T) @ root
-    target = np.where(lang[:, None] == np.arange(len(names)), 1.0, -1.0)
-    weight = 1 / np.bincount(lang)[lang][:, None]
-    solved = np.linalg.solve((z * weight).T @ z + ridge * np.eye(z.shape[1]) / landmarks, (z * weight).T @ target)
+    moments = _moments(labelled, marks, root)
+    names = sorted(moments)
+    # Every language weighs the same, however many texts it has.
+    square = sum(total[1:] / n for n, total in moments.values())
+    mean = np.stack([moments[x][1][0] / moments[x][0] for x in names])
+    solved = np.linalg.solve(square + ridge * np.eye(len(square)) / landmarks, mean.T @ (2 * np.eye(len(names)) - 1))
     return LanguageModel(np.ascontiguousarray(marks.T), (root @ solved).astype(np.float32), names)
 
 
@@ -116,15 +153,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return whole_rows(docs).mapInArrow(run, with_doc(docs, "lang_pred string, score double"))
 
 
-def in_known_languages(docs: DataFrame, quota: int = 5000) -> DataFrame:
+def in_known_languages(docs: DataFrame) -> DataFrame:
     """``docs`` (with ``text`` and ``lang``) without texts in none of the languages that it has labels for.
 
     A text goes if it has no letter or scores far lower than labelled texts of
     like length do under a model that has not seen them: the limit is a quarter
     of the way from 0.5, which speaks neither for nor against a language, to their
     first percentile.  Where that is below 0.55, as for very short texts, there is no
-    limit.  About ``quota`` texts of each length are looked at.  Without any label
-    all texts with a letter stay.
+    limit.  The model learns from all labelled texts; for the limits one half of
+    them is scored by a model of the other.  Without any label all texts with a
+    letter stay.
     """
     def length(text):
         return F.floor(F.log(4.0, F.length(text) + 1))
@@ -134,7 +172,7 @@ def in_known_languages(docs: DataFrame, quota: int = 5000) -> DataFrame:
         return docs.where(docs["text"].rlike(r"\p{L}"))
     labelled = docs.where("lang is not null and text is not null").select("text", "lang", length("text").alias("size"))
     half = F.xxhash64("text", F.lit(1)) % 2 == 0
-    held_out = identify_languages(hashed_share(labelled.where(~half), "size", quota), fit_languages(labelled.where(half)))
+    held_out = identify_languages(labelled.where(~half), fit_languages(labelled.where(half)))
     usual = held_out.where(F.col("lang_pred") != UNKNOWN).groupBy("doc.size").agg(F.percentile_approx("score", 0.01, 1000).alias("low"))
     least = F.lit(0.0)
     for size, low in usual.where("low >= 0.55").collect():

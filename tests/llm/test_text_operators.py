@@ -7,10 +7,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from mietwerk.llm.language import fit_languages, identify_languages, in_known_languages
+from mietwerk.llm.language import fit_languages, identify_languages, in_known_languages, presence
 from mietwerk.llm.licenses import find_licenses
 from mietwerk.llm.merge_dropout import decode_ids, encode_with_dropout, piece_model
 from mietwerk.llm.packing import pack_documents
@@ -166,6 +167,22 @@ def test_languages_of_held_out_texts(spark, small):
     assert identify_languages(table(spark, [(1, "some words")]), none).first().lang_pred == "und"
 
 
+def test_languages_are_learnt_from_all_texts(spark):
+    r = random.Random(7)
+    rows = [(" ".join("".join(r.choice(letters) for _ in range(5)) for _ in range(6)), lang)
+            for lang, letters, n in (("a", "abcdefgh", 150), ("b", "efghijkl", 90), ("c", "cdefghijk", 60)) for _ in range(n)]
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string").repartition(5), quota=10, landmarks=20)
+    x = np.concatenate([v for _, v in presence(pa.array([t for t, _ in rows]))]).astype(float)
+    marks, lang = model.landmarks.T.astype(float), np.array([k for _, k in rows])
+    value, vector = np.linalg.eigh(marks @ marks.T)
+    root = vector / np.sqrt(value)
+    z, target = x @ marks.T @ root, np.where(lang[:, None] == np.array(model.languages), 1.0, -1.0)
+    weight = np.array([1 / (lang == k).sum() for k in lang])[:, None]
+    solved = np.linalg.solve((z * weight).T @ z + 1e-2 * np.eye(len(marks)) / 20, (z * weight).T @ target)
+    assert model.languages == ["a", "b", "c"]
+    np.testing.assert_allclose(model.scores(x.astype(np.float32)), z @ solved, atol=1e-3)
+
+
 def test_texts_in_no_known_language_go(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
     r = random.Random(4)
