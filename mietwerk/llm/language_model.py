@@ -1,9 +1,9 @@
 """Log probabilities of whole texts by a small attention model and by word counts.
 
-Everything that is counted covers all training texts.  The attention model is
-trained on a share of them that grows with the corpus: Spark gives each learner
-about as many tokens, all start from the same parameters, and their average is where the
-next round starts from.
+Both learn from all training texts.  The attention model finds its first parameters
+on a share of them, from which the last round goes through every text.  In each round
+all learners start from the same parameters, and their average is where the next
+round starts from.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ _GROUP_BYTES = 1 << 20
 _MOST_KNOWN = 1 << 19
 _MOST_HELD = 1 << 20
 _MERGED = 32
-_RATES = (1e-2, 5e-3, 2e-3)
+_RATES, _LAST_RATE = (1e-2, 5e-3), 2e-3
 
 
 def _groups(texts: pa.Array) -> Iterator[tuple[int, int]]:
@@ -96,10 +97,20 @@ def _average(rows: pa.Table) -> pa.Table:
 _LEARNT = "learner long, tokens long, model binary"
 
 
+def _merged(learnt: DataFrame) -> bytes | None:
+    """The average of all learners, taken in steps, so that no group holds many models and the driver gets one."""
+    for groups in (_MERGED**2, _MERGED, 1):
+        learnt = learnt.groupBy((F.col("learner") % groups).alias("of")).applyInArrow(_average, _LEARNT)
+    best = learnt.first()
+    return best["model"] if best else None
+
+
 def train(texts: DataFrame, counts: np.ndarray, share: float = 0.01, least: int = 1_000_000, each: int = 500_000) -> tuple[Model, Classes]:
-    """A model trained on ``share`` of the tokens of ``texts`` (``ids``), but on ``least`` tokens where there are as many.
+    """A model trained on all ``texts`` (``ids``).
 
-    ``counts`` are the token counts of all texts.  Each learner gets about ``each`` tokens.
+    ``counts`` are the token counts of all texts.  The first rounds use ``share`` of the
+    tokens, but ``least`` tokens where there are as many, and give each learner about
+    ``each`` tokens.  In the last round each task learns from all texts it holds.
     """
     classes, model = Classes.of(counts, _INPUTS, _GROUPS**2), Model.new(_INPUTS, _GROUPS)
     total = int(counts.sum())
@@ -117,15 +128,26 @@ def train(texts: DataFrame, counts: np.ndarray, share: float = 0.01, least: int
             return pa.table({"learner": rows.column("learner")[:1], "tokens": pa.array([len(ids)]), "model": pa.array([own.pack()], pa.binary())})
         return learn
 
+    def learn_all(start: bytes, rate: float):
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, tokens = model.unpack(start), 0
+            for b in batches:
+                size = np.cumsum(pc.binary_length(b.column(0)).to_numpy()) // 2
+                at = [0, *np.flatnonzero(np.diff(size // each)) + 1, len(size)]
+                for i, j in zip(at[:-1], at[1:], strict=True):
+                    if j > i:
+                        ids, n = _joined(b.column(0)[i:j])
+                        own.train(*rows_of(ids, n, classes)[:3], rate=rate, seed=tokens)
+                        tokens += len(ids)
+            if tokens:
+                yield pa.RecordBatch.from_pydict({"learner": pa.array([TaskContext.get().partitionId()], pa.int64()), "tokens": pa.array([tokens]), "model": pa.array([own.pack()], pa.binary())})
+        return learn
+
     for turn, rate in enumerate(_RATES):
-        learnt, left = sample.groupBy("learner").applyInArrow(learner(model.pack(), turn, rate), _LEARNT), learners
-        while left > 1:  # the driver gets one model, however many learners there are
-            learnt = learnt.groupBy(F.floor(F.col("learner") / _MERGED).alias("of")).applyInArrow(_average, _LEARNT)
-            learnt, left = learnt.withColumn("learner", F.floor(F.col("learner") / _MERGED)), -(-left // _MERGED)
-        best = learnt.first()
-        if best:
-            model = model.unpack(best["model"])
-    return model, classes
+        best = _merged(sample.groupBy("learner").applyInArrow(learner(model.pack(), turn, rate), _LEARNT))
+        model = model.unpack(best) if best else model
+    best = _merged(texts.select("ids").mapInArrow(learn_all(model.pack(), _LAST_RATE), _LEARNT))
+    return (model.unpack(best) if best else model), classes
 
 
 def _scorer(shared):

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from mietwerk.llm import language_model
 from mietwerk.llm.attention import RUN, Classes, Model, rows_of
 from mietwerk.llm.language_model import score_texts
 
@@ -97,3 +98,18 @@ def test_empty_tables(spark):
     assert score_texts(none, F.lit(True), file).count() == 0
     row = score_texts(one, F.lit(None).cast("boolean"), file).first()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0.0) and row.score < 0
+
+
+def test_model_learns_from_every_text(spark, monkeypatch):
+    ids = [np.array([3, 4, 5] * (10 + i % 50), "<u2") for i in range(2000)]
+    counts = np.bincount(np.concatenate(ids), minlength=1 << 16)
+    texts = spark.createDataFrame([(bytearray(x.tobytes()),) for x in ids], "ids binary").repartition(3)
+    tokens, merged = [], language_model._merged
+
+    def noted(learnt):
+        tokens.append(learnt.agg(F.sum("tokens")).first()[0])
+        return merged(learnt)
+
+    monkeypatch.setattr(language_model, "_merged", noted)
+    language_model.train(texts, counts, share=0.01, least=1000, each=20_000)
+    assert tokens[0] < tokens[-1] == counts.sum()
