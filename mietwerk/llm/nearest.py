@@ -53,6 +53,15 @@ def _hashed(rows: DataFrame, size: int, tables: int, probes: int) -> DataFrame:
     return rows.select("id", "vector").mapInArrow(run, f"id {kind['id']}, vector {kind['vector']}, bucket int")
 
 
+def _with_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``rows`` with the number of blocks of their bucket, from ``blocks``.
+
+    The buckets are few and are broadcast.  Left to itself Spark would send the hashed
+    queries through the driver, as it takes them for no larger than the queries.
+    """
+    return rows.join(F.broadcast(blocks), "bucket")
+
+
 def _best(query: np.ndarray, vec: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
     """Indices of the ``k`` best rows of each query, ties to the smaller id."""
     order = np.lexsort((vec, -score, query))
@@ -112,8 +121,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, tables: int = 12
         rows = _hashed(index, size, tables, 1)
         # Large buckets are split into blocks, and their queries look into each.
         blocks = rows.groupBy("bucket").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
-        held = rows.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("vector"), "blocks").cast("int"))
-        looking = _hashed(some, size, tables, probes).join(blocks.toDF("bucket", "parts"), "bucket").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        held = _with_blocks(rows, blocks).withColumn("block", F.pmod(F.xxhash64("vector"), "blocks").cast("int"))
+        looking = _with_blocks(_hashed(some, size, tables, probes), blocks.toDF("bucket", "parts")).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         found = looking.groupBy("bucket", "block").cogroup(held.groupBy("bucket", "block")).applyInArrow(_ranker(size, k), "query_id long, vec_id long, score double")
         best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))

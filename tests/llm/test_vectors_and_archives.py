@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from mietwerk.llm import embedding_dedup
+from mietwerk.llm import nearest as nearest_module
 from mietwerk.llm.embedding_dedup import code_shape, near_duplicate_vectors
 from mietwerk.llm.nearest import nearest
 from mietwerk.llm.warc import archive_pages, normalise, read_records, records, write_archives
@@ -120,3 +121,18 @@ def test_truncated_archive_is_an_error():
     whole = gzip.compress(b"WARC/1.1\r\nContent-Length: 50\r\n\r\nonly a part")
     with pytest.raises(ValueError):
         list(records(whole))
+
+
+def test_hashed_queries_are_not_broadcast(spark, monkeypatch, capsys):
+    rows = spark.createDataFrame([(i, [float(i % 7), 1.0, float(i % 5)]) for i in range(200)], "vec_id long, embedding array<double>")
+    write = nearest_module.staged
+
+    def planned(df, name):
+        if name == "nearest_found":
+            df.explain()
+        return write(df, name)
+
+    monkeypatch.setattr(nearest_module, "staged", planned)
+    assert nearest(rows, rows.where("vec_id < 4"), k=3).count() == 12
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "BuildLeft" not in plan
