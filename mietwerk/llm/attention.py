@@ -70,6 +70,21 @@ def rows_of(ids: np.ndarray, size: np.ndarray, classes: Classes) -> tuple[np.nda
     return x.reshape(-1, RUN), y.reshape(-1, RUN), previous, place
 
 
+def _flat(m: np.ndarray) -> np.ndarray:
+    """The vectors of all runs one below the other, so that one product does for all of them."""
+    return m.reshape(-1, m.shape[-1])
+
+
+def _sums(m: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, which stays; a product with ones is faster than adding up short rows."""
+    return (_flat(m) @ np.ones(m.shape[-1], m.dtype)).reshape(*m.shape[:-1], 1)
+
+
+def _by_class(y: np.ndarray) -> np.ndarray:
+    """Places of the tokens in order of their classes, without padding (-1).  There are few classes, and 16 bits sort faster."""
+    return np.argsort(y.ravel().astype(np.uint16), kind="stable")[:np.count_nonzero(y >= 0)]
+
+
 @dataclass
 class Model:
     """Parameters by name; all are float32."""
@@ -104,7 +119,7 @@ class Model:
         a += np.where(_AHEAD, np.float32(-1e9), self.p["near"][np.maximum(_DISTANCE, 0)])
         a[first, :, :RUN] = -1e9
         np.exp(a, out=a)
-        a /= a.sum(2, keepdims=True)
+        a /= _sums(a)
         return a
 
     def _by_group(self, group: np.ndarray) -> Iterator[tuple[int, slice]]:
@@ -124,7 +139,7 @@ class Model:
             np.clip(some, -_STEEPEST, _STEEPEST, out=some)
             log += some[np.arange(len(h)), chosen]
             np.exp(some, out=some)
-            log -= np.log(some.sum(1))
+            log -= np.log(_sums(some)[:, 0])
         return log, z, w
 
     def log10(self, x: np.ndarray, y: np.ndarray, previous: np.ndarray, batch: int = 128) -> np.ndarray:
@@ -136,8 +151,7 @@ class Model:
             own, target = x[i:i + batch], y[i:i + batch]
             both = np.concatenate((x[previous[i:i + batch]], own), 1)
             h = p["embed"][own] + self._attend(q[own], k[both], previous[i:i + batch] == 0) @ v[both]
-            flat = target.ravel()
-            order = np.argsort(flat, kind="stable")[np.count_nonzero(flat < 0):]
+            flat, order = target.ravel(), _by_class(target)
             part = np.zeros(target.shape, np.float32)
             part.ravel()[order] = self._chances(h.reshape(-1, h.shape[2])[order], flat[order])[0] * np.float32(1 / np.log(10))
             result[i:i + batch] = part
@@ -148,17 +162,17 @@ class Model:
         p, d = self.p, np.float32(self.p["query"].shape[0] ** -0.5)
         both = np.concatenate((before, x), 1)
         e = p["embed"][both]
-        own = e[:, RUN:]
-        q, k, v = own @ p["query"] * d, e @ p["key"], e @ p["value"]
+        every, own = _flat(e), _flat(e[:, RUN:])
+        q, k, v = (own @ (p["query"] * d)).reshape(*x.shape, -1), (every @ p["key"]).reshape(e.shape), (every @ p["value"]).reshape(e.shape)
         a = self._attend(q, k, before[:, 0] == _PAD)
-        c = a @ v
+        c = _flat(a @ v)
         h = own + c @ p["out"]
-        order = np.argsort(y.ravel(), kind="stable")[np.count_nonzero(y < 0):]
-        seen, chosen, n = h.reshape(-1, h.shape[2])[order], y.ravel()[order], len(p["group_bias"])
+        order = _by_class(y)
+        seen, chosen, n = h[order], y.ravel()[order], len(p["group_bias"])
         log, z, w = self._chances(seen, chosen)
         g = {"member": np.zeros_like(p["member"]), "member_bias": np.zeros_like(p["member_bias"])}
         for some, at in ((z, chosen // n), (w, chosen % n)):
-            some /= some.sum(1, keepdims=True)
+            some /= _sums(some)
             some[np.arange(len(some)), at] -= 1
             some /= len(some)
         back = z @ p["group"].T
@@ -167,22 +181,23 @@ class Model:
             g["member"][i], g["member_bias"][i] = seen[rows].T @ w[rows], w[rows].sum(0)
         g["group"], g["group_bias"] = seen.T @ z, z.sum(0)
         dh = np.zeros_like(h)
-        dh.reshape(-1, h.shape[2])[order] = back
-
-        def flat(m: np.ndarray) -> np.ndarray:
-            return m.reshape(-1, m.shape[-1])
-
-        g["out"] = flat(c).T @ flat(dh)
-        dc = dh @ p["out"].T
+        dh[order] = back
+        g["out"] = c.T @ dh
+        dc = (dh @ p["out"].T).reshape(q.shape)
         da = dc @ v.transpose(0, 2, 1)
-        da = a * (da - (da * a).sum(2, keepdims=True))
+        da -= _sums(da * a)
+        da *= a
         g["near"] = np.bincount(np.maximum(_DISTANCE, 0).ravel(), da.sum(0).ravel(), 2 * RUN).astype(np.float32)
-        dq, dk, dv = da @ k * d, da.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dc
-        g["query"], g["key"], g["value"] = flat(own).T @ flat(dq), flat(e).T @ flat(dk), flat(e).T @ flat(dv)
-        de = dk @ p["key"].T + dv @ p["value"].T
-        de[:, RUN:] += dh + dq @ p["query"].T
+        dq, dk, dv = _flat(da @ k) * d, _flat(da.transpose(0, 2, 1) @ q), _flat(a.transpose(0, 2, 1) @ dc)
+        g["query"], g["key"], g["value"] = own.T @ dq, every.T @ dk, every.T @ dv
+        de = (dk @ p["key"].T + dv @ p["value"].T).reshape(e.shape)
+        de[:, RUN:] += (dh + dq @ p["query"].T).reshape(q.shape)
+        # The vectors of equal classes are added up side by side.
+        order = _by_class(both)
+        met = both.ravel()[order]
+        first = np.flatnonzero(np.diff(met, prepend=-1))
         g["embed"] = np.zeros_like(p["embed"])
-        np.add.at(g["embed"], both.ravel(), flat(de))
+        g["embed"][met[first]] = np.add.reduceat(_flat(de)[order], first)
         g["embed"][_PAD] = 0
         return -float(log.mean()), g
 
