@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mietwerk.llm.staging import hashed_share, whole_rows, with_doc
-from mietwerk.llm.words import text_slices
+from mietwerk.llm.words import text_slices, tidy
 
 UNKNOWN = "und"
 _BITS = 13
@@ -150,7 +150,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             names = [known.languages[k] if ok and k >= 0 else UNKNOWN for k, ok in zip(best.tolist(), lettered.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(names, pa.string()), pa.array(np.where(lettered, score, 0.0))], ["doc", "lang_pred", "score"])
 
-    return whole_rows(docs).mapInArrow(run, with_doc(docs, "lang_pred string, score double"))
+    return whole_rows(docs).mapInArrow(tidy(run), with_doc(docs, "lang_pred string, score double"))
 
 
 def in_known_languages(docs: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from mietwerk.llm.staging import staged
 from mietwerk.llm.tokens import word_tokenizer
+from mietwerk.llm.words import tidy
 
 _TOKENS = "doc_id long, part int, begins long, n_tokens long, ids binary"
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -51,7 +52,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                 begins += int(at[-1])
                 i = j
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, _TOKENS)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(tidy(run), _TOKENS)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, width: int = 4096) -> DataFrame:
@@ -92,4 +93,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, width: int
                  pa.array(sequence), pa.array(low - sequence * width), pa.array(ids, pa.binary())],
                 ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
-    return tokens.mapInArrow(cut, _PIECES)
+    return tokens.mapInArrow(tidy(cut), _PIECES)

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from mietwerk.llm.recurrence import PLACE, places, recurring
 from mietwerk.llm.staging import bucketed, staged
-from mietwerk.llm.words import split_words, text_slices, window_hashes
+from mietwerk.llm.words import split_words, text_slices, tidy, window_hashes
 
 
 def levels(length: int) -> list[int]:
@@ -118,4 +118,4 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
                                              ["doc", "n_words", "n_removed", "kept"])
 
     out = T.StructType().add("doc", doc_type).add("n_words", "long").add("n_removed", "long").add("kept", "string")
-    return table.mapInArrow(keep, out)
+    return table.mapInArrow(tidy(keep), out)

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from mietwerk.llm.staging import shuffle_width
-from mietwerk.llm.words import mix
+from mietwerk.llm.words import mix, tidy
 
 #: A place: the row that holds the key, and two numbers of the caller's own.
 PLACE = np.dtype([("key", "<u8"), ("row", "<i8"), ("a", "<i4"), ("b", "<i4")])
@@ -130,5 +130,5 @@ def recurring(source: DataFrame, find: Callable[[pa.RecordBatch], Iterator[np.nd
         if waiting:
             yield deal()
 
-    answers = source.mapInArrow(run, _PACKED).groupBy("range").applyInArrow(_answerer(ranges, keys), _ANSWERS)
+    answers = source.mapInArrow(tidy(run), _PACKED).groupBy("range").applyInArrow(_answerer(ranges, keys), _ANSWERS)
     return answers.groupBy("owner").applyInArrow(_by_row, _FOUND)

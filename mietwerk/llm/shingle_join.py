@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from mietwerk.llm.recurrence import PLACE, places, recurring
 from mietwerk.llm.staging import bucketed, components, staged
-from mietwerk.llm.words import mix, split_words, text_slices, window_hashes
+from mietwerk.llm.words import mix, split_words, text_slices, tidy, window_hashes
 
 _SLOTS = 1 << 20
 _CHUNK = 1 << 12
@@ -146,7 +146,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     packed = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
     table = bucketed(packed, "row", "shingle_join")
     texts = table.select("row", F.coalesce("doc.text", F.lit("")).alias("text"))
-    profile = staged(texts.mapInArrow(_profile(size), "row long, n long, mark long, slot int, counts binary"), "shingle_profile")
+    profile = staged(texts.mapInArrow(tidy(_profile(size)), "row long, n long, mark long, slot int, counts binary"), "shingle_profile")
 
     # A fixed megabyte, whatever the input.
     slots = (profile.where("slot is not null").select("slot", "counts").repartition("slot").mapInArrow(_total, "slot int, rarity binary").collect())
@@ -176,7 +176,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         near = (pairs.join(drawn.selectExpr("row as a", "second as a_second"), "a").join(drawn.selectExpr("row as b", "second as b_second"), "b")
                 .where("arrays_overlap(a_second, b_second)").select("a", "b"))
         with_text = near.join(texts.selectExpr("row as a", "text as a_text"), "a").join(texts.selectExpr("row as b", "text as b_text"), "b")
-        return staged(with_text.select("a", "b", "a_text", "b_text").mapInArrow(_compare(size, percent), "a long, b long"), name)
+        return staged(with_text.select("a", "b", "a_text", "b_text").mapInArrow(tidy(_compare(size, percent)), "a long, b long"), name)
 
     # The hub of a token is its document with the fewest shingles of its own.
     hubs = held.groupBy("token").agg(F.min(F.struct("fresh", "row", "n")).alias("hub"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mietwerk.llm.staging import hashed_share, whole_rows, with_doc
-from mietwerk.llm.words import split_words, text_slices
+from mietwerk.llm.words import split_words, text_slices, tidy
 
 _BITS = 20
 _BEGINNINGS = (4, 5)
@@ -120,4 +120,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 score[i:j] = shared.value.scores(d, f, j - i)
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(score)], ["doc", "score"])
 
-    return whole_rows(docs).mapInArrow(run, with_doc(docs, "score double"))
+    return whole_rows(docs).mapInArrow(tidy(run), with_doc(docs, "score double"))

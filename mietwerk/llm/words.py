@@ -8,7 +8,7 @@ one between two given documents far below 1e-12.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow as pa
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _WORD_BASE = np.uint64(0xD6E8FEB86659FD93 | 1)
-_SLICE_BYTES = 1 << 19
+_SLICE_BYTES = 1 << 17
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -36,6 +36,14 @@ _LOWER_CODES = _BYTE_CODES.copy()
 _LOWER_CODES[ord("A"):ord("Z") + 1] = _BYTE_CODES[ord("a"):ord("z") + 1]
 
 
+def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run`` for ``mapInArrow``, giving Arrow's free memory back after each task: Spark keeps idle workers, which would hold on to it."""
+    def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+    return tidied
+
+
 class _Powers:
     """Powers of an odd base and of its inverse modulo 2**64, grown on demand; those for a very long text are not kept."""
 

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -18,6 +19,7 @@ from mietwerk.llm.packing import pack_documents
 from mietwerk.llm.passages import remove_repeated_passages
 from mietwerk.llm.shingle_join import near_duplicates
 from mietwerk.llm.toxicity import fit_toxicity, score_toxicity
+from mietwerk.llm.words import split_words, text_slices
 
 # Names that operators use themselves must not clash with columns of the input.
 SCHEMA = "doc_id long, text string, row int, doc string, kept string, n_words int, score int"
@@ -249,3 +251,14 @@ def test_empty_tables(spark):
 def test_crc_of_ids_is_unsigned(spark):
     ids = np.array([1, 2, 3], "<u4").tobytes()
     assert spark.createDataFrame([(bytearray(ids),)], "ids binary").select(F.crc32("ids")).first()[0] == zlib.crc32(ids)
+
+
+def test_hashing_words_takes_little_memory_however_long_the_column():
+    texts = pa.array(["one and the same text of nine words here "] * 100_000)
+    tracemalloc.start()
+    try:
+        n = sum(len(split_words(data, at, lower=True).hashes) for _, data, at in text_slices(texts))
+        assert tracemalloc.get_traced_memory()[1] < 16 << 20
+    finally:
+        tracemalloc.stop()
+    assert n == 900_000
