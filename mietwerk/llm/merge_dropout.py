@@ -27,6 +27,9 @@ from mietwerk.llm.words import mix
 _SPACE = "▁"
 _NEVER = np.int32(2**31 - 1)
 _WIDE = 40
+_COLUMN_BITS = 6
+_SLOT_BITS = 19
+_SLICE = 1 << 17
 _MOST_WORDS = 600_000
 _GROUP_BYTES = 2 << 20
 
@@ -64,6 +67,8 @@ class PieceModel:
             self.raw[i] = names[i].replace(_SPACE, " ").encode()
         for b, i in enumerate(self.byte_ids):
             self.raw[i] = bytes([b])
+        self.raw_bytes, self.raw_size = np.frombuffer(b"".join(self.raw), np.uint8), np.array([len(r) for r in self.raw])
+        self.raw_at = np.cumsum(self.raw_size) - self.raw_size
         turn = {i: k for k, i in enumerate(sorted(plain, key=lambda i: (-model.get_score(i), i)))}
         merges = {}
         for name, i in self.ids.items():
@@ -75,6 +80,7 @@ class PieceModel:
         self.turns = np.array([merges[p][0] for p in self.pairs.tolist()], np.int32)
         self.joined = np.array([i for _, i in sorted((turn[i], i) for i in plain)], np.int32)
         self.merges = merges
+        self._place_pairs()
         # Ids of characters; a space mark in the text itself must not come back as a space.
         self.by_point = np.full(max(ord(c) for c in self.ids if len(c) == 1) + 2, -1, np.int32)
         for c, i in self.ids.items():
@@ -92,49 +98,79 @@ class PieceModel:
         self.memo_ids, self.id_at = np.zeros(0, "<u2"), np.zeros(1, np.int64)
         self.memo_merges, self.merge_at = np.zeros(0, np.uint64), np.zeros(1, np.int64)
 
+    def _place_pairs(self) -> None:
+        """Gives each pair a slot of its own: the one its hash names, or the next free one."""
+        self.slots = np.full((1 << _SLOT_BITS) + len(self.pairs) + 1, -1, np.int32)
+        at, slot = np.arange(len(self.pairs)), self._slot(self.pairs)
+        while len(at):
+            free = np.flatnonzero(self.slots[slot] < 0)
+            self.slots[slot[free]] = at[free]
+            left = self.slots[slot] != at
+            at, slot = at[left], slot[left] + 1
+
+    def _slot(self, pair: np.ndarray) -> np.ndarray:
+        return (pair.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+
+    def _find(self, pair: np.ndarray) -> np.ndarray:
+        """Where each pair stands in ``pairs``; -1 if no piece joins it."""
+        slot = self._slot(pair)
+        at = self.slots[slot]
+        other = np.flatnonzero((at >= 0) & (self.pairs[at] != pair))
+        while len(other):
+            slot[other] += 1
+            at[other] = self.slots[slot[other]]
+            other = other[(at[other] >= 0) & (self.pairs[at[other]] != pair[other])]
+        return at
+
     def turn(self, left: np.ndarray, right: np.ndarray, place: np.ndarray, key: np.ndarray, skip: np.uint64) -> np.ndarray:
         """When each pair would be merged; never if no piece joins it or the keyed hash skips it."""
         pair = left.astype(np.int64) * self.size + right
-        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        found = (self.pairs[at] == pair) & (left >= 0) & (right >= 0)
+        at = self._find(pair)
+        found = np.flatnonzero((at >= 0) & (left >= 0) & (right >= 0))
         if skip:
-            found &= mix(key ^ _candidate(pair, place)) >= skip
-        return np.where(found, self.turns[at], _NEVER)
+            found = found[mix(key[found] ^ _candidate(pair[found], place[found])) >= skip]
+        out = np.full(len(pair), _NEVER)
+        out[found] = self.turns[at[found]]
+        return out
 
-    def merge_rows(self, symbols: np.ndarray, key: np.ndarray, skip: np.uint64, made: list | None = None) -> list[bytes]:
-        """Merges words of equal length, one in each row, all at the same time; ids come as 16-bit numbers.
+    def merge_rows(self, symbols: np.ndarray, key: np.ndarray, skip: np.uint64, made: list | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Merges words of equal length, one in each row, all at the same time; gives the ids, word after word, and how many each has.
 
         ``made`` gets (rows, candidates) of the merges.
         """
         n, width = symbols.shape
-        place = np.broadcast_to(np.arange(width, dtype=np.int32), symbols.shape).copy()
-        turns = self.turn(symbols[:, :-1], symbols[:, 1:], place[:, :-1], key[:, None], skip) if width > 1 else np.zeros((n, 0), np.int32)
-        out: list = [None] * n
-        rows = np.arange(n)
+        # Symbols lie column by column and know their neighbours; the last one stands for no neighbour.
+        none = n * width
+        flat = np.append(symbols.T.ravel(), np.int32(-1))
+        after, before = np.arange(n, none + n + 1), np.arange(-n, none - n + 1)
+        after[none - n:], before[:n] = none, none
+        gone = np.zeros(none + 1, bool)
+
+        def agenda(left: np.ndarray, right: np.ndarray, row: np.ndarray) -> np.ndarray:
+            """The turn of each pair, with its column in the low bits, so that the first of equal pairs is merged."""
+            column = left // n
+            when = self.turn(flat[left], flat[right], column, key[row], skip)
+            return np.where(when == _NEVER, _NEVER, when << _COLUMN_BITS | column).astype(np.int32)
+
+        turns = np.full(none + 1, _NEVER)
+        turns[:none - n] = agenda(np.arange(none - n), np.arange(n, none), np.tile(np.arange(n), width - 1))
         while True:
-            best = turns.argmin(1) if turns.shape[1] else np.zeros(len(rows), int)
-            when = turns[np.arange(len(rows)), best] if turns.shape[1] else np.full(len(rows), _NEVER)
-            done = when == _NEVER
-            if done.any():
-                raw, size = symbols[done].astype("<u2").tobytes(), 2 * symbols.shape[1]
-                for k, r in enumerate(rows[done].tolist()):
-                    out[r] = raw[k * size:(k + 1) * size]
-            if done.all():
-                return out
-            live = ~done
-            rows, symbols, place, turns, key, best, when = rows[live], symbols[live], place[live], turns[live], key[live], best[live], when[live]
-            all_rows, columns = np.arange(len(rows)), np.arange(symbols.shape[1] - 1)
+            best = turns[:none].reshape(width, n).min(0)
+            rows = np.flatnonzero(best != _NEVER)
+            if not len(rows):
+                break
+            best = best[rows]
+            i = (best & (1 << _COLUMN_BITS) - 1).astype(np.int64) * n + rows
+            j = after[i]
             if made is not None:
-                pair = symbols[all_rows, best].astype(np.int64) * self.size + symbols[all_rows, best + 1]
-                made.append((rows, _candidate(pair, place[all_rows, best])))
-            symbols[all_rows, best] = self.joined[when]
-            symbols = np.take_along_axis(symbols, columns + (columns > best[:, None]), 1)
-            place = np.take_along_axis(place, columns + (columns > best[:, None]), 1)
-            turns = np.take_along_axis(turns, columns[:-1] + (columns[:-1] >= best[:, None]), 1)
-            for side in (best - 1, best):
-                ok = np.flatnonzero((side >= 0) & (side < turns.shape[1]))
-                s = side[ok]
-                turns[ok, s] = self.turn(symbols[ok, s], symbols[ok, s + 1], place[ok, s], key[ok], skip)
+                made.append((rows, _candidate(flat[i].astype(np.int64) * self.size + flat[j], i // n)))
+            flat[i], gone[j], turns[j] = self.joined[best >> _COLUMN_BITS], True, _NEVER
+            k, h = after[j], before[i]
+            after[i], before[k] = k, i
+            left = np.concatenate((i, h))
+            turns[left] = agenda(left, np.concatenate((k, i)), np.concatenate((rows, rows)))
+        kept = ~gone[:none].reshape(width, n).T
+        return flat[:none].reshape(width, n).T[kept].astype("<u2"), kept.sum(1)
 
     def merge_agenda(self, symbols: list[int], key: int, skip: np.uint64) -> list[int]:
         """Merges one word of any length with an agenda of candidate merges."""
@@ -181,56 +217,67 @@ class PieceModel:
             skipped = mix(np.repeat(key[short], size) ^ self.memo_merges[_runs(self.merge_at[at[short]], size)]) < skip
             own[np.repeat(short, size)[skipped]] = True
         new = np.flatnonzero(own)
-        ids = self._cut([words[i] for i in new.tolist()], key[new], skip)
+        ids, n = self._cut([words[i] for i in new.tolist()], key[new], skip)
         at[new] = len(self.memo) + np.arange(len(new))
-        start = np.concatenate((self.id_at, self.id_at[-1] + np.cumsum([len(x) // 2 for x in ids], dtype=np.int64)))
+        start = np.concatenate((self.id_at, self.id_at[-1] + np.cumsum(n)))
         size = start[at + 1] - start[at]
-        flat = np.concatenate((self.memo_ids, np.frombuffer(b"".join(ids), "<u2")))[_runs(start[at], size)].astype(np.int32)
+        flat = np.concatenate((self.memo_ids, ids))[_runs(start[at], size)].astype(np.int32)
         return np.split(flat, np.concatenate(([0], np.cumsum(size)))[np.cumsum(count)[:-1]]) if texts else []
 
     def _known(self, words: list[str]) -> np.ndarray:
         """Where each word stands in the memo, which learns new ones; -1 for long words."""
         at = np.fromiter(map(self.memo.get, words, repeat(-1)), np.int64, len(words))
-        new = {x for x in map(words.__getitem__, np.flatnonzero(at < 0).tolist()) if len(x) <= _WIDE}
+        unknown = np.flatnonzero(at < 0)
+        new = {x for x in map(words.__getitem__, unknown.tolist()) if len(x) <= _WIDE}
         if len(self.memo) + len(new) > _MOST_WORDS:
             self._forget()
-            new = {x for x in words if len(x) <= _WIDE}
+            unknown, new = np.arange(len(words)), {x for x in words if len(x) <= _WIDE}
         if new:
             made: list = []
-            ids = self._cut(list(new), np.zeros(len(new), np.uint64), np.uint64(0), made)
+            ids, n = self._cut(list(new), np.zeros(len(new), np.uint64), np.uint64(0), made)
             row, merges = (np.concatenate(x) for x in zip((np.zeros(0, np.int64), np.zeros(0, np.uint64)), *made, strict=True))
             self.memo.update(zip(new, range(len(self.memo), len(self.memo) + len(new)), strict=True))
-            self.memo_ids = np.concatenate((self.memo_ids, np.frombuffer(b"".join(ids), "<u2")))
-            self.id_at = np.concatenate((self.id_at, self.id_at[-1] + np.cumsum([len(x) // 2 for x in ids])))
+            self.memo_ids = np.concatenate((self.memo_ids, ids))
+            self.id_at = np.concatenate((self.id_at, self.id_at[-1] + np.cumsum(n)))
             self.memo_merges = np.concatenate((self.memo_merges, merges[np.argsort(row, kind="stable")]))
             self.merge_at = np.concatenate((self.merge_at, self.merge_at[-1] + np.cumsum(np.bincount(row, minlength=len(new)))))
-            at = np.fromiter(map(self.memo.get, words, repeat(-1)), np.int64, len(words))
+            at[unknown] = np.fromiter(map(self.memo.get, map(words.__getitem__, unknown.tolist()), repeat(-1)), np.int64, len(unknown))
         return at
 
-    def _cut(self, words: list[str], key: np.ndarray, skip: np.uint64, made: list | None = None) -> list[bytes]:
-        """Ids of each word as 16-bit numbers; words of equal length are merged together."""
+    def _cut(self, words: list[str], key: np.ndarray, skip: np.uint64, made: list | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, one after the other, as 16-bit numbers, and how many each has; words of equal length are merged together."""
         if not words:
-            return []
-        size = np.array([len(w) for w in words])
+            return np.zeros(0, "<u2"), np.zeros(0, np.int64)
+        size = np.fromiter(map(len, words), np.int64, len(words))
         points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4")
         ids = self.by_point[np.minimum(points, len(self.by_point) - 1)]
         at = np.cumsum(size) - size
-        out: list = [None] * len(words)
+        out: list[np.ndarray] = []
+        start, count, end = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), 0
+
+        def keep(some: np.ndarray, merged: np.ndarray, n: np.ndarray) -> None:
+            nonlocal end
+            start[some], count[some] = end + np.cumsum(n) - n, n
+            out.append(merged)
+            end += len(merged)
+
         for k in np.flatnonzero(size > _WIDE).tolist():
-            out[k] = np.array(self.merge_agenda(ids[at[k]:at[k] + size[k]].tolist(), int(key[k]), skip), np.int32).astype("<u2").tobytes()
+            merged = np.array(self.merge_agenda(ids[at[k]:at[k] + size[k]].tolist(), int(key[k]), skip), np.int32).astype("<u2")
+            keep(np.array([k]), merged, np.array([len(merged)]))
         for width in np.unique(size[size <= _WIDE]).tolist():
             group = np.flatnonzero(size == width)
             mine: list | None = None if made is None else []
-            merged = self.merge_rows(ids[at[group][:, None] + np.arange(width)], key[group], skip, mine)
-            for k, x in zip(group.tolist(), merged, strict=True):
-                out[k] = x
+            keep(group, *self.merge_rows(ids[at[group][:, None] + np.arange(width)], key[group], skip, mine))
             if made is not None:
                 made += [(group[rows], candidates) for rows, candidates in mine]
-        for k in np.flatnonzero(np.minimum.reduceat(ids, at) < 0).tolist():
-            out[k] = self._with_bytes(words[k], np.frombuffer(out[k], "<u2").tolist())
-        return out
-
-    def _with_bytes(self, word: str, merged: list[int]) -> bytes:
+        strange = np.flatnonzero(np.minimum.reduceat(ids, at) < 0)
+        if len(strange):
+            merged = np.concatenate(out)
+            spelt = [self._with_bytes(words[k], merged[start[k]:start[k] + count[k]].tolist()) for k in strange.tolist()]
+            keep(strange, np.concatenate(spelt), np.array([len(x) for x in spelt]))
+        return np.concatenate(out)[_runs(start, count)], count
+
+    def _with_bytes(self, word: str, merged: list[int]) -> np.ndarray:
         """Ids of a word in which characters without a piece stand as their bytes."""
         out, i = [], 0
         for s in merged:
@@ -240,10 +287,11 @@ class PieceModel:
             else:
                 out += [self.byte_ids[b] for b in word[i].encode()]
                 i += 1
-        return np.array(out, "<u2").tobytes()
+        return np.array(out, "<u2")
 
     def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.raw.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+        parts = (ids[i:i + _SLICE] for i in range(0, len(ids), _SLICE))
+        return b"".join(self.raw_bytes[_runs(self.raw_at[p], self.raw_size[p])].tobytes() for p in parts).decode("utf-8", "replace")[1:]
 
 
 def encode_with_dropout(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0) -> DataFrame:

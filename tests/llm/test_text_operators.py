@@ -208,6 +208,17 @@ def test_toxicity_learns_from_positive_and_unlabelled_texts(spark):
     assert all(0 <= x.score < 0.3 for x in odd)
 
 
+def test_words_merged_together_have_the_ids_of_words_merged_alone():
+    model, r = piece_model(tokenizer("piece_bpe_32k.model")), random.Random(8)
+    words = ["".join(r.choice("aaabeehinorst é語☃") for _ in range(r.randrange(1, 41))) for _ in range(600)]
+    key, points = np.arange(600).astype(np.uint64), [model.by_point[[min(ord(c), len(model.by_point) - 1) for c in w]] for w in words]
+    for skip in (np.uint64(0), np.uint64(2**62)):
+        ids, n = model._cut(words, key, skip)
+        alone = [model.merge_agenda(p.tolist(), int(k), skip) for p, k in zip(points, key, strict=True)]
+        alone = [model._with_bytes(w, np.array(a).astype("<u2").tolist()) if p.min() < 0 else a for w, a, p in zip(words, alone, points, strict=True)]
+        assert [x.tolist() for x in np.split(ids, np.cumsum(n)[:-1])] == [list(a) for a in alone]
+
+
 def test_toxic_words_in_one_text_of_a_hundred_are_learnt(spark):
     r = random.Random(6)
     plain = [" ".join(f"w{r.randrange(400)}" for _ in range(30)) for _ in range(6000)]
