@@ -9,6 +9,9 @@ counted once.  So most counts end soon after the first pass over the corpus.
 When a phrase may join in is kept in a table of fixed size, by slots that phrases
 share.  A shared slot may let a phrase in early, which costs some counting and
 changes no count.
+
+The table of counts also tells one slice of the corpus in which each phrase stands, so that
+its parts are looked up in that slice only.
 """
 
 from __future__ import annotations
@@ -85,7 +88,7 @@ def _slots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _slots_of(rows: DataFrame) -> np.ndarray:
-    """Marks the slots that the keys of ``rows`` fall into.  Spark puts the bits together; two megabytes reach the driver."""
+    """Marks the slots that the column ``key`` of ``rows`` falls into.  Spark puts the bits together; two megabytes reach the driver."""
     first = F.shiftrightunsigned("key", 64 - _SLOT_BITS)
     second = F.shiftrightunsigned("key", 3).bitwiseAND((1 << _SLOT_BITS) - 1) + (1 << _SLOT_BITS)
     slots = rows.select(F.explode(F.array(first + 1, second + 1)).alias("slot"))
@@ -96,16 +99,16 @@ def _slots_of(rows: DataFrame) -> np.ndarray:
     return hit
 
 
-def _marked(keys: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    """Places of the keys whose slots are both marked."""
-    first, second = _slots(keys)
+def _marked(keys: np.ndarray, marks: np.ndarray, place: np.ndarray | np.uint64 = np.uint64(0)) -> np.ndarray:
+    """Places of the keys whose slots are both marked, with keys that were marked together with a ``place``."""
+    first, second = _slots(keys ^ place)
     return np.flatnonzero((keys != 0) & marks[first] & marks[second])
 
 
 def _reader(shards: int):
-    """The words of each text as keys, in the shard of its task."""
+    """The words of each text as keys, in the slice that its task has read and the shard of that slice."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId() % shards
+        part = TaskContext.get().partitionId()
         for b in batches:
             langs = b.column(0).to_pylist()
             for i, _, words, keys, place in _pieces(langs, b.column(1)):
@@ -113,27 +116,29 @@ def _reader(shards: int):
                 ends = np.concatenate(([0], place + 2))[words.first]  # a text's words and the 0 behind them
                 rows = len(n)
                 packed = pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer((8 * ends).astype(np.int32)), pa.py_buffer(keys)])
-                yield pa.RecordBatch.from_arrays([pa.array([shard] * rows, pa.int32()), b.column(0)[i:i + rows], pa.array(n), packed], ["shard", "lang", "n", "words"])
+                yield pa.RecordBatch.from_arrays([pa.array([part % shards] * rows, pa.int32()), pa.array([part] * rows, pa.int32()), b.column(0)[i:i + rows], pa.array(n), packed],
+                                                 ["shard", "slice", "lang", "n", "words"])
     return read
 
 
-def _streams(words: pa.Array, of: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The keys of many texts, one after the other, and the number in ``of`` of the text that each is from."""
-    held, waiting, number = [], 0, of.to_numpy()
+def _streams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The keys of many texts, one after the other, and the row that each is from."""
+    held, waiting = [], 0
     for k, raw in enumerate(words, 1):
         held.append(np.frombuffer(raw.as_buffer(), np.uint64))
         waiting += len(held[-1])
         if waiting >= _CHUNK or k == len(words):
-            yield np.concatenate(held), np.repeat(number[k - len(held):k], [len(x) for x in held])
+            yield np.concatenate(held), np.repeat(np.arange(k - len(held), k), [len(x) for x in held])
             held, waiting = [], 0
 
 
 def _counter(turn: int, shards: int, longest: int, begins):
-    """Counts of the phrases that take part in scan ``turn``, with the scan at which each began."""
+    """Counts of the phrases that take part in scan ``turn``, with the scan at which each began and a slice that has it."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = np.frombuffer(begins.value, np.uint8)
         for b in batches:
-            for words, _ in _streams(b.column(0), b.column(1)):
+            part = b.column(1).to_numpy()
+            for words, row in _streams(b.column(0)):
                 keys, begin = phrase_keys(words, longest), np.zeros(len(words), np.uint8)
                 for size, key in enumerate(keys):
                     if size:
@@ -143,7 +148,7 @@ def _counter(turn: int, shards: int, longest: int, begins):
                     live = np.flatnonzero((key != 0) & (begin != _NEVER) & (begin.astype(np.int16) > turn - shards))
                     found, first, n = np.unique(key[live], return_index=True, return_counts=True)
                     if len(found):
-                        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(begin[live[first]].astype(np.int32)), pa.array(n)], ["key", "begin", "n"])
+                        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(begin[live[first]].astype(np.int32)), pa.array(n), pa.array(part[row[live[first]]])], ["key", "begin", "n", "slice"])
     return count
 
 
@@ -163,22 +168,23 @@ class _Once:
 
 
 def _parter(longest: int, wanted):
-    """Wanted phrases with their language and the keys of their first and last 1, 2, ... words."""
+    """Phrases wanted from their slice, with their language and the keys of their first and last 1, 2, ... words."""
     names = ["key", "tongue", *[f"{end}{k}" for k in range(1, longest) for end in ("first", "last")]]
 
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, once = np.frombuffer(wanted.value, bool), _Once()
         for b in batches:
-            for words, tongue in _streams(b.column(0), b.column(1)):
-                keys = phrase_keys(words, longest)
+            tongue, place = b.column(1).to_numpy(), b.column(2).to_numpy().view(np.uint64)
+            for words, row in _streams(b.column(0)):
+                keys, here = phrase_keys(words, longest), place[row]
                 for size in range(2, longest + 1):
                     key = keys[size - 1]
-                    live = _marked(key, known)
+                    live = _marked(key, known, here[:len(key)])
                     new, at = once.new(key[live])
                     at = live[at]
                     none = np.zeros(len(at), np.uint64)
                     parts = [p for k in range(1, longest) for p in ((keys[k - 1][at], keys[k - 1][at + size - k]) if k < size else (none, none))]
-                    yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (new, tongue[at], *parts)], names)
+                    yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (new, tongue[row[at]], *parts)], names)
     return part, names
 
 
@@ -201,16 +207,16 @@ def _speller(longest: int, wanted):
 
 
 def _frequent(words: DataFrame, least: int, longest: int, shards: int) -> DataFrame:
-    """(key, n) of every phrase of up to ``longest`` words that occurs ``least`` times."""
+    """(key, a, slice) of every phrase of up to ``longest`` words that occurs ``least`` times: its count and a slice that has it."""
     sc = words.sparkSession.sparkContext
     begins = np.full(2 << _SLOT_BITS, _NEVER, np.uint8)
     counts, turn, last = None, 0, 0
     while turn < last + shards:
         shared = sc.broadcast(begins.tobytes())
-        found = (words.where(F.col("shard") == turn % shards).select("words", "n")
-                 .mapInArrow(_counter(turn, shards, longest, shared), "key long, begin int, n long"))
+        found = (words.where(F.col("shard") == turn % shards).select("words", "slice")
+                 .mapInArrow(_counter(turn, shards, longest, shared), "key long, begin int, n long, slice int"))
         both = found if counts is None else found.union(counts)
-        total = both.groupBy("key", "begin").agg(F.sum("n").alias("n"))
+        total = both.groupBy("key", "begin").agg(F.sum("n").alias("n"), F.min("slice").alias("slice"))
         turn += 1
         # After its full cycle a phrase is frequent or done with.
         counts = staged(total.where((F.col("n") >= least) | (F.col("begin") + shards > turn)), "phrase_counts")
@@ -219,23 +225,21 @@ def _frequent(words: DataFrame, least: int, longest: int, shards: int) -> DataFr
         if new.any():
             begins[new], last = turn, turn
         shared.unpersist()
-    return counts.select("key", F.col("n").alias("a"))
+    return counts.select("key", F.col("n").alias("a"), "slice")
 
 
-def _with_parts(frequent: DataFrame, words: DataFrame, longest: int, shards: int) -> DataFrame:
-    """``frequent`` phrases of two and more words with the keys of their parts.
+def _parts(phrases: DataFrame, words: DataFrame, longest: int) -> DataFrame:
+    """``phrases`` with their language and the keys of their parts, each from its own slice; a few others come along."""
+    place = F.xxhash64("slice")
+    part, names = _parter(longest, words.sparkSession.sparkContext.broadcast(_slots_of(phrases.select(F.col("key").bitwiseXOR(place).alias("key"))).tobytes()))
+    return words.select("words", F.xxhash64("lang").alias("tongue"), place.alias("place")).mapInArrow(part, ", ".join(f"{n} long" for n in names))
 
-    Nearly all are in the first shard; the next ones are searched for the rest.
-    """
-    missing, found = frequent.where(F.col("key").bitwiseAND(7) > 0), None
-    for shard in range(shards):
-        part, names = _parter(longest, words.sparkSession.sparkContext.broadcast(_slots_of(missing).tobytes()))
-        rows = (words.where(F.col("shard") == shard).select("words", F.xxhash64("lang").alias("tongue")).mapInArrow(part, ", ".join(f"{n} long" for n in names))
-                .groupBy("key").agg(*[F.any_value(n).alias(n) for n in names[1:]]))
-        here = staged(missing.join(rows, "key"), "phrases")
-        found = here if found is None else found.union(here)
-        missing = missing.join(here.select("key"), "key", "left_anti")
-    return found
+
+def _with_parts(frequent: DataFrame, words: DataFrame, longest: int) -> DataFrame:
+    """``frequent`` phrases of two and more words with the keys of their parts."""
+    phrases = frequent.where(F.col("key").bitwiseAND(7) > 0)
+    rows = _parts(phrases, words, longest)
+    return staged(phrases.drop("slice").join(rows.groupBy("key").agg(*[F.any_value(n).alias(n) for n in rows.columns[1:]]), "key"), "phrases")
 
 
 def collocations(docs: DataFrame, least: int = 30, longest: int = 4, most: int = 2000, shards: int = 2) -> DataFrame:
@@ -253,14 +257,14 @@ def collocations(docs: DataFrame, least: int = 30, longest: int = 4, most: int =
     """
     sc = docs.sparkSession.sparkContext
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    words = staged(texts.mapInArrow(_reader(shards), "shard int, lang string, n long, words binary"), "phrase_words")
+    words = staged(texts.mapInArrow(_reader(shards), "shard int, slice int, lang string, n long, words binary"), "phrase_words")
     frequent = _frequent(words, least, longest, shards)
 
-    phrases = _with_parts(frequent, words, longest, shards)
+    phrases = _with_parts(frequent, words, longest)
     size = F.col("key").bitwiseAND(7) + 1
     last = F.array(*[F.col(f"last{k}") for k in range(1, longest)])
     cuts = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"first{k}").alias("first"), F.get(last, (size - k - 1).cast("int")).alias("rest")) for k in range(1, longest)]))
-    left, right = frequent.toDF("first", "l"), frequent.toDF("rest", "r")
+    left, right = (frequent.select(F.col("key").alias(part), F.col("a").alias(n)) for part, n in (("first", "l"), ("rest", "r")))
     scored = (phrases.select("key", "a", size.alias("size"), cuts.alias("cut")).where("cut.k < size").select("key", "a", "cut.*").join(left, "first").join(right, "rest")
               .withColumn("score", F.expr("cast(2000000 as decimal(38, 0)) * a div (l + r)"))
               .groupBy("key").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")))

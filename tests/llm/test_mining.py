@@ -6,7 +6,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from mietwerk.llm import collocations as module
 from mietwerk.llm.collocations import collocations
 from mietwerk.llm.hard_negatives import hard_negatives, products
 
@@ -61,6 +63,14 @@ def expected_negatives(rows, anchors, positives, negatives, low, high, scale):
     return out
 
 
+def test_parts_of_a_phrase_are_looked_up_in_one_slice(spark, monkeypatch):
+    seen, parts = [], module._parts
+    monkeypatch.setattr(module, "_parts", lambda *given: seen.append(parts(*given)) or seen[0])
+    docs = spark.range(0, 640, 1, 16).select(F.lit("en").alias("lang"), F.lit("six words made for a test").alias("text"))
+    assert collocations(docs).count() == 3
+    assert seen[0].count() == 5 + 4 + 3
+
+
 @pytest.mark.parametrize("size", [1.0, 1e4, 2e5])
 def test_hard_negatives_equal_brute_force(spark, size):
     r = random.Random(4)
