@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mietwerk.llm.staging import staged
-from mietwerk.llm.words import Words, mix, split_words, text_slices
+from mietwerk.llm.words import Words, mix, split_words, text_slices, tidy
 
 _SLOT_BITS = 23
 _NEVER = 255
@@ -214,7 +214,7 @@ def _frequent(words: DataFrame, least: int, longest: int, shards: int) -> DataFr
     while turn < last + shards:
         shared = sc.broadcast(begins.tobytes())
         found = (words.where(F.col("shard") == turn % shards).select("words", "slice")
-                 .mapInArrow(_counter(turn, shards, longest, shared), "key long, begin int, n long, slice int"))
+                 .mapInArrow(tidy(_counter(turn, shards, longest, shared)), "key long, begin int, n long, slice int"))
         both = found if counts is None else found.union(counts)
         total = both.groupBy("key", "begin").agg(F.sum("n").alias("n"), F.min("slice").alias("slice"))
         turn += 1
@@ -232,7 +232,7 @@ def _parts(phrases: DataFrame, words: DataFrame, longest: int) -> DataFrame:
     """``phrases`` with their language and the keys of their parts, each from its own slice; a few others come along."""
     place = F.xxhash64("slice")
     part, names = _parter(longest, words.sparkSession.sparkContext.broadcast(_slots_of(phrases.select(F.col("key").bitwiseXOR(place).alias("key"))).tobytes()))
-    return words.select("words", F.xxhash64("lang").alias("tongue"), place.alias("place")).mapInArrow(part, ", ".join(f"{n} long" for n in names))
+    return words.select("words", F.xxhash64("lang").alias("tongue"), place.alias("place")).mapInArrow(tidy(part), ", ".join(f"{n} long" for n in names))
 
 
 def _with_parts(frequent: DataFrame, words: DataFrame, longest: int) -> DataFrame:
@@ -257,7 +257,7 @@ def collocations(docs: DataFrame, least: int = 30, longest: int = 4, most: int =
     """
     sc = docs.sparkSession.sparkContext
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    words = staged(texts.mapInArrow(_reader(shards), "shard int, slice int, lang string, n long, words binary"), "phrase_words")
+    words = staged(texts.mapInArrow(tidy(_reader(shards)), "shard int, slice int, lang string, n long, words binary"), "phrase_words")
     frequent = _frequent(words, least, longest, shards)
 
     phrases = _with_parts(frequent, words, longest)
@@ -276,7 +276,7 @@ def collocations(docs: DataFrame, least: int = 30, longest: int = 4, most: int =
     # Words are looked up only for phrases that may be among the first; ties beyond them are still in.
     best = staged(phrases.select("key", "tongue", "a").join(longer, "key", "left").where("longer is null or cast(100 as decimal(38, 0)) * longer < cast(80 as decimal(38, 0)) * a")
                   .join(scored, "key").withColumn("rank", F.rank().over(order)).where(F.col("rank") <= most).drop("rank", "longer"), "phrases_ranked")
-    spelt = texts.mapInArrow(_speller(longest, sc.broadcast(_slots_of(best).tobytes())), "key long, phrase string").groupBy("key").agg(F.min("phrase").alias("phrase"))
+    spelt = texts.mapInArrow(tidy(_speller(longest, sc.broadcast(_slots_of(best).tobytes()))), "key long, phrase string").groupBy("key").agg(F.min("phrase").alias("phrase"))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n")).withColumn("tongue", F.xxhash64("lang"))
     return (best.join(spelt, "key").withColumn("rank", F.row_number().over(order.orderBy(F.desc("cut.score"), F.desc("a"), "phrase")).cast("long"))
             .where(F.col("rank") <= most).join(totals, "tongue").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
