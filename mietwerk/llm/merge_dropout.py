@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mietwerk.llm.staging import whole_rows, with_doc
-from mietwerk.llm.words import mix
+from mietwerk.llm.words import mix, tidy
 
 _SPACE = "▁"
 _NEVER = np.int32(2**31 - 1)
@@ -30,8 +30,8 @@ _WIDE = 40
 _COLUMN_BITS = 6
 _SLOT_BITS = 19
 _SLICE = 1 << 17
-_MOST_WORDS = 600_000
-_GROUP_BYTES = 2 << 20
+_MOST_WORDS = 250_000
+_GROUP_BYTES = 1 << 20
 
 
 def _runs(start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -317,7 +317,7 @@ def encode_with_dropout(docs: DataFrame, model: str, dropout: float = 0.1, seed:
         pieces._forget()  # Spark keeps idle workers, and their memory, for later tasks
 
     hashed = [F.col("doc")[f.name] for f in docs.schema if "map<" not in f.dataType.simpleString()]
-    return whole_rows(docs).select("doc", F.xxhash64(*hashed).alias("key")).mapInArrow(run, with_doc(docs, "ids array<int>"))
+    return whole_rows(docs).select("doc", F.xxhash64(*hashed).alias("key")).mapInArrow(tidy(run), with_doc(docs, "ids array<int>"))
 
 
 def decode_ids(encoded: DataFrame, model: str) -> DataFrame:
@@ -330,4 +330,4 @@ def decode_ids(encoded: DataFrame, model: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(texts, pa.string())], ["doc", "ids", "decoded"])
 
     schema = encoded.select("doc", "ids").schema
-    return encoded.select("doc", "ids").mapInArrow(run, schema.add("decoded", "string"))
+    return encoded.select("doc", "ids").mapInArrow(tidy(run), schema.add("decoded", "string"))
